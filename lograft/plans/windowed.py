@@ -1,10 +1,13 @@
 """Event-time windowed counts of application-log lines.
 
 The streaming job (:mod:`lograft.streaming.jobs`) counts lines per address
-and level in ten-minute windows with a one-hour watermark.  The batch form
-here gives the same final counts over a whole table; it keeps late records
-too, which the streaming contract allows (records at most an hour late are
-always counted).
+and level in ten-minute event-time windows.  The batch form
+here gives the same final counts over a whole table.
+
+Records logged more than an hour before they arrived are left out on
+purpose, in both forms.  The streaming watermark is wider than that hour so
+that a host whose clock runs ahead cannot push the watermark past records
+that are less than an hour late.
 """
 
 from __future__ import annotations
@@ -12,17 +15,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lograft.functions.timeparts import seconds_between
 from lograft.plans import common
 from lograft.plans.applog import with_event_time
 
 WINDOW = "10 minutes"
-WATERMARK = "1 hour"
+MAX_LATENESS_SECONDS = 3600
+WATERMARK = "2 hours"
 
 
-def level_events(parsed: DataFrame) -> DataFrame:
-    """Matched lines with an event time, as ``ipv4, level, event_time``."""
-    return with_event_time(parsed).where(F.col("matched") & F.col("event_time").isNotNull()).select(
-        "ipv4", F.upper("loglevel").alias("level"), "event_time"
+def level_events(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Matched lines logged at most an hour before arrival: ``ipv4, level, event_time``."""
+    e = with_event_time(parsed).where(F.col("matched") & F.col("event_time").isNotNull())
+    return e.where(seconds_between("record_ts", "event_time") <= MAX_LATENESS_SECONDS).select(
+        *keep, "ipv4", F.upper("loglevel").alias("level"), "event_time"
     )
 
 
