@@ -24,6 +24,32 @@ from lograft.functions.grok import (
 from lograft.functions.syslog_codes import priority_parts
 from lograft.functions.text import as_col, literal_split
 
+# Separator for splitting the groups of one anchored match into an array;
+# it cannot occur in the digit-and-punctuation texts it is used on.
+_SEP = "\u0001"
+
+
+def regex_parts(text: str | Column, regex: str, groups: int) -> Column:
+    """All groups of an anchored match as one array, from one regex pass.
+
+    ``regexp_replace`` rewrites the whole text as its groups joined by a
+    control character, and a literal split cuts them apart; a group that
+    did not take part is ``""``.  NULL when the text does not match.  This
+    runs the expression once instead of once per group.
+    """
+    joined = F.regexp_replace(as_col(text), regex, _SEP.join(f"${i}" for i in range(1, groups + 1)))
+    arr = F.split(joined, _SEP, -1)
+    return F.when(F.size(arr) == groups, arr)
+
+
+def _part(parts: Column, i: int) -> Column:
+    return F.get(parts, i - 1)
+
+
+def _nonempty(c: Column) -> Column:
+    return F.when(c != "", c)
+
+
 # ---------------------------------------------------------------- app log
 
 APP_LOG: CompiledPattern = PatternLibrary().compile(APP_LOG_PATTERN)
@@ -49,29 +75,30 @@ def app_log_columns(line: str | Column, pattern: CompiledPattern = APP_LOG) -> d
     return {"matched": matched, **pattern.columns(line, matched)}
 
 
-# Parts of a matched application-log time, re-read with the same definitions
-# so that the split is the one the line pattern made.
-_APP_TIME: CompiledPattern = PatternLibrary().compile(
-    r"^%{YEAR:y}-%{MONTHNUM:mo}-%{MONTHDAY:d}[T ]%{HOUR:h}:?%{MINUTE:mi}"
-    r"(?::?%{SECOND:s})?%{ISO8601_TIMEZONE:z}$"
+# Parts of a matched application-log time, re-read with the same
+# alternatives in the same order as the line pattern, so that the split is
+# the one the line pattern made: year, month, day, hour, minute, second,
+# fraction, 'Z', zone sign, zone hour, zone minute.
+APP_TIME_RE = (
+    r"^((?:19|20)[0-9]{2})-(0?[1-9]|1[0-2])-((?:0[1-9])|(?:[12][0-9])|(?:3[01])|[1-9])"
+    r"[T ](2[0123]|[01]?[0-9]):?([0-5][0-9])(?::?([0-5]?[0-9]|60)(?:[:.,]([0-9]+))?)?"
+    r"(?:(Z)|([+-])(2[0123]|[01]?[0-9]):?([0-5][0-9]))$"
 )
-_SECOND_PARTS = r"^([0-9]+)(?:[:.,]([0-9]+))?$"
-_ZONE_PARTS = r"^(?:(Z)|([+-])([0-9]{1,2}):?([0-9]{2}))$"
+
+
+def _zoned_instant(p: Column, first: int) -> Column:
+    """Instant from parts ``first``.. of y, mo, d, h, mi, s, frac, Z, sign, oh, om."""
+    g = [_part(p, first + i) for i in range(11)]
+    sign = F.when(g[7] == "Z", F.lit("Z")).when(g[8] != "", g[8]).otherwise(F.lit("Z"))
+    off = tp.offset_minutes(sign, F.when(g[9] != "", g[9]).otherwise(F.lit("0")), g[10])
+    sec = F.when(g[5] == "", F.lit("0")).otherwise(g[5])
+    return tp.instant(g[0], g[1], g[2], g[3], g[4], sec, _nonempty(g[6]), off)
 
 
 def app_time_instant(time_text: str | Column) -> Column:
     """UTC instant of an application-log time; missing seconds are 0."""
-    t = as_col(time_text)
-    g = {f: F.regexp_extract(t, _APP_TIME.regex, _APP_TIME.group(f)) for f in _APP_TIME.fields}
-    sec_text = g["s"]
-    sec = F.when(sec_text == "", F.lit("0")).otherwise(F.regexp_extract(sec_text, _SECOND_PARTS, 1))
-    frac = F.when(sec_text != "", F.regexp_extract(sec_text, _SECOND_PARTS, 2))
-    frac = F.when(frac != "", frac)
-    z = g["z"]
-    sign = F.when(z == "Z", F.lit("Z")).otherwise(F.regexp_extract(z, _ZONE_PARTS, 2))
-    off = tp.offset_minutes(sign, F.regexp_extract(z, _ZONE_PARTS, 3), F.regexp_extract(z, _ZONE_PARTS, 4))
-    ts = tp.instant(g["y"], g["mo"], g["d"], g["h"], g["mi"], sec, frac, off)
-    return F.when(t.rlike(_APP_TIME.regex), ts)
+    p = regex_parts(time_text, APP_TIME_RE, 11)
+    return F.when(p.isNotNull(), _zoned_instant(p, 1))
 
 
 # ---------------------------------------------------------------- syslog
@@ -123,15 +150,12 @@ def tagged_level(facility_level: str | Column) -> Column:
 
 def syslog_time_instant(ts_text: str | Column, anchor: str | Column) -> Column:
     """UTC instant of 'Mon dd HH:MM:SS', its year taken near ``anchor``."""
-    t = as_col(ts_text)
     rx = r"^([A-Z][a-z]{2}) +([0-9]{1,2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-    month = tp.month_number(F.regexp_extract(t, rx, 1))
+    p = regex_parts(ts_text, rx, 5)
+    month = tp.month_number(_part(p, 1))
     year = tp.year_near(month, as_col(anchor))
-    ts = tp.instant(
-        year, month, F.regexp_extract(t, rx, 2), F.regexp_extract(t, rx, 3),
-        F.regexp_extract(t, rx, 4), F.regexp_extract(t, rx, 5),
-    )
-    return F.when(t.rlike(rx) & month.isNotNull(), ts)
+    ts = tp.instant(year, month, _part(p, 2), _part(p, 3), _part(p, 4), _part(p, 5))
+    return F.when(p.isNotNull() & month.isNotNull(), ts)
 
 
 # ---------------------------------------------------------------- firewall
@@ -154,15 +178,13 @@ def attribute_pairs(text: str | Column) -> tuple[Column, Column]:
 def attributes_map(names: Column, values: Column) -> Column:
     """A map of the pairs where a repeated name keeps its last value.
 
-    ``map_from_arrays`` rejects repeated keys, so earlier duplicates are
-    filtered out first.
+    ``map_from_arrays`` rejects repeated keys, so the names are reversed and
+    made distinct first (keeping each name's last occurrence), and each is
+    paired with the value at that occurrence.
     """
-    entries = F.arrays_zip(names.alias("k"), values.alias("v"))
-    last = F.filter(
-        entries,
-        lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.greatest(F.size(names) - i - 1, F.lit(0))), e["k"]),
-    )
-    return F.map_from_entries(last)
+    rn, rv = F.reverse(names), F.reverse(values)
+    dn = F.array_distinct(rn)
+    return F.map_from_arrays(dn, F.transform(dn, lambda k: F.get(rv, F.array_position(rn, k).cast("int") - 1)))
 
 
 def firewall_columns(line: str | Column) -> dict[str, Column]:
@@ -182,19 +204,12 @@ _DAY_TIME_RE = r"^([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})([+-])([0-9]{2}):([
 
 def day_time_instant(text: str | Column, anchor: str | Column) -> Column:
     """UTC instant of 'DD HH:MM:SS+HH:MM', month and year taken near ``anchor``."""
-    t = as_col(text)
-    day = F.regexp_extract(t, _DAY_TIME_RE, 1).try_cast("int")
+    p = regex_parts(text, _DAY_TIME_RE, 7)
+    day = _part(p, 1).cast("int")
     year, month = tp.month_near(day, as_col(anchor))
-    off = tp.offset_minutes(
-        F.regexp_extract(t, _DAY_TIME_RE, 5),
-        F.regexp_extract(t, _DAY_TIME_RE, 6),
-        F.regexp_extract(t, _DAY_TIME_RE, 7),
-    )
-    ts = tp.instant(
-        year, month, day, F.regexp_extract(t, _DAY_TIME_RE, 2),
-        F.regexp_extract(t, _DAY_TIME_RE, 3), F.regexp_extract(t, _DAY_TIME_RE, 4), None, off,
-    )
-    return F.when(t.rlike(_DAY_TIME_RE), ts)
+    off = tp.offset_minutes(_part(p, 5), _part(p, 6), _part(p, 7))
+    ts = tp.instant(year, month, day, _part(p, 2), _part(p, 3), _part(p, 4), None, off)
+    return F.when(p.isNotNull(), ts)
 
 
 # ---------------------------------------------------------------- pipes
@@ -236,15 +251,8 @@ _ISO_RE = (
 
 def iso_instant(text: str | Column) -> Column:
     """UTC instant of an ISO-8601 time; no zone means UTC."""
-    t = as_col(text)
-
-    def g(i):
-        return F.regexp_extract(t, _ISO_RE, i)
-
-    frac = F.when(g(7) != "", g(7))
-    sign = F.when(g(8) == "Z", F.lit("Z")).when(g(9) != "", g(9)).otherwise(F.lit("Z"))
-    off = tp.offset_minutes(sign, F.when(g(10) != "", g(10)).otherwise(F.lit("0")), g(11))
-    return F.when(t.rlike(_ISO_RE), tp.instant(g(1), g(2), g(3), g(4), g(5), g(6), frac, off))
+    p = regex_parts(text, _ISO_RE, 11)
+    return F.when(p.isNotNull(), _zoned_instant(p, 1))
 
 
 def envelope_columns(line: str | Column) -> dict[str, Column]:
@@ -332,12 +340,8 @@ _ACCESS_TIME_RE = r"^([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):(
 
 def access_time_instant(time_text: str | Column) -> Column:
     """UTC instant of 'dd/Mon/yyyy:HH:mm:ss +hhmm'; impossible dates give NULL."""
-    t = as_col(time_text)
-
-    def g(i):
-        return F.regexp_extract(t, _ACCESS_TIME_RE, i)
-
-    month = tp.month_number(g(2))
-    off = tp.offset_minutes(g(7), g(8), g(9))
-    return F.when(t.rlike(_ACCESS_TIME_RE) & month.isNotNull(),
-                  tp.instant(g(3), month, g(1), g(4), g(5), g(6), None, off))
+    p = regex_parts(time_text, _ACCESS_TIME_RE, 9)
+    month = tp.month_number(_part(p, 2))
+    off = tp.offset_minutes(_part(p, 7), _part(p, 8), _part(p, 9))
+    return F.when(p.isNotNull() & month.isNotNull(),
+                  tp.instant(_part(p, 3), month, _part(p, 1), _part(p, 4), _part(p, 5), _part(p, 6), None, off))

@@ -32,7 +32,7 @@ def classify_changes(changes: DataFrame) -> DataFrame:
     object whose ``familly`` is a JSON string) and otherwise says why the
     change is skipped: ``null_key``, ``bad_json`` or ``bad_familly``.
     """
-    d = changes.dropDuplicates(list(POSITION))
+    d = changes.distinct()
     text = decode_utf8("value")
     v = F.try_parse_json(text)
     fam = F.variant_get(v, "$.familly", "string")

@@ -38,11 +38,16 @@ def drop_empty(df: DataFrame, col: str = "line") -> DataFrame:
 def distinct_records(df: DataFrame, keys: Sequence[str] = POSITION) -> DataFrame:
     """One row per record position; copies of a delivered record are identical.
 
-    Project the input to the columns you need first: the shuffle then moves
-    only those columns, and the map-side partial aggregate drops copies that
-    share a task before anything is sent.
+    Project the input to the columns you need first (keeping ``keys``): the
+    shuffle then moves only those columns.  Because copies are whole-row
+    equal, ``distinct`` suffices; it plans a hash aggregate that drops
+    copies map-side, where ``dropDuplicates`` on a subset of columns would
+    sort every row to keep one payload per key.
     """
-    return df.dropDuplicates(list(keys))
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"distinct_records needs the position columns {missing}")
+    return df.distinct()
 
 
 def source_position(df: DataFrame) -> DataFrame:

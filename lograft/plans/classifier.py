@@ -36,7 +36,7 @@ FEATURES = (
 
 def host_features(spark: SparkSession, folder: str) -> DataFrame:
     """One row of traffic features per sending host."""
-    rec = tables.log_records(spark, folder).select(*POSITION, "key").dropDuplicates(list(POSITION))
+    rec = tables.log_records(spark, folder).select(*POSITION, "key").distinct()
     per = rec.where(F.col("key").isNotNull()).groupBy(decode_utf8("key").alias("host")).agg(
         F.count(F.lit(1)).alias("n"),
         *[F.count(F.when(F.col("topic") == t, 1)).alias(f"n_{t}") for t in TOPICS],

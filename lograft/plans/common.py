@@ -16,9 +16,10 @@ SRC = ("src_partition", "src_offset")
 def topic_lines(spark: SparkSession, folder: str, topic: str, *extra: str | Column) -> DataFrame:
     """Distinct records of one topic: position, arrival time and decoded line.
 
-    The topic filter reaches the Parquet scan; copies are removed on the
-    narrow ``(partition, offset, timestamp, value)`` projection before the
-    payload is decoded.
+    The topic filter reaches the Parquet scan.  Copies of a record are
+    identical rows, so they are removed with ``distinct`` on the narrow
+    ``(partition, offset, timestamp, value)`` projection: a hash aggregate
+    that drops copies map-side, before the shuffle, and before decoding.
     """
     df = tables.log_records(spark, folder, topic).select(
         F.col("partition").alias("src_partition"),
@@ -27,7 +28,7 @@ def topic_lines(spark: SparkSession, folder: str, topic: str, *extra: str | Colu
         "value",
         *extra,
     )
-    df = df.dropDuplicates(list(SRC))
+    df = df.distinct()
     return df.select(*[c for c in df.columns if c != "value"], decode_utf8("value").alias("line"))
 
 

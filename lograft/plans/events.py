@@ -20,7 +20,7 @@ ID_COLS = ("topic", "src_partition", "src_offset")
 
 
 def _distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
-    rec = tables.log_records(spark, folder).select(*POSITION, "timestamp", "value").dropDuplicates(list(POSITION))
+    rec = tables.log_records(spark, folder).select(*POSITION, "timestamp", "value").distinct()
     return rec.select(
         "topic",
         F.col("partition").alias("src_partition"),
@@ -158,7 +158,7 @@ def host_rate_anomalies(spark: SparkSession, folder: str, z: float = ANOMALY_Z,
     judged.  Output: ``host, hour, records, median_records, mad_records,
     robust_z, direction``.
     """
-    rec = tables.log_records(spark, folder).select(*POSITION, "key", "timestamp").dropDuplicates(list(POSITION))
+    rec = tables.log_records(spark, folder).select(*POSITION, "key", "timestamp").distinct()
     hourly = rec.groupBy(decode_utf8("key").alias("host"), utc_trunc("timestamp", MICROS_PER_HOUR).alias("hour")).agg(
         F.count(F.lit(1)).alias("records")
     ).where(F.col("host").isNotNull())

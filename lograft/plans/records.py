@@ -80,7 +80,7 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivered record exactly once, all six columns unchanged."""
-    return tables.log_records(spark, folder).dropDuplicates(list(POSITION)).select(*tables.RECORD_SCHEMA.fieldNames())
+    return tables.log_records(spark, folder).select(*tables.RECORD_SCHEMA.fieldNames()).distinct()
 
 
 def producer_retries(spark: SparkSession, folder: str, within_seconds: int = 5) -> DataFrame:
@@ -94,8 +94,8 @@ def producer_retries(spark: SparkSession, folder: str, within_seconds: int = 5)
     rec = (
         tables.log_records(spark, folder)
         .where(F.col("value").isNotNull() & (byte_length("value") > 0))
-        .dropDuplicates(list(POSITION))
         .select("topic", "key", "value", "partition", "offset", "timestamp")
+        .distinct()
     )
     w = Window.partitionBy("topic", "key", "value")
     first = F.min(F.struct("timestamp", "partition", "offset")).over(w)
@@ -134,7 +134,7 @@ def _record_facts(spark: SparkSession, folder: str, *extra) -> DataFrame:
             F.col("value").isNull().alias("null_value"),
             *extra,
         )
-        .dropDuplicates(list(POSITION))
+        .distinct()
     )
 
 
@@ -223,7 +223,7 @@ def replay_partition(
         df = df.where(F.col("offset") >= start)
     if end is not None:
         df = df.where(F.col("offset") < end)
-    df = df.select("offset", "value").dropDuplicates(["offset"])
+    df = df.select("offset", "value").distinct()
     fields = literal_split(decode_utf8_or_empty("value"), "|")
     return df.select(F.col("offset").alias("src_offset"), fields.alias("fields")).withColumn(
         "rendered", render_list("fields")
@@ -237,7 +237,7 @@ def replay_and_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def delimited_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Pipe records of every partition counted by number of fields."""
-    df = tables.log_records(spark, folder, "pipes").select(*POSITION, "value").dropDuplicates(list(POSITION))
+    df = tables.log_records(spark, folder, "pipes").select(*POSITION, "value").distinct()
     fields = literal_split(decode_utf8_or_empty("value"), "|")
     return (
         df.select(F.size(fields).alias("field_count"), F.exists(fields, lambda f: F.trim(f, F.lit(" ")) == "").alias("e"))
@@ -261,7 +261,7 @@ def replay_from(spark: SparkSession, folder: str, topics, start: dt.datetime) ->
     starts = rec.where(at_or_after).groupBy("topic", "partition").agg(F.min("offset").alias("_start"))
     starts = broadcast_if_small(starts, 1_000_000)
     j = rec.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("_start"))
-    return j.select(*tables.RECORD_SCHEMA.fieldNames()).dropDuplicates(list(POSITION))
+    return j.select(*tables.RECORD_SCHEMA.fieldNames()).distinct()
 
 
 def replay_from_timestamp(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,6 +280,6 @@ def keyed_partition(n: int):
 
 def keyed_publish(spark: SparkSession, folder: str, n: int = 12) -> DataFrame:
     """Shipper records re-keyed for publishing over ``n`` output partitions."""
-    df = tables.log_records(spark, folder, "shipper").select("partition", "offset", "key", "value").dropDuplicates(["partition", "offset"])
+    df = tables.log_records(spark, folder, "shipper").select("partition", "offset", "key", "value").distinct()
     df = df.withColumnsRenamed({"partition": "src_partition", "offset": "src_offset"})
     return df.select("src_partition", "src_offset", "key", "value", keyed_partition(n).alias("partition"))
