@@ -34,12 +34,12 @@ def regex_parts(text: str | Column, regex: str, groups: int) -> Column:
 
     ``regexp_replace`` rewrites the whole text as its groups joined by a
     control character, and a literal split cuts them apart; a group that
-    did not take part is ``""``.  NULL when the text does not match.  This
-    runs the expression once instead of once per group.
+    did not take part is ``""``.  The array has ``groups`` elements only
+    when the text matched.  Give it its own column (see :func:`add_instant`)
+    so that Spark evaluates it once per row, however many parts are read.
     """
     joined = F.regexp_replace(as_col(text), regex, _SEP.join(f"${i}" for i in range(1, groups + 1)))
-    arr = F.split(joined, _SEP, -1)
-    return F.when(F.size(arr) == groups, arr)
+    return F.split(joined, _SEP, -1)
 
 
 def _part(parts: Column, i: int) -> Column:
@@ -50,6 +50,48 @@ def _nonempty(c: Column) -> Column:
     return F.when(c != "", c)
 
 
+class TimeFormat:
+    """A time text layout: its anchored regex and how its parts make an instant."""
+
+    def __init__(self, name: str, regex: str, groups: int, from_parts):
+        self.name, self.regex, self.groups, self._from_parts = name, regex, groups, from_parts
+
+    def parts(self, text: str | Column) -> Column:
+        return regex_parts(text, self.regex, self.groups)
+
+    def from_parts(self, parts: Column, anchor: Column | None = None) -> Column:
+        return F.when(F.size(parts) == self.groups, self._from_parts(parts, anchor))
+
+
+def add_instant(df, out: str, text: Column, fmt: "TimeFormat", anchor: Column | None = None):
+    """Add the UTC instant of ``text`` read with ``fmt`` as column ``out``.
+
+    Two projections: the parts array first, then the instant, so the regex
+    runs once per row.
+    """
+    tmp = "_" + out + "_parts"
+    d = df.withColumn(tmp, fmt.parts(text))
+    return d.withColumn(out, fmt.from_parts(F.col(tmp), anchor)).drop(tmp)
+
+
+def add_instant_by(df, out: str, key: Column, cases: dict, anchor: Column | None = None):
+    """As :func:`add_instant`, choosing text and format by the value of ``key``.
+
+    ``cases`` maps a key value to ``(text column, TimeFormat)``.
+    """
+    tmp = "_" + out + "_parts"
+    parts = None
+    for k, (text, fmt) in cases.items():
+        e = fmt.parts(text)
+        parts = F.when(key == k, e) if parts is None else parts.when(key == k, e)
+    d = df.withColumn(tmp, parts)
+    inst = None
+    for k, (_, fmt) in cases.items():
+        e = fmt.from_parts(F.col(tmp), anchor)
+        inst = F.when(key == k, e) if inst is None else inst.when(key == k, e)
+    return d.withColumn(out, inst).drop(tmp)
+
+
 # ---------------------------------------------------------------- app log
 
 APP_LOG: CompiledPattern = PatternLibrary().compile(APP_LOG_PATTERN)
@@ -86,19 +128,21 @@ APP_TIME_RE = (
 )
 
 
-def _zoned_instant(p: Column, first: int) -> Column:
-    """Instant from parts ``first``.. of y, mo, d, h, mi, s, frac, Z, sign, oh, om."""
-    g = [_part(p, first + i) for i in range(11)]
+def _zoned_instant(p: Column, anchor: Column | None = None) -> Column:
+    """Instant from parts y, mo, d, h, mi, s, frac, 'Z', sign, oh, om."""
+    g = [_part(p, 1 + i) for i in range(11)]
     sign = F.when(g[7] == "Z", F.lit("Z")).when(g[8] != "", g[8]).otherwise(F.lit("Z"))
     off = tp.offset_minutes(sign, F.when(g[9] != "", g[9]).otherwise(F.lit("0")), g[10])
     sec = F.when(g[5] == "", F.lit("0")).otherwise(g[5])
     return tp.instant(g[0], g[1], g[2], g[3], g[4], sec, _nonempty(g[6]), off)
 
 
+APP_TIME = TimeFormat("app", APP_TIME_RE, 11, _zoned_instant)
+
+
 def app_time_instant(time_text: str | Column) -> Column:
-    """UTC instant of an application-log time; missing seconds are 0."""
-    p = regex_parts(time_text, APP_TIME_RE, 11)
-    return F.when(p.isNotNull(), _zoned_instant(p, 1))
+    """UTC instant of an application-log time (single-use expression form)."""
+    return APP_TIME.from_parts(APP_TIME.parts(time_text))
 
 
 # ---------------------------------------------------------------- syslog
@@ -148,14 +192,21 @@ def tagged_level(facility_level: str | Column) -> Column:
     return F.regexp_extract(as_col(facility_level), r"\.([^.\]]*)\]$", 1)
 
 
-def syslog_time_instant(ts_text: str | Column, anchor: str | Column) -> Column:
-    """UTC instant of 'Mon dd HH:MM:SS', its year taken near ``anchor``."""
-    rx = r"^([A-Z][a-z]{2}) +([0-9]{1,2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-    p = regex_parts(ts_text, rx, 5)
+def _syslog_instant(p: Column, anchor: Column | None) -> Column:
     month = tp.month_number(_part(p, 1))
-    year = tp.year_near(month, as_col(anchor))
-    ts = tp.instant(year, month, _part(p, 2), _part(p, 3), _part(p, 4), _part(p, 5))
-    return F.when(p.isNotNull() & month.isNotNull(), ts)
+    year = tp.year_near(month, anchor)
+    return tp.instant(year, month, _part(p, 2), _part(p, 3), _part(p, 4), _part(p, 5))
+
+
+# 'Mon dd HH:MM:SS' read in UTC, the year taken near the anchor.
+SYSLOG_TIME_FMT = TimeFormat(
+    "syslog", r"^([A-Z][a-z]{2}) +([0-9]{1,2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$", 5, _syslog_instant
+)
+
+
+def syslog_time_instant(ts_text: str | Column, anchor: str | Column) -> Column:
+    """UTC instant of 'Mon dd HH:MM:SS' (single-use expression form)."""
+    return SYSLOG_TIME_FMT.from_parts(SYSLOG_TIME_FMT.parts(ts_text), as_col(anchor))
 
 
 # ---------------------------------------------------------------- firewall
@@ -199,17 +250,22 @@ def firewall_columns(line: str | Column) -> dict[str, Column]:
     }
 
 
-_DAY_TIME_RE = r"^([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})([+-])([0-9]{2}):([0-9]{2})$"
+def _day_time(p: Column, anchor: Column | None) -> Column:
+    day = _part(p, 1).cast("int")
+    year, month = tp.month_near(day, anchor)
+    off = tp.offset_minutes(_part(p, 5), _part(p, 6), _part(p, 7))
+    return tp.instant(year, month, day, _part(p, 2), _part(p, 3), _part(p, 4), None, off)
+
+
+# 'DD HH:MM:SS+HH:MM': day of month, clock and offset; month and year near the anchor.
+DAY_TIME = TimeFormat(
+    "day", r"^([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})([+-])([0-9]{2}):([0-9]{2})$", 7, _day_time
+)
 
 
 def day_time_instant(text: str | Column, anchor: str | Column) -> Column:
-    """UTC instant of 'DD HH:MM:SS+HH:MM', month and year taken near ``anchor``."""
-    p = regex_parts(text, _DAY_TIME_RE, 7)
-    day = _part(p, 1).cast("int")
-    year, month = tp.month_near(day, as_col(anchor))
-    off = tp.offset_minutes(_part(p, 5), _part(p, 6), _part(p, 7))
-    ts = tp.instant(year, month, day, _part(p, 2), _part(p, 3), _part(p, 4), None, off)
-    return F.when(p.isNotNull(), ts)
+    """UTC instant of 'DD HH:MM:SS+HH:MM' (single-use expression form)."""
+    return DAY_TIME.from_parts(DAY_TIME.parts(text), as_col(anchor))
 
 
 # ---------------------------------------------------------------- pipes
@@ -243,35 +299,45 @@ ENVELOPE_SCHEMA = T.StructType([
 
 ENVELOPE_FIELDS = tuple(f.name for f in ENVELOPE_SCHEMA.fields if f.name != "_corrupt")
 
-_ISO_RE = (
+# ISO-8601 with optional fraction and zone; no zone means UTC.
+ISO_TIME = TimeFormat(
+    "iso",
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})"
-    r"(?:[.,]([0-9]+))?(?:(Z)|([+-])([0-9]{2}):?([0-9]{2}))?$"
+    r"(?:[.,]([0-9]+))?(?:(Z)|([+-])([0-9]{2}):?([0-9]{2}))?$",
+    11,
+    _zoned_instant,
 )
 
 
 def iso_instant(text: str | Column) -> Column:
-    """UTC instant of an ISO-8601 time; no zone means UTC."""
-    p = regex_parts(text, _ISO_RE, 11)
-    return F.when(p.isNotNull(), _zoned_instant(p, 1))
+    """UTC instant of an ISO-8601 time (single-use expression form)."""
+    return ISO_TIME.from_parts(ISO_TIME.parts(text))
 
 
-def envelope_columns(line: str | Column) -> dict[str, Column]:
-    """The twelve envelope fields, ``corrupt`` and the parsed ``event_ts``.
+def envelope_struct(line: str | Column) -> Column:
+    """The envelope parsed with ``from_json``; NULL for NULL or empty text."""
+    return F.from_json(as_col(line), ENVELOPE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+
+
+def envelope_fields(env: Column) -> dict[str, Column]:
+    """``corrupt`` and the twelve fields of a parsed envelope column.
 
     ``corrupt`` is true for a NULL or empty value, text that is not one JSON
     object, and a field of the wrong JSON type (such as a quoted priority).
     Missing fields are NULL and do not make a record corrupt.
     """
-    line = as_col(line)
-    j = F.from_json(line, ENVELOPE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    corrupt = j.isNull() | j["_corrupt"].isNotNull()
+    corrupt = env.isNull() | env["_corrupt"].isNotNull()
     out = {"corrupt": corrupt}
     for f in ENVELOPE_FIELDS:
-        out[f] = F.when(~corrupt, j[f])
-    out["event_ts"] = F.when(~corrupt, iso_instant(j["@timestamp"]))
+        out[f] = F.when(~corrupt, env[f])
     return out
 
 
+def envelope_columns(line: str | Column) -> dict[str, Column]:
+    """Envelope fields straight from the line (single-use expression form)."""
+    return envelope_fields(envelope_struct(line))
+
+
 def priority_columns(priority: str | Column) -> dict[str, Column]:
     return priority_parts(priority)
 
@@ -335,13 +401,21 @@ def access_columns(line: str | Column) -> dict[str, Column]:
     }
 
 
-_ACCESS_TIME_RE = r"^([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2}) ([+-])([0-9]{2})([0-9]{2})$"
+def _access_instant(p: Column, anchor: Column | None) -> Column:
+    month = tp.month_number(_part(p, 2))
+    off = tp.offset_minutes(_part(p, 7), _part(p, 8), _part(p, 9))
+    return tp.instant(_part(p, 3), month, _part(p, 1), _part(p, 4), _part(p, 5), _part(p, 6), None, off)
+
+
+# 'dd/Mon/yyyy:HH:mm:ss +hhmm' with an English month abbreviation.
+ACCESS_TIME = TimeFormat(
+    "access",
+    r"^([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2}) ([+-])([0-9]{2})([0-9]{2})$",
+    9,
+    _access_instant,
+)
 
 
 def access_time_instant(time_text: str | Column) -> Column:
-    """UTC instant of 'dd/Mon/yyyy:HH:mm:ss +hhmm'; impossible dates give NULL."""
-    p = regex_parts(time_text, _ACCESS_TIME_RE, 9)
-    month = tp.month_number(_part(p, 2))
-    off = tp.offset_minutes(_part(p, 7), _part(p, 8), _part(p, 9))
-    return F.when(p.isNotNull() & month.isNotNull(),
-                  tp.instant(_part(p, 3), month, _part(p, 1), _part(p, 4), _part(p, 5), _part(p, 6), None, off))
+    """UTC instant of an access-log time (single-use expression form)."""
+    return ACCESS_TIME.from_parts(ACCESS_TIME.parts(time_text))

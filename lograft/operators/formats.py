@@ -50,7 +50,7 @@ def parse_firewall(df: DataFrame, col: str = "line") -> DataFrame:
 
 
 def parse_envelope(df: DataFrame, col: str = "line") -> DataFrame:
-    """Shipper JSON envelopes: twelve fields, ``corrupt`` and ``event_ts``."""
+    """Shipper JSON envelopes: ``corrupt`` and the twelve fields."""
     return add_columns(df, L.envelope_columns(col))
 
 

@@ -54,7 +54,8 @@ def error_like_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_event_time(df: DataFrame) -> DataFrame:
-    return df.withColumn("event_time", F.when(F.col("matched"), L.app_time_instant("time")))
+    """Add ``event_time``: the matched time text as a UTC instant."""
+    return L.add_instant(df, "event_time", F.col("time"), L.APP_TIME)
 
 
 def level_counts_host_hour(spark: SparkSession, folder: str) -> DataFrame:

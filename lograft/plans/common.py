@@ -48,7 +48,7 @@ def firewall(spark: SparkSession, folder: str) -> DataFrame:
     lines = topic_lines(spark, folder, "fwlogs")
     cols = L.firewall_columns("line")
     parsed = lines.select(*SRC, "record_ts", *[c.alias(n) for n, c in cols.items()])
-    return parsed.withColumn("event_time", L.day_time_instant("date", "record_ts"))
+    return L.add_instant(parsed, "event_time", F.col("date"), L.DAY_TIME, F.col("record_ts"))
 
 
 def matched_firewall(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,24 +69,29 @@ def is_deny() -> Column:
 
 
 def envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct ``shipper`` records with the parsed envelope fields."""
-    lines = topic_lines(spark, folder, "shipper")
-    cols = L.envelope_columns("line")
-    return lines.select(*SRC, "record_ts", "line", *[c.alias(n) for n, c in cols.items()])
+    """Distinct ``shipper`` records with the envelope fields and ``event_ts``.
+
+    The JSON is parsed once into a struct column and the fields are read
+    from it; ``event_ts`` is the ``@timestamp`` field as a UTC instant.
+    """
+    lines = topic_lines(spark, folder, "shipper").withColumn("_env", L.envelope_struct("line"))
+    cols = L.envelope_fields(F.col("_env"))
+    env = lines.select(*SRC, "record_ts", "line", *[c.alias(n) for n, c in cols.items()])
+    return L.add_instant(env, "event_ts", F.col("@timestamp"), L.ISO_TIME)
 
 
 def syslog(spark: SparkSession, folder: str) -> DataFrame:
     lines = topic_lines(spark, folder, "syslog")
     cols = L.syslog_columns("line")
     parsed = lines.select(*SRC, "record_ts", *[c.alias(n) for n, c in cols.items()])
-    return parsed.withColumn("event_time", F.when(F.col("matched"), L.syslog_time_instant("timestamp", "record_ts")))
+    return L.add_instant(parsed, "event_time", F.col("timestamp"), L.SYSLOG_TIME_FMT, F.col("record_ts"))
 
 
 def tagged(spark: SparkSession, folder: str) -> DataFrame:
     lines = topic_lines(spark, folder, "tagged")
     cols = L.tagged_columns("line")
     parsed = lines.select(*SRC, "record_ts", *[c.alias(n) for n, c in cols.items()])
-    return parsed.withColumn("event_time", F.when(F.col("matched"), L.syslog_time_instant("timestamp", "record_ts")))
+    return L.add_instant(parsed, "event_time", F.col("timestamp"), L.SYSLOG_TIME_FMT, F.col("record_ts"))
 
 
 def access(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,4 +99,4 @@ def access(spark: SparkSession, folder: str) -> DataFrame:
     df = tables.access_files(spark, folder)
     cols = L.access_columns("line")
     parsed = df.select("file_path", *[c.alias(n) for n, c in cols.items()])
-    return parsed.withColumn("instant", F.when(F.col("matched"), L.access_time_instant("time")))
+    return L.add_instant(parsed, "instant", F.col("time"), L.ACCESS_TIME)

@@ -37,87 +37,108 @@ def _case(topic: Column, branches: dict[str, Column]) -> Column:
     return out
 
 
-def _pipe_parts(line: Column) -> tuple[Column, Column]:
-    fields = L.pipe_fields(line)
-    return fields, F.size(fields)
-
-
-def event_time_column(topic: Column, line: Column, anchor: Column) -> Column:
-    """The UTC event time of a record of any topic (NULL when unreadable)."""
-    app = L.app_log_columns(line)
-    sys_ = L.syslog_columns(line)
-    tag = L.tagged_columns(line)
-    fw = L.firewall_columns(line)
-    env = L.envelope_columns(line)
-    fields, _ = _pipe_parts(line)
+_TIME_FORMATS = {
+    "events": L.APP_TIME,
+    "syslog": L.SYSLOG_TIME_FMT,
+    "tagged": L.SYSLOG_TIME_FMT,
+    "fwlogs": L.DAY_TIME,
+    "pipes": L.DAY_TIME,
+    "shipper": L.ISO_TIME,
+}
+
+
+def _stage_parse(d: DataFrame) -> DataFrame:
+    """Per record, the one expensive parse its topic needs, computed once.
+
+    ``_m`` is the line-pattern match of the record's topic, ``_env`` the
+    parsed envelope (shipper), ``_pipes`` the split fields (pipes).  Later
+    projections read these columns instead of repeating the regex or JSON
+    parse inside each branch.
+    """
+    topic, line = F.col("topic"), F.col("line")
+    m = _case(topic, {
+        "events": line.rlike(L.APP_LOG.regex),
+        "syslog": line.rlike(L.SYSLOG_RE),
+        "tagged": line.rlike(L.TAGGED_RE),
+        "fwlogs": line.rlike(L.FIREWALL_RE),
+    })
+    return d.select(
+        "*",
+        F.coalesce(m, F.lit(False)).alias("_m"),
+        F.when(topic == "shipper", L.envelope_struct(line)).alias("_env"),
+        F.when((topic == "pipes") & line.isNotNull(), L.pipe_fields(line)).alias("_pipes"),
+    )
+
+
+def _extract(regex: str, group: int) -> Column:
+    return F.when(F.col("_m"), F.regexp_extract(F.col("line"), regex, group))
+
+
+def _env_ok() -> Column:
+    return F.col("_env").isNotNull() & F.col("_env._corrupt").isNull()
+
+
+def _time_text(topic: Column) -> Column:
     return _case(topic, {
-        "events": F.when(app["matched"], L.app_time_instant(app["time"])),
-        "syslog": F.when(sys_["matched"], L.syslog_time_instant(sys_["timestamp"], anchor)),
-        "tagged": F.when(tag["matched"], L.syslog_time_instant(tag["timestamp"], anchor)),
-        "fwlogs": F.when(fw["matched"], L.day_time_instant(fw["date"], anchor)),
-        "pipes": F.when(line.isNotNull(), L.day_time_instant(L.trim_spaces(F.element_at(fields, 1)), anchor)),
-        "shipper": env["event_ts"],
+        "events": _extract(L.APP_LOG.regex, L.APP_LOG.group("time")),
+        "syslog": _extract(L.SYSLOG_RE, 1),
+        "tagged": _extract(L.TAGGED_RE, 1),
+        "fwlogs": _extract(L.FIREWALL_RE, 1),
+        "pipes": L.trim_spaces(F.get(F.col("_pipes"), 0)),
+        "shipper": F.when(_env_ok(), F.col("_env")["@timestamp"]),
     })
 
 
+def _with_event_time(df: DataFrame) -> DataFrame:
+    topic = F.col("topic")
+    cases = {t: (F.col("_ttext"), fmt) for t, fmt in _TIME_FORMATS.items()}
+    return L.add_instant_by(df, "event_time", topic, cases, F.col("record_ts")).drop("_ttext")
+
+
 def normalize_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct record with one UTC ``event_time``, whatever its format."""
-    d = _distinct_lines(spark, folder)
-    et = event_time_column(F.col("topic"), F.col("line"), F.col("record_ts"))
-    return d.select(*ID_COLS, "record_ts", et.alias("event_time"))
-
-
-def unified_columns(topic: Column, line: Column, anchor: Column) -> dict[str, Column]:
-    """``keep``, ``host``, ``level`` and ``message`` of a record of any topic."""
-    app = L.app_log_columns(line)
-    sys_ = L.syslog_columns(line)
-    tag = L.tagged_columns(line)
-    fw = L.firewall_columns(line)
-    env = L.envelope_columns(line)
-    fields, n = _pipe_parts(line)
-    prio = L.priority_columns(env["priority"])
-    return {
-        "keep": F.coalesce(_case(topic, {
-            "events": app["matched"],
-            "syslog": sys_["matched"],
-            "tagged": tag["matched"],
-            "fwlogs": fw["matched"],
-            "shipper": ~env["corrupt"],
-            "pipes": line.isNotNull() & (n == 10),
-        }), F.lit(False)),
-        "host": _case(topic, {
-            "events": app["ipv4"],
-            "syslog": sys_["host"],
-            "tagged": tag["loghost"],
-            "fwlogs": fw["device_ip"],
-            "shipper": env["host"],
-            "pipes": L.trim_spaces(F.get(fields, 3)),
-        }),
-        "level": _case(topic, {
-            "events": F.upper(app["loglevel"]),
-            "tagged": L.tagged_level(tag["facility_level"]),
-            "shipper": prio["severity_label"],
-        }),
-        "message": _case(topic, {
-            "events": app["msg"],
-            "syslog": sys_["message"],
-            "tagged": tag["message"],
-            "fwlogs": fw["attrs"].getItem("Action"),
-            "shipper": env["message"],
-            "pipes": L.trim_spaces(F.get(fields, 9)),
-        }),
-    }
+    d = _stage_parse(_distinct_lines(spark, folder))
+    d = d.select(*ID_COLS, "record_ts", _time_text(F.col("topic")).alias("_ttext"))
+    return _with_event_time(d).select(*ID_COLS, "record_ts", "event_time")
 
 
 def unified_log_events(spark: SparkSession, folder: str) -> DataFrame:
     """All topics merged into ``host, event_time, level, message`` rows."""
-    d = _distinct_lines(spark, folder)
-    topic, line, anchor = F.col("topic"), F.col("line"), F.col("record_ts")
-    u = unified_columns(topic, line, anchor)
-    et = event_time_column(topic, line, anchor)
-    return d.where(u["keep"]).select(
-        *ID_COLS, u["host"].alias("host"), et.alias("event_time"), u["level"].alias("level"), u["message"].alias("message")
+    d = _stage_parse(_distinct_lines(spark, folder))
+    topic = F.col("topic")
+    app, pipes = L.APP_LOG, F.col("_pipes")
+    names, values = L.attribute_pairs("line")
+    keep = F.coalesce(_case(topic, {
+        "events": F.col("_m"), "syslog": F.col("_m"), "tagged": F.col("_m"), "fwlogs": F.col("_m"),
+        "shipper": _env_ok(),
+        "pipes": F.size(pipes) == 10,
+    }), F.lit(False))
+    host = _case(topic, {
+        "events": _extract(app.regex, app.group("ipv4")),
+        "syslog": _extract(L.SYSLOG_RE, 2),
+        "tagged": _extract(L.TAGGED_RE, 2),
+        "fwlogs": _extract(L.FIREWALL_RE, 2),
+        "shipper": F.col("_env.host"),
+        "pipes": L.trim_spaces(F.get(pipes, 3)),
+    })
+    level = _case(topic, {
+        "events": F.upper(_extract(app.regex, app.group("loglevel"))),
+        "tagged": L.tagged_level(_extract(L.TAGGED_RE, 4)),
+        "shipper": L.priority_columns(F.col("_env.priority"))["severity_label"],
+    })
+    message = _case(topic, {
+        "events": _extract(app.regex, app.group("msg")),
+        "syslog": _extract(L.SYSLOG_RE, 5),
+        "tagged": _extract(L.TAGGED_RE, 6),
+        "fwlogs": F.when(F.col("_m"), L.attributes_map(names, values).getItem("Action")),
+        "shipper": F.col("_env.message"),
+        "pipes": L.trim_spaces(F.get(pipes, 9)),
+    })
+    kept = d.where(keep).select(
+        *ID_COLS, "record_ts", host.alias("host"), level.alias("level"), message.alias("message"),
+        _time_text(topic).alias("_ttext"),
     )
+    return _with_event_time(kept).select(*ID_COLS, "host", "event_time", "level", "message")
 
 
 LATE_SECONDS = 300

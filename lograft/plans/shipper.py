@@ -86,8 +86,8 @@ def envelope_clock_skew(spark: SparkSession, folder: str) -> DataFrame:
     env = common.envelopes(spark, folder).where(
         ~F.col("corrupt") & F.col("host").isNotNull() & F.col("timestamp").isNotNull() & F.col("@timestamp").isNotNull()
     )
-    local = L.syslog_time_instant("timestamp", "event_ts")
-    skew = env.select("host", seconds_between(local, "event_ts").alias("skew")).where(F.col("skew").isNotNull())
+    env = L.add_instant(env, "local", F.col("timestamp"), L.SYSLOG_TIME_FMT, F.col("event_ts"))
+    skew = env.select("host", seconds_between("local", "event_ts").alias("skew")).where(F.col("skew").isNotNull())
     return skew.groupBy("host").agg(
         F.count(F.lit(1)).alias("envelopes"),
         F.min("skew").alias("min_skew_s"),

@@ -231,8 +231,8 @@ def start_firewall_alerts(
     """
     fw = lines(distinct_stream(read_topic(spark, source, "fwlogs")))
     cols = L.firewall_columns("line")
-    parsed = fw.select(*[c.alias(n) for n, c in cols.items()], "record_ts").withColumn(
-        "event_time", L.day_time_instant("date", "record_ts")
+    parsed = L.add_instant(
+        fw.select(*[c.alias(n) for n, c in cols.items()], "record_ts"), "event_time", F.col("date"), L.DAY_TIME, F.col("record_ts")
     )
     alerts = firewall.alert_counts(firewall.deny_events(parsed), threshold)
 
