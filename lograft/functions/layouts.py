@@ -50,6 +50,18 @@ def _nonempty(c: Column) -> Column:
     return F.when(c != "", c)
 
 
+def bind(value: Column, fn) -> Column:
+    """``fn(v)`` with ``value`` evaluated once per row.
+
+    A ``transform`` over a one-element array evaluates its argument once and
+    hands it to the lambda as a variable, however often the lambda reads
+    it.  The optimizer may copy an expression (pushing a filter below the
+    projection that defines it, for example); a bound expression stays one
+    regex pass per copy instead of one per reference.
+    """
+    return F.get(F.transform(F.array(value), fn), 0)
+
+
 class TimeFormat:
     """A time text layout: its anchored regex and how its parts make an instant."""
 
@@ -62,34 +74,27 @@ class TimeFormat:
     def from_parts(self, parts: Column, anchor: Column | None = None) -> Column:
         return F.when(F.size(parts) == self.groups, self._from_parts(parts, anchor))
 
+    def instant(self, text: str | Column, anchor: Column | None = None) -> Column:
+        """UTC instant of ``text``; NULL when it does not match or is impossible."""
+        return bind(self.parts(text), lambda p: self.from_parts(p, anchor))
 
-def add_instant(df, out: str, text: Column, fmt: "TimeFormat", anchor: Column | None = None):
-    """Add the UTC instant of ``text`` read with ``fmt`` as column ``out``.
 
-    Two projections: the parts array first, then the instant, so the regex
-    runs once per row.
-    """
-    tmp = "_" + out + "_parts"
-    d = df.withColumn(tmp, fmt.parts(text))
-    return d.withColumn(out, fmt.from_parts(F.col(tmp), anchor)).drop(tmp)
+def add_instant(df, out: str, text: Column, fmt: "TimeFormat", anchor: Column | None = None):
+    """Add the UTC instant of ``text`` read with ``fmt`` as column ``out``."""
+    return df.withColumn(out, fmt.instant(text, anchor))
 
 
 def add_instant_by(df, out: str, key: Column, cases: dict, anchor: Column | None = None):
     """As :func:`add_instant`, choosing text and format by the value of ``key``.
 
-    ``cases`` maps a key value to ``(text column, TimeFormat)``.
+    ``cases`` maps a key value to ``(text column, TimeFormat)``; only the
+    matching format's regex runs for a row.
     """
-    tmp = "_" + out + "_parts"
-    parts = None
-    for k, (text, fmt) in cases.items():
-        e = fmt.parts(text)
-        parts = F.when(key == k, e) if parts is None else parts.when(key == k, e)
-    d = df.withColumn(tmp, parts)
     inst = None
-    for k, (_, fmt) in cases.items():
-        e = fmt.from_parts(F.col(tmp), anchor)
+    for k, (text, fmt) in cases.items():
+        e = fmt.instant(text, anchor)
         inst = F.when(key == k, e) if inst is None else inst.when(key == k, e)
-    return d.withColumn(out, inst).drop(tmp)
+    return df.withColumn(out, inst)
 
 
 # ---------------------------------------------------------------- app log
@@ -141,8 +146,8 @@ APP_TIME = TimeFormat("app", APP_TIME_RE, 11, _zoned_instant)
 
 
 def app_time_instant(time_text: str | Column) -> Column:
-    """UTC instant of an application-log time (single-use expression form)."""
-    return APP_TIME.from_parts(APP_TIME.parts(time_text))
+    """UTC instant of an application-log time; missing seconds are 0."""
+    return APP_TIME.instant(time_text)
 
 
 # ---------------------------------------------------------------- syslog
@@ -205,8 +210,8 @@ SYSLOG_TIME_FMT = TimeFormat(
 
 
 def syslog_time_instant(ts_text: str | Column, anchor: str | Column) -> Column:
-    """UTC instant of 'Mon dd HH:MM:SS' (single-use expression form)."""
-    return SYSLOG_TIME_FMT.from_parts(SYSLOG_TIME_FMT.parts(ts_text), as_col(anchor))
+    """UTC instant of 'Mon dd HH:MM:SS', its year taken near ``anchor``."""
+    return SYSLOG_TIME_FMT.instant(ts_text, as_col(anchor))
 
 
 # ---------------------------------------------------------------- firewall
@@ -231,22 +236,28 @@ def attributes_map(names: Column, values: Column) -> Column:
 
     ``map_from_arrays`` rejects repeated keys, so the names are reversed and
     made distinct first (keeping each name's last occurrence), and each is
-    paired with the value at that occurrence.
+    paired with the value at that occurrence.  Pass column references or
+    bound values: the lambda reads ``names`` and ``values`` once per name.
     """
     rn, rv = F.reverse(names), F.reverse(values)
     dn = F.array_distinct(rn)
     return F.map_from_arrays(dn, F.transform(dn, lambda k: F.get(rv, F.array_position(rn, k).cast("int") - 1)))
 
 
+def attributes_of(text: str | Column) -> Column:
+    """The attribute map of a text, with each regex pass made once per row."""
+    names, values = attribute_pairs(text)
+    return bind(F.struct(names.alias("n"), values.alias("v")), lambda s: attributes_map(s["n"], s["v"]))
+
+
 def firewall_columns(line: str | Column) -> dict[str, Column]:
     line = as_col(line)
     m = F.coalesce(line.rlike(FIREWALL_RE), F.lit(False))
-    names, values = attribute_pairs(line)
     return {
         "matched": m,
         "date": F.when(m, F.regexp_extract(line, FIREWALL_RE, 1)),
         "device_ip": F.when(m, F.regexp_extract(line, FIREWALL_RE, 2)),
-        "attrs": F.when(m, attributes_map(names, values)),
+        "attrs": F.when(m, attributes_of(line)),
     }
 
 
@@ -264,8 +275,8 @@ DAY_TIME = TimeFormat(
 
 
 def day_time_instant(text: str | Column, anchor: str | Column) -> Column:
-    """UTC instant of 'DD HH:MM:SS+HH:MM' (single-use expression form)."""
-    return DAY_TIME.from_parts(DAY_TIME.parts(text), as_col(anchor))
+    """UTC instant of 'DD HH:MM:SS+HH:MM', month and year taken near ``anchor``."""
+    return DAY_TIME.instant(text, as_col(anchor))
 
 
 # ---------------------------------------------------------------- pipes
@@ -310,8 +321,8 @@ ISO_TIME = TimeFormat(
 
 
 def iso_instant(text: str | Column) -> Column:
-    """UTC instant of an ISO-8601 time (single-use expression form)."""
-    return ISO_TIME.from_parts(ISO_TIME.parts(text))
+    """UTC instant of an ISO-8601 time; no zone means UTC."""
+    return ISO_TIME.instant(text)
 
 
 def envelope_struct(line: str | Column) -> Column:
@@ -417,5 +428,5 @@ ACCESS_TIME = TimeFormat(
 
 
 def access_time_instant(time_text: str | Column) -> Column:
-    """UTC instant of an access-log time (single-use expression form)."""
-    return ACCESS_TIME.from_parts(ACCESS_TIME.parts(time_text))
+    """UTC instant of 'dd/Mon/yyyy:HH:mm:ss +hhmm'; impossible dates give NULL."""
+    return ACCESS_TIME.instant(time_text)

@@ -107,7 +107,6 @@ def unified_log_events(spark: SparkSession, folder: str) -> DataFrame:
     d = _stage_parse(_distinct_lines(spark, folder))
     topic = F.col("topic")
     app, pipes = L.APP_LOG, F.col("_pipes")
-    names, values = L.attribute_pairs("line")
     keep = F.coalesce(_case(topic, {
         "events": F.col("_m"), "syslog": F.col("_m"), "tagged": F.col("_m"), "fwlogs": F.col("_m"),
         "shipper": _env_ok(),
@@ -130,7 +129,7 @@ def unified_log_events(spark: SparkSession, folder: str) -> DataFrame:
         "events": _extract(app.regex, app.group("msg")),
         "syslog": _extract(L.SYSLOG_RE, 5),
         "tagged": _extract(L.TAGGED_RE, 6),
-        "fwlogs": F.when(F.col("_m"), L.attributes_map(names, values).getItem("Action")),
+        "fwlogs": F.when(F.col("_m"), L.attributes_of(F.col("line")).getItem("Action")),
         "shipper": F.col("_env.message"),
         "pipes": L.trim_spaces(F.get(pipes, 9)),
     })

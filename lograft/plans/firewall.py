@@ -74,12 +74,11 @@ def firewall_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_firewall_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Firewall attributes carried by ``fw-relay`` shipper envelopes, normalised."""
     env = common.envelopes(spark, folder).where(~F.col("corrupt") & (F.col("program") == "fw-relay"))
-    names, values = L.attribute_pairs(F.coalesce(F.col("message"), F.lit("")))
     fw = env.select(
         *SRC,
         F.col("timestamp").alias("date"),
         F.col("host").alias("device_ip"),
-        L.attributes_map(names, values).alias("attrs"),
+        L.attributes_of(F.coalesce(F.col("message"), F.lit(""))).alias("attrs"),
     )
     enriched = dev.enrich(fw, device_table(spark, folder), "device_ip", "ipsource", "familly", "device_type", MISSING)
     return ten_fields(enriched)
