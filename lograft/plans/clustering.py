@@ -8,9 +8,10 @@ position is a variable when it holds many distinct tokens (more than
 ``max_constants`` and more than ``variable_share`` of the shape's lines);
 the template replaces those positions with ``<*>``.
 
-Counting distinct tokens per (shape, position) is a partial aggregate; the
-learned mask is one small row per shape, joined back to the messages, so no
-message is ever shuffled by itself and no shape is collected in one task.
+Distinct tokens per (shape, position) are counted exactly with Spark's
+distinct-aggregate plan, which shuffles on the token as well, so a large
+shape is spread over tasks; the learned mask is one small row per shape,
+joined back to the messages, so no shape is ever collected in one task.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from lograft.plans.events import unified_log_events
 
 IPV4_TOKEN = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?::[0-9]+)?"
 HEX_TOKEN = r"(?<![0-9a-zA-Z])(?=[0-9a-fA-F]*[0-9])[0-9a-fA-F]{6,}(?![0-9a-zA-Z])"
-NUMBER_TOKEN = r"(?<![A-Za-z])[0-9]+(?:[.,][0-9]+)?"
+NUMBER_TOKEN = r"(?<![A-Za-z0-9_])[0-9]+(?:[.,][0-9]+)?"
 WILDCARD = "<*>"
 
 
@@ -45,7 +46,7 @@ def learn_templates(
     shape = ["topic", "_n", "_first"]
     pos = tok.select(*shape, F.posexplode("_tokens").alias("_pos", "_tok"))
     per_pos = pos.groupBy(*shape, "_pos").agg(
-        F.approx_count_distinct("_tok", 0.02).alias("_distinct"),
+        F.countDistinct("_tok").alias("_distinct"),
         F.count(F.lit(1)).alias("_lines"),
     )
     variable = (F.col("_distinct") > max_constants) & (F.col("_distinct") > F.col("_lines") * variable_share)
