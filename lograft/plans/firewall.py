@@ -179,18 +179,22 @@ def distinct_sources_per_device(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_distinct_sources(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct sources per device and day estimated with HyperLogLog++.
-
-    ``rsd`` is the sketch's relative standard deviation; at 0.01 a 5% error
-    is five standard deviations away.  Sketches merge across tasks, so the
-    memory per group is fixed whatever the number of sources.
+def approx_distinct_sources(spark: SparkSession, folder: str, lg_config_k: int = 14) -> DataFrame:
+    """Distinct sources per device and day from mergeable HLL sketches.
+
+    The DataSketches HLL sketch keeps small groups as lists of hashed
+    coupons, which count them exactly in practice, and switches to HLL
+    registers as a group grows; with ``lg_config_k`` 14 its relative
+    standard error is about 0.8%, so a 5% error is six standard deviations
+    away.  Sketches merge across tasks, so memory per group stays bounded
+    whatever the number of sources.
     """
     fw = common.matched_firewall(spark, folder)
-    return fw.groupBy("device_ip", utc_date("event_time").alias("day")).agg(
-        F.approx_count_distinct(attr("src"), rsd).alias("sources_estimate"),
+    agg = fw.groupBy("device_ip", utc_date("event_time").alias("day")).agg(
+        F.hll_sketch_agg(attr("src"), lg_config_k).alias("_sketch"),
         F.count(F.lit(1)).alias("lines"),
     )
+    return agg.select("device_ip", "day", F.hll_sketch_estimate("_sketch").alias("sources_estimate"), "lines")
 
 
 def firewall_attribute_profile(spark: SparkSession, folder: str) -> DataFrame:
