@@ -68,3 +68,38 @@ def parse_access_log(df: DataFrame, col: str = "line") -> DataFrame:
 def decode_priority(df: DataFrame, col: str = "priority") -> DataFrame:
     """Facility, severity and their labels from a syslog priority number."""
     return add_columns(df, L.priority_columns(col))
+
+
+# Time layouts that normalize_time reads, by name.
+TIME_LAYOUTS = {
+    "iso8601_app": L.APP_TIME,
+    "iso8601": L.ISO_TIME,
+    "syslog": L.SYSLOG_TIME_FMT,
+    "day_time_offset": L.DAY_TIME,
+    "access": L.ACCESS_TIME,
+}
+
+
+def normalize_time(
+    df: DataFrame,
+    col: str,
+    layout: str,
+    anchor: str | None = None,
+    zone: str | None = None,
+    out: str = "event_time",
+) -> DataFrame:
+    """Add one UTC event-time column from a time text of a known layout.
+
+    ``layout`` is a key of :data:`TIME_LAYOUTS`.  Layouts without a year or
+    month take them near ``anchor`` (a timestamp column, such as the
+    record's arrival), never from the clock.  ``zone`` names the zone of a
+    layout that carries no offset (syslog): its wall time is read in that
+    zone; by default it is read in UTC.  Impossible dates give NULL.
+    """
+    from pyspark.sql import functions as F
+
+    fmt = TIME_LAYOUTS[layout]
+    t = fmt.instant(F.col(col), F.col(anchor) if anchor else None)
+    if zone is not None:
+        t = F.to_utc_timestamp(t, zone)
+    return add_columns(df, {out: t})

@@ -129,3 +129,52 @@ def test_level_counts_stream_emits_final_windows(spark, folder, work):
     exp = sorted(tuple(r) for r in batch.select("ipv4", "level", "window_start", "lines").collect()
                  if (r[0], r[1], r[2]) in emitted)
     assert got == exp and len(got) > 0
+
+
+def test_dedup_stream_writes_each_record_once(spark, folder, work):
+    src = os.path.join(work, "in")
+    files = split_table(os.path.join(folder, "log_records.parquet"), src)
+    out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+    feed(files, 2)
+    run(jobs.start_dedup(spark, src, out, ck, available_now=True))
+    feed(files, 3)
+    run(jobs.start_dedup(spark, src, out, ck, available_now=True))
+    got = spark.read.parquet(out)
+    assert got.count() == got.select("topic", "partition", "offset").distinct().count()
+    from lograft.plans import records
+
+    assert got.count() == records.dedup_records(spark, folder).count()
+
+
+def test_progress_stream_table(spark, folder, work):
+    src = os.path.join(work, "in")
+    files = split_table(os.path.join(folder, "log_records.parquet"), src)
+    table, ck = os.path.join(work, "progress"), os.path.join(work, "ck")
+    feed(files, 1)
+    run(jobs.start_progress(spark, src, table, ck, available_now=True))
+    feed(files, 3)
+    run(jobs.start_progress(spark, src, table, ck, available_now=True))
+    from lograft.plans import records
+
+    got = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    exp = sorted(tuple(r) for r in records.offset_progress(spark, folder).collect())
+    assert got == exp
+
+
+def test_line_files_are_read_once_across_restarts(spark, work):
+    from lograft.sources.files import ingest_lines
+
+    logs = os.path.join(work, "logs")
+    os.makedirs(logs)
+    # Lines made up for the test; the second file arrives after a restart.
+    with open(os.path.join(logs, "a.log"), "w") as f:
+        f.write("one\n\ntwo\n")
+    out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+    from lograft.sinks.topics import write_files
+
+    run(write_files(ingest_lines(spark, logs, streaming=True), out, "parquet", (), ck, {"availableNow": True}))
+    with open(os.path.join(logs, "b.log"), "w") as f:
+        f.write("three\n")
+    run(write_files(ingest_lines(spark, logs, streaming=True), out, "parquet", (), ck, {"availableNow": True}))
+    got = sorted((os.path.basename(r.file_path), bytes(r.value).decode()) for r in spark.read.parquet(out).collect())
+    assert got == [("a.log", ""), ("a.log", "one"), ("a.log", "two"), ("b.log", "three")]
