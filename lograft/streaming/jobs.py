@@ -153,9 +153,15 @@ def read_device_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return t
 
 
-def start_device_table(spark: SparkSession, source, table_dir: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+def start_device_table(
+    spark: SparkSession, source, table_dir: str, checkpoint: str, available_now: bool = False,
+    rejects_dir: str | None = None,
+) -> StreamingQuery:
     """Keep the device table current from topic ``mapping``.
 
+    Changes the table skips are written to ``rejects_dir/batch=<id>`` with
+    their reason, when a folder is given.
+
     Each micro-batch merges its accepted changes into the previous snapshot
     (latest offset per key wins, deletes remove the key) and writes snapshot
     ``v=<batch id>``.  Rewriting a batch after a restart rewrites the same
@@ -164,6 +170,8 @@ def start_device_table(spark: SparkSession, source, table_dir: str, checkpoint:
     changes = read_topic(spark, source, "mapping")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        if rejects_dir is not None:
+            dev.rejected_changes(batch).write.mode("overwrite").parquet(os.path.join(rejects_dir, f"batch={batch_id}"))
         acc = dev.accepted_changes(batch).select(
             "ipsource", "familly", "is_delete", F.col("timestamp").alias("updated_at"), F.col("offset").alias("src_offset"),
             F.col("offset"), F.col("partition"),
@@ -273,3 +281,58 @@ def start_level_counts(
     ev = ev.dropDuplicates([*SRC, "event_time"]).drop(*SRC)
     counts = windowed.window_counts(ev)
     return write_files(counts, path, "parquet", (), checkpoint, _trigger(available_now))
+
+
+def start_app_rejects(spark: SparkSession, source, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Write non-empty ``events`` lines the pattern does not match to their own folder."""
+    parsed = app_log_stream(read_topic(spark, source, "events"))
+    rej = parsed.where(~F.col("matched") & (F.length("line") > 0)).select(*SRC, "line")
+    return write_files(rej, path, "parquet", (), checkpoint, _trigger(available_now))
+
+
+def start_normalize_envelopes(
+    spark: SparkSession, source, table_dir: str, out_dir: str, checkpoint: str, available_now: bool = False
+) -> StreamingQuery:
+    """Normalise firewall attributes of ``fw-relay`` envelopes as they arrive.
+
+    Each micro-batch writes ten-field lines to ``lines/batch=<id>`` and the
+    records that are not valid envelopes to ``quarantine/batch=<id>``, so a
+    bad record never stops the stream.
+    """
+    env = lines(distinct_stream(read_topic(spark, source, "shipper")))
+    env = env.withColumn("_env", L.envelope_struct("line"))
+    fields = L.envelope_fields(F.col("_env"))
+    parsed = env.select(*SRC, "record_ts", "line", *[c.alias(n) for n, c in fields.items()])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table = read_device_table(spark, table_dir)
+        fw = batch.where(~F.col("corrupt") & (F.col("program") == "fw-relay")).select(
+            *SRC,
+            F.col("timestamp").alias("date"),
+            F.col("host").alias("device_ip"),
+            L.attributes_of(F.coalesce(F.col("message"), F.lit(""))).alias("attrs"),
+        )
+        enriched = dev.enrich(fw, table, "device_ip", "ipsource", "familly", "device_type", firewall.MISSING)
+        firewall.ten_fields(enriched).write.mode("overwrite").parquet(os.path.join(out_dir, "lines", f"batch={batch_id}"))
+        batch.where(F.col("corrupt") & (F.length("line") > 0)).select(
+            *SRC, "record_ts", F.col("line").alias("raw")
+        ).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", f"batch={batch_id}"))
+
+    w = parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    if available_now:
+        w = w.trigger(availableNow=True)
+    return w.start()
+
+
+def start_replay(
+    spark: SparkSession, source, topic: str, partition: int, path: str, checkpoint: str,
+    start: int | None = None, available_now: bool = False,
+) -> StreamingQuery:
+    """Replay one partition from ``start``, split on pipes and rendered as text lines."""
+    from lograft.functions.text import decode_utf8_or_empty, literal_split
+    from lograft.operators.records import render_list
+    from lograft.sources.topics import read_partition
+
+    rec = distinct_stream(read_partition(spark, source, topic, partition, start=start, streaming=True))
+    text = rec.select(render_list(literal_split(decode_utf8_or_empty("value"), "|")).alias("value"))
+    return write_files(text, path, "text", (), checkpoint, _trigger(available_now))

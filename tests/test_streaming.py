@@ -178,3 +178,34 @@ def test_line_files_are_read_once_across_restarts(spark, work):
     run(write_files(ingest_lines(spark, logs, streaming=True), out, "parquet", (), ck, {"availableNow": True}))
     got = sorted((os.path.basename(r.file_path), bytes(r.value).decode()) for r in spark.read.parquet(out).collect())
     assert got == [("a.log", ""), ("a.log", "one"), ("a.log", "two"), ("b.log", "three")]
+
+
+def test_envelope_stream_with_quarantine(spark, folder, work):
+    from lograft.plans import shipper
+
+    chg = os.path.join(work, "chg")
+    feed(split_table(os.path.join(folder, "device_changes.parquet"), chg, 1, "offset"), 1)
+    table = os.path.join(work, "table")
+    run(jobs.start_device_table(spark, chg, table, os.path.join(work, "ck1"), available_now=True,
+                                rejects_dir=os.path.join(work, "rejects")))
+    src = os.path.join(work, "in")
+    feed(split_table(os.path.join(folder, "log_records.parquet"), src), 3)
+    out = os.path.join(work, "env")
+    run(jobs.start_normalize_envelopes(spark, src, table, out, os.path.join(work, "ck2"), available_now=True))
+    got = sorted(r.line for r in spark.read.parquet(os.path.join(out, "lines")).collect())
+    exp = sorted(r.line for r in firewall.normalize_firewall_envelopes(spark, folder).collect())
+    assert got == exp
+    q = sorted(r.src_offset for r in spark.read.parquet(os.path.join(out, "quarantine")).collect())
+    assert q == sorted(r.src_offset for r in shipper.envelope_quarantine(spark, folder).collect())
+
+
+def test_replay_stream_renders_text(spark, folder, work):
+    from lograft.plans import records
+
+    src = os.path.join(work, "in")
+    feed(split_table(os.path.join(folder, "log_records.parquet"), src), 3)
+    out = os.path.join(work, "text")
+    run(jobs.start_replay(spark, src, "pipes", 0, out, os.path.join(work, "ck"), available_now=True))
+    got = sorted(r.value for r in spark.read.text(out).collect())
+    exp = sorted(r.rendered for r in records.replay_and_split(spark, folder).collect())
+    assert got == exp
