@@ -32,37 +32,55 @@ OUTPUT_FIELDS = (
 MISSING = "?"
 
 
+# Attributes the ten-field record reads, by column name.
+RECORD_ATTRIBUTES = {"_src": "src", "_dst": "dst", "_action": "Action", "_product": "product",
+                     "_s_port": "s_port", "_service": "service"}
+
+
+def attribute_facts(df: DataFrame) -> DataFrame:
+    """Position, date, device and the record's attributes as plain strings.
+
+    Taking the attributes out of the map lets copies of a record be removed
+    on these few strings rather than on the whole payload.
+    """
+    return df.select(*SRC, "date", "device_ip", *[attr(a).alias(c) for c, a in RECORD_ATTRIBUTES.items()])
+
+
 def ten_fields(df: DataFrame, fill_known: bool = False) -> DataFrame:
-    """The ten output fields from ``date``, ``device_ip``, ``attrs`` and ``device_type``.
+    """The ten output fields from :func:`attribute_facts` columns and ``device_type``.
 
     By default technology, host and ports are ``?``; ``fill_known`` takes
     them from the attributes ``product``, ``s_port`` and ``service`` where
     present.
     """
-    def a(name):
-        return F.coalesce(attr(name), F.lit(MISSING))
+    def a(c):
+        return F.coalesce(F.col(c), F.lit(MISSING))
 
     q = F.lit(MISSING)
     return df.select(
         *SRC,
         F.coalesce(F.col("date"), q).alias("date"),
         "device_type",
-        (a("product") if fill_known else q).alias("technology"),
+        (a("_product") if fill_known else q).alias("technology"),
         "device_ip",
         q.alias("device_host"),
-        a("src").alias("src_ip"),
-        a("dst").alias("dst_ip"),
-        (a("s_port") if fill_known else q).alias("src_port"),
-        (a("service") if fill_known else q).alias("dst_port"),
-        a("Action").alias("action"),
+        a("_src").alias("src_ip"),
+        a("_dst").alias("dst_ip"),
+        (a("_s_port") if fill_known else q).alias("src_port"),
+        (a("_service") if fill_known else q).alias("dst_port"),
+        a("_action").alias("action"),
     ).withColumn("line", format_delimited(OUTPUT_FIELDS, " | ", MISSING))
 
 
-def normalize_firewall(spark: SparkSession, folder: str) -> DataFrame:
-    """Matched firewall lines as ten-field records enriched with the device type."""
-    fw = common.matched_firewall(spark, folder)
+def normalize_firewall(spark: SparkSession, folder: str, fill_known: bool = False) -> DataFrame:
+    """Matched firewall lines as ten-field records enriched with the device type.
+
+    Lines are parsed map-side and copies removed on the extracted fields;
+    the device table is broadcast when its size check allows.
+    """
+    fw = attribute_facts(common.matched_firewall(spark, folder, dedup=False)).distinct()
     enriched = dev.enrich(fw, device_table(spark, folder), "device_ip", "ipsource", "familly", "device_type", MISSING)
-    return ten_fields(enriched)
+    return ten_fields(enriched, fill_known)
 
 
 def firewall_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,15 +89,20 @@ def firewall_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return lines.where(~L.firewall_columns("line")["matched"] & (F.length("line") > 0)).select(*SRC, "line")
 
 
-def normalize_firewall_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    """Firewall attributes carried by ``fw-relay`` shipper envelopes, normalised."""
-    env = common.envelopes(spark, folder).where(~F.col("corrupt") & (F.col("program") == "fw-relay"))
-    fw = env.select(
+def envelope_firewall_facts(env: DataFrame) -> DataFrame:
+    """Firewall facts of ``fw-relay`` envelopes: date text, host as device, attributes."""
+    fw = env.where(~F.col("corrupt") & (F.col("program") == "fw-relay")).select(
         *SRC,
         F.col("timestamp").alias("date"),
         F.col("host").alias("device_ip"),
         L.attributes_of(F.coalesce(F.col("message"), F.lit(""))).alias("attrs"),
     )
+    return attribute_facts(fw)
+
+
+def normalize_firewall_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    """Firewall attributes carried by ``fw-relay`` shipper envelopes, normalised."""
+    fw = envelope_firewall_facts(common.envelopes(spark, folder, dedup=False)).distinct()
     enriched = dev.enrich(fw, device_table(spark, folder), "device_ip", "ipsource", "familly", "device_type", MISSING)
     return ten_fields(enriched)
 
@@ -91,7 +114,7 @@ def parse_firewall(spark: SparkSession, folder: str) -> DataFrame:
 
 def unknown_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Devices that send firewall lines but have no live device-table row."""
-    fw = common.matched_firewall(spark, folder)
+    fw = common.distinct_facts(common.matched_firewall(spark, folder, dedup=False), "device_ip", "record_ts")
     per = fw.groupBy("device_ip").agg(
         F.count(F.lit(1)).alias("lines"),
         F.min("record_ts").alias("first_seen"),
@@ -103,7 +126,7 @@ def unknown_devices(spark: SparkSession, folder: str) -> DataFrame:
 
 def device_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Per firewall device: volume, first and last logged time, current type."""
-    fw = common.matched_firewall(spark, folder)
+    fw = common.distinct_facts(common.matched_firewall(spark, folder, dedup=False), "device_ip", "event_time")
     per = fw.groupBy("device_ip").agg(
         F.count(F.lit(1)).alias("lines"),
         F.min("event_time").alias("first_seen"),
@@ -114,7 +137,7 @@ def device_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_as_of_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Each matched firewall line with the device type valid when it was logged."""
-    fw = common.matched_firewall(spark, folder).select(*SRC, "device_ip", "event_time")
+    fw = common.distinct_facts(common.matched_firewall(spark, folder, dedup=False), "device_ip", "event_time")
     history = dev.table_history(tables.device_changes(spark, folder))
     return dev.enrich_as_of(fw, history, "event_time", "device_ip", "device_type", MISSING)
 
@@ -125,25 +148,28 @@ def firewall_action_summary(spark: SparkSession, folder: str) -> DataFrame:
     Lines are counted per device first; only those counts meet the device
     table, and are summed again per type.
     """
-    fw = common.matched_firewall(spark, folder)
-    per_dev = fw.groupBy(
+    fw = common.distinct_facts(
+        common.matched_firewall(spark, folder, dedup=False),
         "device_ip",
         F.coalesce(attr("Action"), F.lit(MISSING)).alias("action"),
         utc_date("event_time").alias("day"),
-    ).agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_dev = fw.groupBy("device_ip", "action", "day").agg(F.count(F.lit(1)).alias("n"))
     typed = dev.enrich(per_dev, device_table(spark, folder), "device_ip", "ipsource", "familly", "device_type", MISSING)
     return typed.groupBy("device_type", "action", "day").agg(F.sum("n").cast("bigint").alias("lines"))
 
 
 def firewall_rule_hits(spark: SparkSession, folder: str) -> DataFrame:
     """How often each rule fired per device and action, first and last hit."""
-    fw = common.matched_firewall(spark, folder)
-    return fw.groupBy(
+    fw = common.distinct_facts(
+        common.matched_firewall(spark, folder, dedup=False),
         "device_ip",
         attr("rule_uid").alias("rule_uid"),
         attr("rule_name").alias("rule_name"),
         attr("Action").alias("action"),
-    ).agg(
+        "event_time",
+    )
+    return fw.groupBy("device_ip", "rule_uid", "rule_name", "action").agg(
         F.count(F.lit(1)).alias("hits"),
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"),
@@ -152,19 +178,23 @@ def firewall_rule_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_denied_sources(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Per device, the ``k`` source addresses with the most denied connections."""
-    fw = common.matched_firewall(spark, folder).where(is_deny() & attr("src").isNotNull())
-    counts = fw.groupBy("device_ip", attr("src").alias("src_ip")).agg(F.count(F.lit(1)).alias("denies"))
+    fw = common.matched_firewall(spark, folder, dedup=False).where(is_deny() & attr("src").isNotNull())
+    fw = common.distinct_facts(fw, "device_ip", attr("src").alias("src_ip"))
+    counts = fw.groupBy("device_ip", "src_ip").agg(F.count(F.lit(1)).alias("denies"))
     top = top_k_per_group(counts, ["device_ip"], [F.col("denies").desc(), F.col("src_ip").asc()], k, "rank", salt_col="src_ip")
     return top.select("device_ip", F.col("rank").cast("int").alias("rank"), "src_ip", "denies")
 
 
 def port_scan_suspects(spark: SparkSession, folder: str, min_services: int = 20) -> DataFrame:
     """Sources denied on at least ``min_services`` distinct services in one UTC day."""
-    fw = common.matched_firewall(spark, folder).where(
+    fw = common.matched_firewall(spark, folder, dedup=False).where(
         is_deny() & attr("src").isNotNull() & F.col("event_time").isNotNull()
     )
-    per = fw.groupBy(attr("src").alias("src_ip"), utc_date("event_time").alias("day")).agg(
-        F.countDistinct(attr("service")).alias("services"),
+    fw = common.distinct_facts(
+        fw, attr("src").alias("src_ip"), utc_date("event_time").alias("day"), attr("service").alias("service")
+    )
+    per = fw.groupBy("src_ip", "day").agg(
+        F.countDistinct("service").alias("services"),
         F.count(F.lit(1)).alias("denies"),
     )
     return per.where(F.col("services") >= min_services)
@@ -172,9 +202,12 @@ def port_scan_suspects(spark: SparkSession, folder: str, min_services: int = 20)
 
 def distinct_sources_per_device(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct source addresses per device and UTC day."""
-    fw = common.matched_firewall(spark, folder)
-    return fw.groupBy("device_ip", utc_date("event_time").alias("day")).agg(
-        F.countDistinct(attr("src")).alias("sources"),
+    fw = common.distinct_facts(
+        common.matched_firewall(spark, folder, dedup=False),
+        "device_ip", utc_date("event_time").alias("day"), attr("src").alias("src"),
+    )
+    return fw.groupBy("device_ip", "day").agg(
+        F.countDistinct("src").alias("sources"),
         F.count(F.lit(1)).alias("lines"),
     )
 
@@ -189,9 +222,12 @@ def approx_distinct_sources(spark: SparkSession, folder: str, lg_config_k: int =
     away.  Sketches merge across tasks, so memory per group stays bounded
     whatever the number of sources.
     """
-    fw = common.matched_firewall(spark, folder)
-    agg = fw.groupBy("device_ip", utc_date("event_time").alias("day")).agg(
-        F.hll_sketch_agg(attr("src"), lg_config_k).alias("_sketch"),
+    fw = common.distinct_facts(
+        common.matched_firewall(spark, folder, dedup=False),
+        "device_ip", utc_date("event_time").alias("day"), attr("src").alias("src"),
+    )
+    agg = fw.groupBy("device_ip", "day").agg(
+        F.hll_sketch_agg("src", lg_config_k).alias("_sketch"),
         F.count(F.lit(1)).alias("lines"),
     )
     return agg.select("device_ip", "day", F.hll_sketch_estimate("_sketch").alias("sources_estimate"), "lines")
@@ -225,7 +261,7 @@ def firewall_attribute_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def talker_components(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses grouped into connected components of accepted connections."""
-    fw = common.matched_firewall(spark, folder).where(
+    fw = common.matched_firewall(spark, folder, dedup=False).where(
         (lower_action() == "accept") & (F.length(attr("src")) > 0) & (F.length(attr("dst")) > 0)
     )
     edges = fw.select(attr("src").alias("src"), attr("dst").alias("dst"))
@@ -235,7 +271,7 @@ def talker_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_sources_daily(spark: SparkSession, folder: str) -> DataFrame:
     """When and where each source address was first seen by any firewall."""
-    fw = common.matched_firewall(spark, folder).where(attr("src").isNotNull() & F.col("event_time").isNotNull())
+    fw = common.matched_firewall(spark, folder, dedup=False).where(attr("src").isNotNull() & F.col("event_time").isNotNull())
     first = fw.groupBy(attr("src").alias("src_ip")).agg(F.min(F.struct("event_time", "device_ip")).alias("f"))
     return first.select(
         "src_ip",
@@ -247,14 +283,16 @@ def new_sources_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def service_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Connections, accepts, denies and distinct sources per destination service."""
-    fw = common.matched_firewall(spark, folder)
-    return fw.groupBy(
-        attr("dst").alias("dst_ip"), attr("service").alias("service"), attr("proto").alias("proto")
-    ).agg(
+    fw = common.distinct_facts(
+        common.matched_firewall(spark, folder, dedup=False),
+        attr("dst").alias("dst_ip"), attr("service").alias("service"), attr("proto").alias("proto"),
+        lower_action().alias("act"), attr("src").alias("src"),
+    )
+    return fw.groupBy("dst_ip", "service", "proto").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(lower_action() == "accept", 1)).alias("accepts"),
-        F.count(F.when(is_deny(), 1)).alias("denies"),
-        F.countDistinct(attr("src")).alias("sources"),
+        F.count(F.when(F.col("act") == "accept", 1)).alias("accepts"),
+        F.count(F.when(F.col("act").isin("drop", "reject"), 1)).alias("denies"),
+        F.countDistinct("src").alias("sources"),
     )
 
 
@@ -265,8 +303,9 @@ def approx_heavy_hitters(spark: SparkSession, folder: str, min_share: float = 0.
     shuffle, so memory is one counter per distinct source per task and the
     counts are exact, which is within any stated error bound.
     """
-    fw = common.matched_firewall(spark, folder).where(attr("src").isNotNull())
-    counts = fw.groupBy(attr("src").alias("src_ip")).agg(F.count(F.lit(1)).alias("count_estimate"))
+    fw = common.matched_firewall(spark, folder, dedup=False).where(attr("src").isNotNull())
+    fw = common.distinct_facts(fw, attr("src").alias("src_ip"))
+    counts = fw.groupBy("src_ip").agg(F.count(F.lit(1)).alias("count_estimate"))
     total = counts.agg(F.sum("count_estimate")).first()[0] or 0
     return counts.where(F.col("count_estimate") >= F.lit(min_share * total)).select(
         "src_ip", "count_estimate", (F.col("count_estimate") / F.lit(float(total) if total else 1.0)).alias("share_estimate")
@@ -291,4 +330,6 @@ def alert_counts(denies: DataFrame, threshold: int = ALERT_MIN_DENIES) -> DataFr
 
 def stream_firewall_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Final state of the streaming alert job, computed over the whole table."""
-    return alert_counts(deny_events(common.firewall(spark, folder)))
+    fw = common.firewall(spark, folder, dedup=False)
+    denies = fw.where(F.col("matched") & F.col("event_time").isNotNull() & is_deny())
+    return alert_counts(common.distinct_facts(denies, "device_ip", "event_time"))

@@ -214,7 +214,7 @@ def start_normalize_firewall(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table = read_device_table(spark, table_dir)
-        matched = batch.where("matched")
+        matched = firewall.attribute_facts(batch.where("matched"))
         enriched = dev.enrich(matched, table, "device_ip", "ipsource", "familly", "device_type", firewall.MISSING)
         firewall.ten_fields(enriched).write.mode("overwrite").parquet(os.path.join(out_dir, "lines", f"batch={batch_id}"))
         batch.where(~F.col("matched") & (F.length("line") > 0)).select(*SRC, "line").write.mode("overwrite").parquet(
@@ -306,12 +306,7 @@ def start_normalize_envelopes(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table = read_device_table(spark, table_dir)
-        fw = batch.where(~F.col("corrupt") & (F.col("program") == "fw-relay")).select(
-            *SRC,
-            F.col("timestamp").alias("date"),
-            F.col("host").alias("device_ip"),
-            L.attributes_of(F.coalesce(F.col("message"), F.lit(""))).alias("attrs"),
-        )
+        fw = firewall.envelope_firewall_facts(batch)
         enriched = dev.enrich(fw, table, "device_ip", "ipsource", "familly", "device_type", firewall.MISSING)
         firewall.ten_fields(enriched).write.mode("overwrite").parquet(os.path.join(out_dir, "lines", f"batch={batch_id}"))
         batch.where(F.col("corrupt") & (F.length("line") > 0)).select(
