@@ -60,12 +60,11 @@ def with_event_time(df: DataFrame) -> DataFrame:
 
 def level_counts_host_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Matched lines per address, UTC hour of the logged time and level."""
-    df = with_event_time(common.app_log(spark, folder)).where("matched")
-    return (
-        df.select("ipv4", utc_trunc("event_time", MICROS_PER_HOUR).alias("hour"), F.upper("loglevel").alias("level"))
-        .groupBy("ipv4", "hour", "level")
-        .agg(F.count(F.lit(1)).alias("lines"))
+    df = with_event_time(common.app_log(spark, folder, dedup=False)).where("matched")
+    facts = common.distinct_facts(
+        df, "ipv4", utc_trunc("event_time", MICROS_PER_HOUR).alias("hour"), F.upper("loglevel").alias("level")
     )
+    return facts.groupBy("ipv4", "hour", "level").agg(F.count(F.lit(1)).alias("lines"))
 
 
 # Message templates: hexadecimal-looking runs (6+ characters holding a digit)
@@ -80,9 +79,9 @@ def mask_message(c) -> F.Column:
 
 def message_templates(spark: SparkSession, folder: str) -> DataFrame:
     """Matched messages grouped by their masked template."""
-    df = common.app_log(spark, folder).where("matched")
+    df = common.app_log(spark, folder, dedup=False).where("matched")
     return (
-        df.select(mask_message(F.col("msg")).alias("template"), "ipv4")
+        common.distinct_facts(df, mask_message(F.col("msg")).alias("template"), "ipv4")
         .groupBy("template")
         .agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("ipv4").alias("hosts"))
     )

@@ -19,8 +19,10 @@ from lograft.sources.tables import POSITION
 ID_COLS = ("topic", "src_partition", "src_offset")
 
 
-def _distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
-    rec = tables.log_records(spark, folder).select(*POSITION, "timestamp", "value").distinct()
+def _distinct_lines(spark: SparkSession, folder: str, dedup: bool = True) -> DataFrame:
+    rec = tables.log_records(spark, folder).select(*POSITION, "timestamp", "value")
+    if dedup:
+        rec = rec.distinct()
     return rec.select(
         "topic",
         F.col("partition").alias("src_partition"),
@@ -96,15 +98,22 @@ def _with_event_time(df: DataFrame) -> DataFrame:
 
 
 def normalize_event_time(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct record with one UTC ``event_time``, whatever its format."""
-    d = _stage_parse(_distinct_lines(spark, folder))
+    """Every distinct record with one UTC ``event_time``, whatever its format.
+
+    Lines are parsed map-side and copies removed on the small result
+    (position, arrival, event time), so the shuffle never moves payloads.
+    """
+    d = _stage_parse(_distinct_lines(spark, folder, dedup=False))
     d = d.select(*ID_COLS, "record_ts", _time_text(F.col("topic")).alias("_ttext"))
-    return _with_event_time(d).select(*ID_COLS, "record_ts", "event_time")
+    return _with_event_time(d).select(*ID_COLS, "record_ts", "event_time").distinct()
 
 
 def unified_log_events(spark: SparkSession, folder: str) -> DataFrame:
-    """All topics merged into ``host, event_time, level, message`` rows."""
-    d = _stage_parse(_distinct_lines(spark, folder))
+    """All topics merged into ``host, event_time, level, message`` rows.
+
+    Parsed map-side; copies are removed on the five output fields.
+    """
+    d = _stage_parse(_distinct_lines(spark, folder, dedup=False))
     topic = F.col("topic")
     app, pipes = L.APP_LOG, F.col("_pipes")
     keep = F.coalesce(_case(topic, {
@@ -137,7 +146,7 @@ def unified_log_events(spark: SparkSession, folder: str) -> DataFrame:
         *ID_COLS, "record_ts", host.alias("host"), level.alias("level"), message.alias("message"),
         _time_text(topic).alias("_ttext"),
     )
-    return _with_event_time(kept).select(*ID_COLS, "host", "event_time", "level", "message")
+    return _with_event_time(kept).select(*ID_COLS, "host", "event_time", "level", "message").distinct()
 
 
 LATE_SECONDS = 300

@@ -22,8 +22,8 @@ def envelope_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return env.where(F.col("corrupt") & (F.length("line") > 0)).select(*SRC, "record_ts", F.col("line").alias("raw"))
 
 
-def logger_messages(spark: SparkSession, folder: str) -> DataFrame:
-    env = common.envelopes(spark, folder).where(
+def logger_messages(spark: SparkSession, folder: str, dedup: bool = True) -> DataFrame:
+    env = common.envelopes(spark, folder, dedup).where(
         ~F.col("corrupt") & F.col("message").isNotNull() & ~F.col("program").eqNullSafe("fw-relay")
     )
     cols = L.logger_columns("message")
@@ -37,7 +37,8 @@ def parse_logger_message(spark: SparkSession, folder: str) -> DataFrame:
 
 def logger_level_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Logger messages per logger and level across all shipper hosts."""
-    m = logger_messages(spark, folder).where("matched")
+    m = logger_messages(spark, folder, dedup=False).where("matched")
+    m = common.distinct_facts(m, "logger", "level", "host", "line_no")
     return m.groupBy("logger", "level").agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("host").alias("hosts"),
@@ -83,11 +84,13 @@ def envelope_priority_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 def envelope_clock_skew(spark: SparkSession, folder: str) -> DataFrame:
     """Per host, how far the local timestamp text lies from the UTC ``@timestamp``."""
-    env = common.envelopes(spark, folder).where(
+    env = common.envelopes(spark, folder, dedup=False).where(
         ~F.col("corrupt") & F.col("host").isNotNull() & F.col("timestamp").isNotNull() & F.col("@timestamp").isNotNull()
     )
     env = L.add_instant(env, "local", F.col("timestamp"), L.SYSLOG_TIME_FMT, F.col("event_ts"))
-    skew = env.select("host", seconds_between("local", "event_ts").alias("skew")).where(F.col("skew").isNotNull())
+    skew = common.distinct_facts(env, "host", seconds_between("local", "event_ts").alias("skew")).where(
+        F.col("skew").isNotNull()
+    )
     return skew.groupBy("host").agg(
         F.count(F.lit(1)).alias("envelopes"),
         F.min("skew").alias("min_skew_s"),

@@ -55,7 +55,9 @@ def syslog_session_durations(spark: SparkSession, folder: str) -> DataFrame:
     Session numbers are unique per host, so each (host, session) group holds
     a handful of rows and the join between opens and closes is balanced.
     """
-    s = common.syslog(spark, folder).where(F.col("matched") & F.col("event_time").isNotNull())
+    # Earliest opens and closes are minima, which copies of a record cannot
+    # change, so lines are parsed map-side and never deduplicated.
+    s = common.syslog(spark, folder, dedup=False).where(F.col("matched") & F.col("event_time").isNotNull())
     opens = s.where(F.col("message").rlike(OPEN_RE)).select(
         "host",
         F.regexp_extract("message", OPEN_RE, 1).try_cast("bigint").alias("session_id"),
@@ -97,17 +99,19 @@ def user_sessions_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def syslog_program_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Syslog lines per host, program and UTC day of the logged time."""
-    s = common.syslog(spark, folder).where("matched")
-    return s.groupBy("host", "program", utc_date("event_time").alias("day")).agg(
+    s = common.syslog(spark, folder, dedup=False).where("matched")
+    facts = common.distinct_facts(s, "host", "program", utc_date("event_time").alias("day"), F.col("pid").isNotNull().alias("has_pid"))
+    return facts.groupBy("host", "program", "day").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count("pid").alias("with_pid"),
+        F.count(F.when(F.col("has_pid"), 1)).alias("with_pid"),
     )
 
 
 def tagged_message_id_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tagged messages per message id and level, with hosts and time range."""
-    t = common.tagged(spark, folder).where("matched")
-    return t.groupBy("message_id", L.tagged_level("facility_level").alias("level")).agg(
+    t = common.tagged(spark, folder, dedup=False).where("matched")
+    t = common.distinct_facts(t, "message_id", L.tagged_level("facility_level").alias("level"), "loghost", "event_time")
+    return t.groupBy("message_id", "level").agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("loghost").alias("hosts"),
         F.min("event_time").alias("first_seen"),

@@ -39,4 +39,5 @@ def window_counts(events: DataFrame) -> DataFrame:
 
 def stream_level_counts_windowed(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per address, level and ten-minute event-time window."""
-    return window_counts(level_events(common.app_log(spark, folder)))
+    ev = level_events(common.app_log(spark, folder, dedup=False), keep=common.SRC)
+    return window_counts(ev.distinct().drop(*common.SRC))
