@@ -204,3 +204,18 @@ def host_rate_anomalies(spark: SparkSession, folder: str, z: float = ANOMALY_Z,
         "host", "hour", "records", "median_records", "mad_records", rz.alias("robust_z"),
         F.when(rz > 0, F.lit("high")).otherwise(F.lit("low")).alias("direction"),
     ).where(F.abs(F.col("robust_z")) >= z)
+
+
+def write_unified(spark: SparkSession, folder: str, path: str) -> None:
+    """Write the unified event table as Parquet partitioned by topic.
+
+    Dynamic partition overwrite replaces only the topics written, so a rerun
+    leaves no duplicates.
+    """
+    (
+        unified_log_events(spark, folder)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("topic")
+        .parquet(path)
+    )

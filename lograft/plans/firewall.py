@@ -333,3 +333,28 @@ def stream_firewall_alerts(spark: SparkSession, folder: str) -> DataFrame:
     fw = common.firewall(spark, folder, dedup=False)
     denies = fw.where(F.col("matched") & F.col("event_time").isNotNull() & is_deny())
     return alert_counts(common.distinct_facts(denies, "device_ip", "event_time"))
+
+
+def summary_columns(line) -> dict:
+    """The ten fields of a pipe-delimited firewall summary, spaces trimmed.
+
+    ``matched`` is true for exactly ten fields; ``?`` stays as written.
+    """
+    fields = L.pipe_fields(line)
+    ok = F.size(fields) == len(OUTPUT_FIELDS)
+    out = {"matched": F.coalesce(ok, F.lit(False))}
+    for i, name in enumerate(OUTPUT_FIELDS):
+        out[name] = F.when(ok, L.trim_spaces(F.get(fields, i)))
+    return out
+
+
+def parse_firewall_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Pipe-delimited firewall summaries (topic ``pipes``) read back into ten columns.
+
+    The summaries have the layout that :func:`normalize_firewall` writes,
+    joined by ``' | '`` or ``'|'``; records without exactly ten fields are
+    flagged unmatched with NULL fields.
+    """
+    lines = common.topic_lines(spark, folder, "pipes")
+    cols = summary_columns(F.coalesce(F.col("line"), F.lit("")))
+    return lines.select(*SRC, *[c.alias(n) for n, c in cols.items()])

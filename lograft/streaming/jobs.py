@@ -331,3 +331,22 @@ def start_replay(
     rec = distinct_stream(read_partition(spark, source, topic, partition, start=start, streaming=True))
     text = rec.select(render_list(literal_split(decode_utf8_or_empty("value"), "|")).alias("value"))
     return write_files(text, path, "text", (), checkpoint, _trigger(available_now))
+
+
+def start_throughput(spark: SparkSession, source, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Records and bytes per topic and minute of arrival, each minute written once final.
+
+    The copy watermark on arrival time also closes the minute windows, so
+    one watermark serves both stateful steps.
+    """
+    from lograft.functions.text import byte_length
+
+    rec = distinct_stream(_all_topics(spark, source))
+    size = F.coalesce(byte_length("value"), F.lit(0)).cast("bigint")
+    counts = rec.groupBy("topic", F.window("timestamp", "1 minute").alias("w")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum(size).alias("bytes"),
+        F.count(F.when(F.col("value").isNull() | (size == 0), 1)).alias("null_or_empty"),
+    )
+    out = counts.select("topic", F.col("w.start").alias("minute"), "records", "bytes", "null_or_empty")
+    return write_files(out, path, "parquet", (), checkpoint, _trigger(available_now))

@@ -341,3 +341,24 @@ def test_approximate_jobs_within_bounds(spark, data_root):
         v = delays[r.topic]
         assert r.n == len(v)
         assert _rank_ok(v, 0.5, r.p50_delay_s, len(v)) and _rank_ok(v, 0.99, r.p99_delay_s, len(v))
+
+
+def test_summary_parse_inverts_normalized_lines(spark, folder):
+    from pyspark.sql import functions as F
+
+    norm_rows = firewall.normalize_firewall(spark, folder)
+    cols = firewall.summary_columns(F.col("line"))
+    back = norm_rows.select(*firewall.OUTPUT_FIELDS, *[c.alias("p_" + n) for n, c in cols.items()]).collect()
+    for r in back:
+        assert r["p_matched"]
+        assert all(r[f] == r["p_" + f] for f in firewall.OUTPUT_FIELDS)
+
+
+def test_firewall_summaries_match_split(spark, folder):
+    got = {(r.src_partition, r.src_offset): r for r in firewall.parse_firewall_summaries(spark, folder).collect()}
+    for r in bf.records(folder, "pipes"):
+        f = (bf.line_of(r) or "").split("|")
+        g = got[(r["partition"], r["offset"])]
+        assert g.matched is (len(f) == 10)
+        if len(f) == 10:
+            assert [g[n] for n in firewall.OUTPUT_FIELDS] == [x.strip(" ") for x in f]

@@ -209,3 +209,19 @@ def test_replay_stream_renders_text(spark, folder, work):
     got = sorted(r.value for r in spark.read.text(out).collect())
     exp = sorted(r.rendered for r in records.replay_and_split(spark, folder).collect())
     assert got == exp
+
+
+def test_throughput_stream_final_minutes_equal_batch(spark, folder, work):
+    from lograft.plans import records
+
+    src = os.path.join(work, "in")
+    files = split_table(os.path.join(folder, "log_records.parquet"), src)
+    out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+    feed(files, 2)
+    run(jobs.start_throughput(spark, src, out, ck, available_now=True))
+    feed(files, 3)
+    run(jobs.start_throughput(spark, src, out, ck, available_now=True))
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got
+    batch = {(r.topic, r.minute): tuple(r) for r in records.topic_throughput_minute(spark, folder).collect()}
+    assert all(batch[(g[0], g[1])] == g for g in got)
