@@ -85,7 +85,11 @@ def table_history(changes: DataFrame) -> DataFrame:
     delete), NULL for the current version.  The window is per device, and a
     device has only its own few changes.
     """
-    acc = accepted_changes(changes)
+    return history_from_accepted(accepted_changes(changes))
+
+
+def history_from_accepted(acc: DataFrame) -> DataFrame:
+    """Validity intervals from accepted changes (``ipsource, familly, is_delete, timestamp, offset, partition``)."""
     w = Window.partitionBy("ipsource").orderBy("offset", "partition")
     return (
         acc.withColumn("valid_to", F.lead("timestamp").over(w))

@@ -350,3 +350,45 @@ def start_throughput(spark: SparkSession, source, path: str, checkpoint: str, av
     )
     out = counts.select("topic", F.col("w.start").alias("minute"), "records", "bytes", "null_or_empty")
     return write_files(out, path, "parquet", (), checkpoint, _trigger(available_now))
+
+
+ACCEPTED_COLUMNS = ("ipsource", "familly", "is_delete", "timestamp", "offset", "partition")
+
+
+def start_device_history(spark: SparkSession, source, history_dir: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Keep the device table's history current from topic ``mapping``.
+
+    Each micro-batch adds its accepted changes to the previous snapshot of
+    accepted changes and rewrites the validity intervals, so a new change
+    closes the interval of the version before it.  Snapshots are written as
+    ``changes/v=<batch id>`` and ``history/v=<batch id>``; a rewritten batch
+    overwrites the same folders.  Read the current history with
+    :func:`read_device_history`.
+    """
+    changes = read_topic(spark, source, "mapping")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        acc = dev.accepted_changes(batch).select(*ACCEPTED_COLUMNS)
+        prev = _newest(spark, os.path.join(history_dir, "changes"), below=batch_id)
+        if prev is not None:
+            acc = prev.select(*ACCEPTED_COLUMNS).unionByName(acc).distinct()
+        acc.write.mode("overwrite").parquet(os.path.join(history_dir, "changes", f"v={batch_id}"))
+        saved = spark.read.parquet(os.path.join(history_dir, "changes", f"v={batch_id}"))
+        dev.history_from_accepted(saved).write.mode("overwrite").parquet(
+            os.path.join(history_dir, "history", f"v={batch_id}")
+        )
+
+    w = changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    if available_now:
+        w = w.trigger(availableNow=True)
+    return w.start()
+
+
+def read_device_history(spark: SparkSession, history_dir: str) -> DataFrame:
+    """The newest history snapshot written by :func:`start_device_history`."""
+    h = _newest(spark, os.path.join(history_dir, "history"))
+    if h is None:
+        return spark.createDataFrame(
+            [], "ipsource string, src_offset bigint, familly string, valid_from timestamp, valid_to timestamp"
+        )
+    return h

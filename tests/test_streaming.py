@@ -225,3 +225,17 @@ def test_throughput_stream_final_minutes_equal_batch(spark, folder, work):
     assert got
     batch = {(r.topic, r.minute): tuple(r) for r in records.topic_throughput_minute(spark, folder).collect()}
     assert all(batch[(g[0], g[1])] == g for g in got)
+
+
+def test_device_history_stream_equals_batch(spark, folder, work):
+    src = os.path.join(work, "in")
+    files = split_table(os.path.join(folder, "device_changes.parquet"), src, column="offset")
+    hist, ck = os.path.join(work, "hist"), os.path.join(work, "ck")
+    feed(files, 1)
+    run(jobs.start_device_history(spark, src, hist, ck, available_now=True))
+    feed(files, 3)
+    run(jobs.start_device_history(spark, src, hist, ck, available_now=True))
+    cols = ("ipsource", "src_offset", "familly", "valid_from", "valid_to")
+    got = sorted(tuple(r) for r in jobs.read_device_history(spark, hist).select(*cols).collect())
+    exp = sorted(tuple(r) for r in devices.device_table_history(spark, folder).select(*cols).collect())
+    assert got == exp
