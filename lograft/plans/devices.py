@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lograft.functions.text import decode_utf8
 from lograft.operators import devices as dev
+from lograft.session import scratch_dir
 from lograft.sources import tables
 
 # A device is silent when it sent nothing in this many hours before the
@@ -42,14 +43,17 @@ def silent_devices(spark: SparkSession, folder: str, hours: int = SILENT_HOURS)
     """Live devices that sent no record in the last ``hours`` of the data.
 
     Records are first reduced to the newest arrival per key text (a partial
-    aggregate), so the join sees one row per sending host.
+    aggregate), so the join sees one row per sending host.  That small
+    table is checkpointed to the shared checkpoint folder, so the newest
+    arrival overall is read from it and the records are scanned once.
     """
+    scratch_dir(spark)
     rec = tables.log_records(spark, folder).select(decode_utf8("key").alias("host"), "timestamp")
-    per_host = rec.groupBy("host").agg(F.max("timestamp").alias("last_seen"))
-    newest = per_host.agg(F.max("last_seen")).first()[0]
+    per_host = rec.groupBy("host").agg(F.max("timestamp").alias("last_seen")).checkpoint()
+    newest = per_host.agg(F.max(F.unix_micros("last_seen"))).first()[0]
     table = device_table(spark, folder)
     j = table.join(per_host, table["ipsource"] == per_host["host"], "left")
     if newest is None:
         return j.select("ipsource", "familly", "last_seen")
-    cutoff = F.timestamp_micros(F.unix_micros(F.lit(newest)) - F.lit(hours * 3_600_000_000))
+    cutoff = F.timestamp_micros(F.lit(newest - hours * 3_600_000_000))
     return j.where(F.col("last_seen").isNull() | (F.col("last_seen") < cutoff)).select("ipsource", "familly", "last_seen")

@@ -23,6 +23,7 @@ from lograft.operators.records import format_delimited
 from lograft.plans import common
 from lograft.plans.common import SRC, attr, is_deny, lower_action
 from lograft.plans.devices import device_table
+from lograft.session import scratch_dir
 from lograft.sources import tables
 
 OUTPUT_FIELDS = (
@@ -301,11 +302,14 @@ def approx_heavy_hitters(spark: SparkSession, folder: str, min_share: float = 0.
 
     Per-source counts are aggregated partially on every task before the
     shuffle, so memory is one counter per distinct source per task and the
-    counts are exact, which is within any stated error bound.
+    counts are exact, which is within any stated error bound.  The counts
+    are checkpointed to the shared checkpoint folder, so the total is read
+    from them and the lines are scanned once.
     """
+    scratch_dir(spark)
     fw = common.matched_firewall(spark, folder, dedup=False).where(attr("src").isNotNull())
     fw = common.distinct_facts(fw, attr("src").alias("src_ip"))
-    counts = fw.groupBy("src_ip").agg(F.count(F.lit(1)).alias("count_estimate"))
+    counts = fw.groupBy("src_ip").agg(F.count(F.lit(1)).alias("count_estimate")).checkpoint()
     total = counts.agg(F.sum("count_estimate")).first()[0] or 0
     return counts.where(F.col("count_estimate") >= F.lit(min_share * total)).select(
         "src_ip", "count_estimate", (F.col("count_estimate") / F.lit(float(total) if total else 1.0)).alias("share_estimate")
