@@ -14,7 +14,11 @@ JOBS = {
     **{n: getattr(records, n) for n in (
         "offset_progress", "duplicate_deliveries", "dedup_records", "partition_balance",
         "topic_throughput_minute", "record_size_stats", "offset_gaps", "replay_from_timestamp",
-        "payload_quality_report", "producer_retries")},
+        "payload_quality_report", "producer_retries", "hot_keys", "host_activity_hourly")},
+    "device_table_history": devices.device_table_history,
+    "silent_devices": devices.silent_devices,
+    "top_paths_daily": access.top_paths_daily,
+    "access_sessions": access.access_sessions,
     "compact_device_changelog": devices.compact_device_changelog,
     "device_table_build": devices.device_table_build,
     "ingest_access_files": access.ingest_access_files,
