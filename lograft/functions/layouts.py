@@ -35,8 +35,9 @@ def regex_parts(text: str | Column, regex: str, groups: int) -> Column:
     ``regexp_replace`` rewrites the whole text as its groups joined by a
     control character, and a literal split cuts them apart; a group that
     did not take part is ``""``.  The array has ``groups`` elements only
-    when the text matched.  Give it its own column (see :func:`add_instant`)
-    so that Spark evaluates it once per row, however many parts are read.
+    when the text matched.  Read it through :func:`bind` (as
+    :meth:`TimeFormat.instant` does) so that Spark evaluates it once per
+    row, however many parts are read.
     """
     joined = F.regexp_replace(as_col(text), regex, _SEP.join(f"${i}" for i in range(1, groups + 1)))
     return F.split(joined, _SEP, -1)
