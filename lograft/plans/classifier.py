@@ -41,11 +41,15 @@ def host_features(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         *[F.count(F.when(F.col("topic") == t, 1)).alias(f"n_{t}") for t in TOPICS],
     )
-    fw = common.matched_firewall(spark, folder).groupBy(F.col("device_ip").alias("host")).agg(
+    facts = common.distinct_facts(
+        common.matched_firewall(spark, folder, dedup=False),
+        F.col("device_ip").alias("host"), is_deny().alias("deny"), attr("src").alias("src"), attr("dst").alias("dst"),
+    )
+    fw = facts.groupBy("host").agg(
         F.count(F.lit(1)).alias("fw_lines"),
-        F.count(F.when(is_deny(), 1)).alias("fw_denies"),
-        F.approx_count_distinct(attr("src"), 0.02).alias("fw_sources"),
-        F.approx_count_distinct(attr("dst"), 0.02).alias("fw_destinations"),
+        F.count(F.when(F.col("deny"), 1)).alias("fw_denies"),
+        F.approx_count_distinct("src", 0.02).alias("fw_sources"),
+        F.approx_count_distinct("dst", 0.02).alias("fw_destinations"),
     )
     j = per.join(fw, "host", "left").fillna(0, ["fw_lines", "fw_denies", "fw_sources", "fw_destinations"])
     return j.select(
