@@ -239,3 +239,15 @@ def test_device_history_stream_equals_batch(spark, folder, work):
     got = sorted(tuple(r) for r in jobs.read_device_history(spark, hist).select(*cols).collect())
     exp = sorted(tuple(r) for r in devices.device_table_history(spark, folder).select(*cols).collect())
     assert got == exp
+
+
+def test_forward_stream_reports_progress_before_filters(spark, folder, work):
+    src = os.path.join(work, "in")
+    files = split_table(os.path.join(folder, "log_records.parquet"), src, parts=1)
+    feed(files, 1)
+    q = jobs.start_forward(spark, src, os.path.join(work, "out"), os.path.join(work, "ck"), available_now=True)
+    run(q)
+    metrics = [p["observedMetrics"]["progress"] for p in q.recentProgress if p.get("observedMetrics")]
+    events = [r for r in pq.read_table(os.path.join(folder, "log_records.parquet")).to_pylist() if r["topic"] == "events"]
+    assert sum(m["records"] for m in metrics) == len(events)
+    assert max(m["last_offset"] for m in metrics if m["last_offset"] is not None) == max(r["offset"] for r in events)
