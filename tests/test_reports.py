@@ -362,3 +362,36 @@ def test_firewall_summaries_match_split(spark, folder):
         assert g.matched is (len(f) == 10)
         if len(f) == 10:
             assert [g[n] for n in firewall.OUTPUT_FIELDS] == [x.strip(" ") for x in f]
+
+
+def test_host_rate_anomalies_match_robust_scores(spark, data_root):
+    import math
+
+    from lograft.plans import events
+
+    folder = os.path.join(data_root, "sf0.01")
+    hourly = Counter()
+    for r in bf.records(folder):
+        if r["key"] is not None:
+            ts = r["timestamp"].astimezone(UTC).replace(minute=0, second=0, microsecond=0)
+            hourly[(r["key"].decode("utf-8", "replace"), ts)] += 1
+    per_host = defaultdict(list)
+    for (h, ts), n in hourly.items():
+        per_host[h].append((ts, n))
+
+    def lower_median(values):
+        s = sorted(values)
+        return s[math.ceil(0.5 * len(s)) - 1]
+
+    exp = set()
+    for h, rows in per_host.items():
+        if len(rows) < events.MIN_HOURS:
+            continue
+        med = lower_median([n for _, n in rows])
+        mad = lower_median([abs(n - med) for _, n in rows])
+        spread = max(mad * 1.4826, 1.0)
+        for ts, n in rows:
+            if abs((n - med) / spread) >= events.ANOMALY_Z:
+                exp.add((h, ts, n))
+    got = {(r.host, aware(r.hour), r.records) for r in events.host_rate_anomalies(spark, folder).collect()}
+    assert got == exp
