@@ -12,15 +12,18 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def scratch_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
-    Jobs cut long lineages and write intermediate tables there.  When the
-    session names none (a local run), a fresh local folder is created and
-    recorded, so that later calls in the same session share it.
+    Jobs cut long lineages and write intermediate tables there.  The folder
+    is ``spark.checkpoint.dir`` (or the one already given to the
+    SparkContext).  When the session names none (a local run), a fresh
+    local folder is made and given to the SparkContext; the option itself
+    cannot be changed on a running session.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not path:
         path = tempfile.mkdtemp(prefix="lograft-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path
 
 
