@@ -1,17 +1,18 @@
 """Connected components of an edge table, computed with DataFrame joins.
 
-Min-label propagation with pointer jumping: every node starts labelled with
-itself; each round a node takes the smallest label among itself and its
-neighbours, then jumps to the label of its label.  Labels only decrease and
-are always nodes of the same component, so the fixed point labels every
-node with its component's smallest node.  Jumping makes the number of
-rounds grow with the logarithm of the component diameter, not the diameter.
+Every edge is kept as (node, smaller node).  A round runs two steps.  The
+large step links each node's larger neighbours to the smallest node it
+knows; the small step links its smaller neighbours, and itself, to that
+smallest node.  Both keep components intact and pull every node towards the
+smallest one, and since links reach past direct neighbours, long chains
+halve instead of shrinking by one node a round.  When a round changes
+nothing, each component is a star around its smallest node.
 
-Each round is a few shuffles; the state is checkpointed to the session's
-checkpoint folder so the lineage stays one round long and a lost executor
-recomputes at most one round.  Hot nodes (a server every client talks to)
-meet in joins whose other side has one row per node, which AQE's skew
-handling splits.
+Each round is a few shuffles.  The edges are written to the session's
+checkpoint folder, so a lost executor recomputes at most one round.  A hub
+(a server every client talks to) meets its minimum in a join with one row
+per node on the other side, whose large partitions adaptive execution
+splits.
 """
 
 from __future__ import annotations
@@ -22,44 +23,40 @@ from pyspark.sql import functions as F
 from lograft.session import scratch_dir
 
 
-class NotConverged(RuntimeError):
-    pass
+def _pull(edges: DataFrame, keep_self: bool) -> DataFrame:
+    """Link the neighbours listed under ``a`` to the smallest node ``a`` knows."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    joined = edges.join(least, "a")
+    if keep_self:
+        own = least.select(F.col("a"), F.col("m").alias("b"))
+        out = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(own)
+    else:
+        out = joined.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return out.where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component`` for every node on an (undirected) edge.
 
     ``component`` is the smallest node of its component in the column's
-    ordering (code point order for strings).
+    ordering (code point order for strings).  Rows with a NULL end are no
+    edges; a node linked only to itself is its own component.
     """
-    spark = edges.sparkSession
-    scratch_dir(spark)
+    scratch_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    und = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    und = und.checkpoint()
-    labels = und.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-
-    for _ in range(max_rounds):
-        msgs = und.join(labels, und["a"] == labels["node"]).select(F.col("b").alias("node"), F.col("label").alias("cand"))
-        own = labels.select("node", F.col("label").alias("cand"), F.col("label").alias("old"))
-        agg = (
-            msgs.withColumn("old", F.lit(None).cast(own.schema["old"].dataType))
-            .unionByName(own)
-            .groupBy("node")
-            .agg(F.min("cand").alias("label"), F.max("old").alias("old"))
-        )
-        hop = agg.select(F.col("node").alias("_hop_node"), F.col("label").alias("_hop_label"))
-        jumped = agg.join(hop, agg["label"] == hop["_hop_node"], "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("_hop_label"), F.col("label"))).alias("label"),
-            "old",
-        )
-        state = jumped.checkpoint()
-        changed = state.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = state.select("node", "label")
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise NotConverged(f"components did not converge in {max_rounds} rounds")
+    e = e.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    nodes = e.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    e = e.where(F.col("a") != F.col("b"))
+    before = None
+    while True:
+        both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        e = _pull(_pull(both, False), True).checkpoint()
+        mark = e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if tuple(mark) == before:
+            break
+        before = tuple(mark)
+    stars = e.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return nodes.join(stars, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
 def with_component_size(components: DataFrame) -> DataFrame:
