@@ -92,14 +92,14 @@ def fit_languages(
     share = F.least(F.lit(1.0), F.lit(sample_rows) / F.count(F.lit(1)).over(Window.partitionBy()) / F.col("count"))
     picked = labelled.join(F.broadcast(counts.select("lang", share.alias("share"))), "lang").where(  # one row per language
         F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.col("share") * 1_000_003
-    )
+    ).select("lang", "text").distinct()  # a text that many rows repeat counts once
 
     def vectors(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             x = [np.sqrt(ngram_counts(text)).astype(np.float32).tobytes() for text in part["text"].to_pylist()]
             yield pa.record_batch({"lang": part["lang"], "x": pa.array(x, pa.binary())})
 
-    sample = picked.select("lang", "text").mapInArrow(vectors, "lang string, x binary").toPandas().sort_values(["lang", "x"])
+    sample = picked.mapInArrow(vectors, "lang string, x binary").toPandas().sort_values(["lang", "x"])
     centroids, names, floor = [], [], []
     for name, group in sample.groupby("lang"):
         x = _unit(np.array([np.frombuffer(b, dtype=np.float32) for b in group["x"]]) * idf)

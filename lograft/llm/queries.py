@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lograft.llm import language, neighbours, packing, reputation, sharding, tokens, vector_dedup
+from lograft.llm import language, neighbours, packing, passages, reputation, sharding, text_dedup, tokens, vector_dedup
 from lograft.sources.tables import read_table
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -64,3 +64,14 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_examples(read_table(spark, folder, "documents"), tokens.default_tokenizer()).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of equal and nearly equal documents."""
+    return text_dedup.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-word passages of earlier ones."""
+    found = passages.remove_repeated_passages(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
