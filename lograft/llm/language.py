@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DIMS = 4096
 UNKNOWN = "und"
@@ -110,10 +111,13 @@ def fit_languages(
     return LanguageModel(idf, np.array(centroids).reshape(-1, DIMS), names, np.array(floor))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()
+) -> DataFrame:
     """The language of every whole text: that of the centroid nearest by cosine.
 
-    Returns ``doc_id, lang_pred, score, rejected``, one row per input row.
+    Returns ``doc_id, lang_pred, score, rejected``, one row per input row,
+    followed by the columns named in ``carry``.
     ``score`` is the cosine.  ``rejected`` marks texts too far from every
     centroid to be any of the learned languages; they still carry the nearest
     one.  NULL texts and texts without a letter get ``und``, score 0, and are
@@ -139,8 +143,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
                 "lang_pred": pa.array(names, pa.string()),
                 "score": pa.array(scores, pa.float64()),
                 "rejected": pa.array(far, pa.bool_()),
+                **{c: part[name] for c, name in carried.items()},
             })
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double, rejected boolean")
+    carried = {c: f"carried_{i}" for i, c in enumerate(carry)}
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *[F.col(c).alias(n) for c, n in carried.items()])
+    schema = T.StructType([T.StructField("doc_id", rows.schema["doc_id"].dataType)])
+    schema = schema.add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
+    for c, n in carried.items():
+        schema = schema.add(c, rows.schema[n].dataType)
+    return rows.mapInArrow(predict, schema)

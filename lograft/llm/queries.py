@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lograft.llm import language, neighbours, packing, passages, reputation, sharding, text_dedup, tokens, vector_dedup
+from lograft.llm import language, mixing, neighbours, packing, passages, personal, reputation, sharding, text_dedup, tokens, vector_dedup
 from lograft.sources.tables import read_table
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -75,3 +75,22 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 50-word passages of earlier ones."""
     found = passages.remove_repeated_passages(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The rate of every document in a mixture of good and plain text without toxic text."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "plain")
+    found = mixing.mix_documents(docs, labels.select("doc_id", domain.alias("domain")), {"good": 0.9, "plain": 0.1, "toxic": 0.0})
+    return found.select("doc_id", "tokens", *[F.col("posterior")[i].alias(f"p_{n}") for i, n in enumerate(("good", "plain", "toxic"))], "rate", "copies")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in every document, as counts and places."""
+    found = personal.find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("plain_spans", lambda s: s["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    return found.select(
+        "doc_id", *[count(k).alias(f"n_{k}") for k in personal.KINDS],
+        F.sha2(listed("plain_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"),
+    )
