@@ -37,7 +37,7 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], sample
     rows = stored(_with_words(taught, "text").select("bag", number.cast("double").alias("label")))
     if rows.select("label").distinct().count() < 2:
         return None
-    return LogisticRegression(featuresCol="bag", maxIter=40, regParam=0.006, elasticNetParam=1.0, family="multinomial").fit(rows)
+    return LogisticRegression(featuresCol="bag", maxIter=40, regParam=0.01, elasticNetParam=1.0, family="multinomial").fit(rows)
 
 
 def _rate(posterior: Column, errors: list[list[float]], most: float) -> Column:
