@@ -166,7 +166,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     asked = owned.join(shared, "mark").groupBy("doc", "content").agg(F.collect_set("mark").alias("marks"))
 
     same = F.sha2(F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ")), 256) == F.col("content")
-    suspects = rows.withColumnRenamed("doc_id", "doc").join(asked, "doc").where(same)
+    # Texts always move in merge joins, so the plan is the same for small and large tables.
+    suspects = rows.withColumnRenamed("doc_id", "doc").join(asked.hint("merge"), "doc").where(same)
     windows = stored(
         suspects.select("content", "doc", "text", "marks")
         .mapInArrow(_windows, "content string, doc long, text string, at array<int>, windows array<long>")
@@ -176,7 +177,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     earliest = each.groupBy("windows").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b")
     taken = each.join(earliest, "windows").where("doc > a").groupBy("content").agg(F.collect_set("at").alias("at"))
     cut = (
-        windows.select("content", "text").join(taken, "content")
+        windows.select("content", "text").join(taken.hint("merge"), "content")
         .mapInArrow(_remove, "content string, n_removed long, kept_text string")
         .dropDuplicates(["content"])
     )
