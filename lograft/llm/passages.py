@@ -26,7 +26,7 @@ WINDOW = 50
 CAPS = (2, 3)
 #: How far from a window's ends its symbols can depend on words outside: in each round a run of up to the cap, then one symbol.
 MARGIN = sum(cap + cap - 1 for cap in CAPS)
-TOGETHER = 3
+TOGETHER = 4
 NONE = U64(2**64 - 1)
 
 
