@@ -22,7 +22,7 @@ from lograft.functions.grok import (
     PatternLibrary,
 )
 from lograft.functions.syslog_codes import priority_parts
-from lograft.functions.text import as_col, literal_split
+from lograft.functions.text import as_col, is_json_object, literal_split
 
 # Separator for splitting the groups of one anchored match into an array;
 # it cannot occur in the digit-and-punctuation texts it is used on.
@@ -37,9 +37,11 @@ def regex_parts(text: str | Column, regex: str, groups: int) -> Column:
     did not take part is ``""``.  The array has ``groups`` elements only
     when the text matched.  Read it through :func:`bind` (as
     :meth:`TimeFormat.instant` does) so that Spark evaluates it once per
-    row, however many parts are read.
+    row, however many parts are read.  Text that holds the control character
+    itself cannot match and gives NULL.
     """
-    joined = F.regexp_replace(as_col(text), regex, _SEP.join(f"${i}" for i in range(1, groups + 1)))
+    clean = F.when(~as_col(text).contains(_SEP), as_col(text))
+    joined = F.regexp_replace(clean, regex, _SEP.join(f"${i}" for i in range(1, groups + 1)))
     return F.split(joined, _SEP, -1)
 
 
@@ -327,8 +329,15 @@ def iso_instant(text: str | Column) -> Column:
 
 
 def envelope_struct(line: str | Column) -> Column:
-    """The envelope parsed with ``from_json``; NULL for NULL or empty text."""
-    return F.from_json(as_col(line), ENVELOPE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    """The envelope parsed with ``from_json``; NULL for NULL or empty text.
+
+    Text that is not exactly one JSON object is read as a broken one.
+    """
+    options = {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
+        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+    }
+    return F.from_json(F.when(is_json_object(line), as_col(line)).otherwise(F.when(F.length(as_col(line)) > 0, "{")), ENVELOPE_SCHEMA, options)
 
 
 def envelope_fields(env: Column) -> dict[str, Column]:

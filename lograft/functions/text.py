@@ -40,6 +40,20 @@ def is_null_or_empty(c: str | Column) -> Column:
     return col.isNull() | (F.octet_length(col) == 0)
 
 
+def is_json_object(c: str | Column) -> Column:
+    """True when the text is one JSON object and nothing else.
+
+    JSON readers stop after the first value.  Set inside an array and inside
+    an object, text that goes on after its first value breaks one of the two.
+    """
+    text = as_col(c)
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    first = F.schema_of_variant(F.variant_get(alone, "$[0]", "variant"))
+    single = F.variant_get(alone, "$[1]", "variant").isNull() & inside.isNotNull()
+    return F.coalesce(first.startswith("OBJECT<") & single, F.lit(False))
+
+
 def literal_split(c: str | Column, sep: str) -> Column:
     """Split on a literal separator, keeping inner and trailing empty fields.
 

@@ -16,11 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lograft.functions.text import decode_utf8
-from lograft.sources.tables import POSITION
-
-# Largest device table that joins broadcast it to every task (rows).
-BROADCAST_MAX_ROWS = 1_000_000
+from lograft.functions.text import decode_utf8, is_json_object
 
 NULL_KEY, BAD_JSON, BAD_FAMILLY = "null_key", "bad_json", "bad_familly"
 
@@ -36,7 +32,7 @@ def classify_changes(changes: DataFrame) -> DataFrame:
     text = decode_utf8("value")
     v = F.try_parse_json(text)
     fam = F.variant_get(v, "$.familly", "string")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+    is_object = is_json_object(text)
     fam_is_string = F.coalesce(F.schema_of_variant(F.variant_get(v, "$.familly", "variant")) == "STRING", F.lit(False))
     reason = (
         F.when(F.col("key").isNull(), F.lit(NULL_KEY))
@@ -122,16 +118,6 @@ def rejected_changes(changes: DataFrame) -> DataFrame:
     return c.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "raw")
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when the table provably has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows of the (small) table;
-    beyond that the table is joined with a shuffle.
-    """
-    n = table.limit(max_rows + 1).count()
-    return F.broadcast(table) if n <= max_rows else table
-
-
 def enrich(
     df: DataFrame,
     table: DataFrame,
@@ -140,14 +126,13 @@ def enrich(
     value: str = "familly",
     out: str = "device_type",
     missing: str | None = "?",
-    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Left-join the device type onto ``df`` by exact address equality.
 
-    Unknown devices keep their row, with ``missing`` as the type.
+    Unknown devices keep their row, with ``missing`` as the type.  The join
+    carries no hint: Spark broadcasts the table by its measured size.
     """
     t = table.select(F.col(right_on).alias("_dev_key"), F.col(value).alias("_dev_val"))
-    t = broadcast_if_small(t, max_rows)
     joined = df.join(t, F.col(left_on) == F.col("_dev_key"), "left")
     filled = F.col("_dev_val") if missing is None else F.coalesce(F.col("_dev_val"), F.lit(missing))
     return joined.withColumn(out, filled).drop("_dev_key", "_dev_val")
@@ -160,7 +145,6 @@ def enrich_as_of(
     left_on: str = "device_ip",
     out: str = "device_type",
     missing: str = "?",
-    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Label rows with the device type valid at ``time_col`` (an as-of join).
 
@@ -174,7 +158,6 @@ def enrich_as_of(
         F.col("valid_from").alias("_h_from"),
         F.col("valid_to").alias("_h_to"),
     )
-    h = broadcast_if_small(h, max_rows)
     t = F.col(time_col)
     cond: Column = (
         (F.col(left_on) == F.col("_h_key"))

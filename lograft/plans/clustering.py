@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lograft.operators.devices import broadcast_if_small
 from lograft.plans.events import unified_log_events
 
 IPV4_TOKEN = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?::[0-9]+)?"
@@ -53,7 +52,6 @@ def learn_templates(
     mask = per_pos.groupBy(*shape).agg(
         F.array_sort(F.collect_list(F.struct("_pos", variable.alias("_var")))).alias("_mask")
     )
-    mask = broadcast_if_small(mask, 200_000)
     j = tok.join(mask, shape, "left")
     template = F.array_join(
         F.transform("_tokens", lambda t, i: F.when(F.coalesce(F.col("_mask")[i]["_var"], F.lit(False)), F.lit(WILDCARD)).otherwise(t)),

@@ -121,7 +121,7 @@ def unknown_devices(spark: SparkSession, folder: str) -> DataFrame:
         F.min("record_ts").alias("first_seen"),
         F.max("record_ts").alias("last_seen"),
     )
-    table = dev.broadcast_if_small(device_table(spark, folder).select("ipsource"))
+    table = device_table(spark, folder).select("ipsource")
     return per.join(table, per["device_ip"] == table["ipsource"], "left_anti")
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from lograft.functions.text import byte_length, decode_utf8, decode_utf8_or_empty, is_valid_utf8, literal_split
 from lograft.functions.timeparts import MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_trunc
-from lograft.operators.devices import broadcast_if_small
 from lograft.operators.ordered import with_neighbors
 from lograft.operators.records import render_list
 from lograft.sources import tables
@@ -89,17 +88,22 @@ def producer_retries(spark: SparkSession, folder: str, within_seconds: int = 5)
     The window groups by the exact payload, so a group is one message and
     its resends; NULL keys group together.
     """
-    from pyspark.sql.window import Window
-
+    
     rec = (
         tables.log_records(spark, folder)
         .where(F.col("value").isNotNull() & (byte_length("value") > 0))
         .select("topic", "key", "value", "partition", "offset", "timestamp")
         .distinct()
     )
-    w = Window.partitionBy("topic", "key", "value")
-    first = F.min(F.struct("timestamp", "partition", "offset")).over(w)
-    d = rec.withColumn("_first", first)
+    # The first record of each payload comes from a partial aggregate, so a
+    # heartbeat line repeated for months is no task of its own.
+    first = (
+        rec.groupBy("topic", F.col("key").alias("_key"), "value")
+        .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select(F.col("topic").alias("_topic"), "_key", F.col("value").alias("_value"), "_first")
+    )
+    d = rec.join(first, (F.col("topic") == F.col("_topic")) & F.col("key").eqNullSafe(F.col("_key")) & (F.col("value") == F.col("_value")))
     delay = F.unix_micros("timestamp") - F.unix_micros("_first.timestamp")
     return d.where(
         ((F.col("partition") != F.col("_first.partition")) | (F.col("offset") != F.col("_first.offset")))
@@ -157,7 +161,6 @@ def hot_keys(spark: SparkSession, folder: str, min_share: float = 0.05) -> DataF
     r = _record_facts(spark, folder)
     per_key = r.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
     totals = per_key.groupBy("topic").agg(F.sum("records").alias("_n"))
-    totals = broadcast_if_small(totals, 100_000)
     j = per_key.where(F.col("key").isNotNull()).join(totals, "topic")
     share = F.col("records") / F.col("_n")
     return j.where(share >= min_share).select(
@@ -253,13 +256,12 @@ REPLAY_START = dt.datetime(2025, 2, 10, tzinfo=dt.timezone.utc)
 def replay_from(spark: SparkSession, folder: str, topics, start: dt.datetime) -> DataFrame:
     """Every record of the topics' partitions from the first at or after ``start``.
 
-    The start offset per partition is one small aggregate, broadcast after a
-    size check; records then pass a plain range filter.
+    The start offset per partition is one small aggregate; records then pass
+    a plain range filter.
     """
     rec = tables.log_records(spark, folder, tuple(topics))
     at_or_after = F.col("timestamp") >= F.timestamp_micros(F.lit(int(start.timestamp() * 1_000_000)))
     starts = rec.where(at_or_after).groupBy("topic", "partition").agg(F.min("offset").alias("_start"))
-    starts = broadcast_if_small(starts, 1_000_000)
     j = rec.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("_start"))
     return j.select(*tables.RECORD_SCHEMA.fieldNames()).distinct()
 

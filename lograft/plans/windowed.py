@@ -5,9 +5,7 @@ and level in ten-minute event-time windows.  The batch form
 here gives the same final counts over a whole table.
 
 Records logged more than an hour before they arrived are left out on
-purpose, in both forms.  The streaming watermark is wider than that hour so
-that a host whose clock runs ahead cannot push the watermark past records
-that are less than an hour late.
+purpose, in both forms.
 """
 
 from __future__ import annotations
@@ -21,7 +19,6 @@ from lograft.plans.applog import with_event_time
 
 WINDOW = "10 minutes"
 MAX_LATENESS_SECONDS = 3600
-WATERMARK = "2 hours"
 
 
 def level_events(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

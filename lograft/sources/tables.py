@@ -42,24 +42,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan with fewer splits than the cluster has cores one split per core.
-
-    Parsing is CPU-heavy and runs in the scan stage.  A large table has far
-    more splits than cores and is left alone; a table stored as a file or
-    two with few row groups would otherwise be parsed by a couple of tasks.
-    The round-robin repartition changes no result.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def log_records(spark: SparkSession, folder: str, topics: str | tuple[str, ...] | None = None) -> DataFrame:
     """Topic records, optionally only those of some topics (pushed to the scan)."""
     df = read_table(spark, folder, "log_records")
     if topics is not None:
         df = df.where(F.col("topic") == topics) if isinstance(topics, str) else df.where(F.col("topic").isin(*topics))
-    return spread(df)
+    return df
 
 
 def device_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,4 +55,4 @@ def device_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def access_files(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "access_files"))
+    return read_table(spark, folder, "access_files")

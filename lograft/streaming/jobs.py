@@ -1,22 +1,24 @@
 """The jobs as restartable Structured Streaming queries.
 
 Every job reads records with :func:`lograft.sources.topics.read_topic` (Kafka
-or a record folder), drops copies of a record within a watermark, applies
+or a record folder), drops copies of a record, applies
 the same column builders as the batch jobs, and writes through a checkpoint,
 so a stopped query resumes where it stopped without losing or repeating
 output (file sinks and ``foreachBatch`` writes keyed by batch id are
 exactly once; Kafka sinks at least once).
 
-State stays bounded: record copies are forgotten once the watermark passes
-them, windowed counts are emitted and dropped when final, and the device
-table is kept as versioned Parquet snapshots, not in the driver.  For large
-state, set ``spark.sql.streaming.stateStore.providerClass`` to RocksDB.
+No job sets a watermark, so no record is lost for arriving late.  In return
+the state grows: by one position per record read, and by one row per counted
+window.  Set ``spark.sql.streaming.stateStore.providerClass`` to RocksDB, which
+keeps it on disk, and start a job on a new checkpoint when a topic is replaced.
+The device table is kept as versioned Parquet snapshots, not in the driver.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,17 +32,15 @@ from lograft.sinks.topics import write_files, write_partition
 from lograft.sources.tables import POSITION
 from lograft.sources.topics import read_topic
 
-# How long after a record's arrival time a copy of it may still arrive.
-COPY_WATERMARK = "1 hour"
 
+def distinct_stream(records: DataFrame) -> DataFrame:
+    """Drop copies of a record (same position), however late anything arrives.
 
-def distinct_stream(records: DataFrame, delay: str = COPY_WATERMARK) -> DataFrame:
-    """Drop copies of a record (same position) arriving within ``delay``.
-
-    Copies are identical rows, so the arrival ``timestamp`` is part of the
-    key and its watermark lets Spark forget positions once they are old.
+    There is no watermark: a partition that lags behind the others, or a
+    backfill of old records, would fall behind it and be lost.  The state
+    keeps one position per record read.
     """
-    return records.withWatermark("timestamp", delay).dropDuplicates([*POSITION, "timestamp"])
+    return records.dropDuplicates(list(POSITION))
 
 
 def lines(records: DataFrame) -> DataFrame:
@@ -80,6 +80,26 @@ def start_forward(spark: SparkSession, source, sink, checkpoint: str, available_
     return write_partition(out, sink, "error", 0, "value", checkpoint, _trigger(available_now))
 
 
+def _start_updates(counts: DataFrame, out_dir: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Write the rows that a batch changed under its id; a rewritten batch overwrites its folder."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
+
+    w = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    if available_now:
+        w = w.trigger(availableNow=True)
+    return w.start()
+
+
+def read_updates(spark: SparkSession, out_dir: str, keys: tuple[str, ...]) -> DataFrame:
+    """The newest row of each key that a counting job has written."""
+    u = spark.read.parquet(out_dir).drop("batch")
+    rest = [c for c in u.columns if c not in (*keys, "batch_id")]
+    last = u.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch_id").alias("l"))
+    return last.select(*[F.col(c) if c in keys else F.col("l")[c].alias(c) for c in u.columns if c != "batch_id"])
+
+
 def start_progress(spark: SparkSession, source, table_path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Keep the per-partition progress table current, rewritten after each batch."""
     agg = distinct_stream(_all_topics(spark, source)).groupBy("topic", "partition").agg(
@@ -101,7 +121,7 @@ def _all_topics(spark: SparkSession, source) -> DataFrame:
     from lograft.sources.tables import RECORD_SCHEMA
 
     if isinstance(source, dict):
-        return spark.readStream.format("kafka").options(**source).option("subscribePattern", ".*").load().select(
+        return spark.readStream.format("kafka").option("startingOffsets", "earliest").options(**source).option("subscribePattern", ".*").load().select(
             "key", "value", "topic", "partition", "offset", F.col("timestamp").cast("timestamp"))
     return spark.readStream.schema(RECORD_SCHEMA).parquet(source)
 
@@ -128,7 +148,9 @@ def _versions(spark: SparkSession, table_dir: str, below: int | None = None) ->
     """
     try:
         df = spark.read.parquet(table_dir)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if below is not None:
         df = df.where(F.col("v") < below)
@@ -242,45 +264,30 @@ def start_firewall_alerts(
     parsed = L.add_instant(
         fw.select(*[c.alias(n) for n, c in cols.items()], "record_ts"), "event_time", F.col("date"), L.DAY_TIME, F.col("record_ts")
     )
-    alerts = firewall.alert_counts(firewall.deny_events(parsed), threshold)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(out_dir, f"batch={batch_id}")
-        )
-
-    w = alerts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
+    return _start_updates(firewall.alert_counts(firewall.deny_events(parsed), threshold), out_dir, checkpoint, available_now)
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current alerts: the newest update of each (device, window)."""
-    u = spark.read.parquet(out_dir)
-    last = u.groupBy("device_ip", "window_start").agg(F.max_by(F.struct("window_end", "denies"), "batch_id").alias("l"))
-    return last.select("device_ip", "window_start", "l.window_end", "l.denies")
+    return read_updates(spark, out_dir, ("device_ip", "window_start")).select("device_ip", "window_start", "window_end", "denies")
 
 
 def start_level_counts(
     spark: SparkSession, source, path: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Lines per address, level and ten-minute window, each window emitted once final.
+    """Lines per address, level and ten-minute window, updated as records arrive.
 
-    Records logged more than an hour before their arrival are left out;
-    the event-time watermark (:data:`lograft.plans.windowed.WATERMARK`)
-    leaves room for clocks that run ahead, so no record within the hour is
-    lost to it.
+    Records logged more than an hour before their own arrival are left out.
+    Nothing else is: no clock that runs ahead and no lagging partition closes
+    a window.  :func:`read_level_counts` gives the current counts.
     """
-    recs = lines(read_topic(spark, source, "events"))
-    cols = L.app_log_columns("line")
-    parsed = recs.select(*SRC, "record_ts", *[c.alias(n) for n, c in cols.items()])
-    ev = windowed.level_events(parsed, keep=SRC).withWatermark("event_time", windowed.WATERMARK)
-    # One watermark serves both stateful steps: copies of a record share
-    # its event time, so they are dropped on (position, event time).
-    ev = ev.dropDuplicates([*SRC, "event_time"]).drop(*SRC)
-    counts = windowed.window_counts(ev)
-    return write_files(counts, path, "parquet", (), checkpoint, _trigger(available_now))
+    parsed = app_log_stream(read_topic(spark, source, "events"))
+    return _start_updates(windowed.window_counts(windowed.level_events(parsed)), path, checkpoint, available_now)
+
+
+def read_level_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current counts written by :func:`start_level_counts`."""
+    return read_updates(spark, out_dir, ("ipv4", "level", "window_start"))
 
 
 def start_app_rejects(spark: SparkSession, source, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
@@ -334,10 +341,9 @@ def start_replay(
 
 
 def start_throughput(spark: SparkSession, source, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Records and bytes per topic and minute of arrival, each minute written once final.
+    """Records and bytes per topic and minute of arrival, updated as records arrive.
 
-    The copy watermark on arrival time also closes the minute windows, so
-    one watermark serves both stateful steps.
+    :func:`read_throughput` gives the current figures.
     """
     from lograft.functions.text import byte_length
 
@@ -349,7 +355,12 @@ def start_throughput(spark: SparkSession, source, path: str, checkpoint: str, av
         F.count(F.when(F.col("value").isNull() | (size == 0), 1)).alias("null_or_empty"),
     )
     out = counts.select("topic", F.col("w.start").alias("minute"), "records", "bytes", "null_or_empty")
-    return write_files(out, path, "parquet", (), checkpoint, _trigger(available_now))
+    return _start_updates(out, path, checkpoint, available_now)
+
+
+def read_throughput(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current figures written by :func:`start_throughput`."""
+    return read_updates(spark, out_dir, ("topic", "minute"))
 
 
 ACCEPTED_COLUMNS = ("ipsource", "familly", "is_delete", "timestamp", "offset", "partition")

@@ -1,13 +1,15 @@
 """Streaming jobs equal their batch forms, across a stop and restart."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 
 from lograft.plans import applog, devices, firewall, windowed
+from lograft.sources.tables import RECORD_SCHEMA
 from lograft.streaming import jobs
 
 
@@ -16,8 +18,8 @@ def work():
     return tempfile.mkdtemp(prefix="lograft-stream-")
 
 
-def split_table(src, dst, parts=3, column="timestamp"):
-    """Copy a table into ``parts`` files in arrival order, as a topic export grows."""
+def split_table(src, dst, parts=3, column="partition"):
+    """Copy a table into ``parts`` files partition by partition, so later files hold older records too."""
     t = pq.read_table(src).sort_by(column)
     n = t.num_rows
     os.makedirs(dst, exist_ok=True)
@@ -115,7 +117,7 @@ def test_alert_stream_final_state_equals_batch(spark, data_root, work):
     assert exp and got == exp
 
 
-def test_level_counts_stream_emits_final_windows(spark, folder, work):
+def test_level_counts_stream_equals_batch(spark, folder, work):
     src = os.path.join(work, "in")
     files = split_table(os.path.join(folder, "log_records.parquet"), src)
     out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
@@ -123,14 +125,41 @@ def test_level_counts_stream_emits_final_windows(spark, folder, work):
     run(jobs.start_level_counts(spark, src, out, ck, available_now=True))
     feed(files, 3)
     run(jobs.start_level_counts(spark, src, out, ck, available_now=True))
-    got = sorted(tuple(r) for r in spark.read.parquet(out).select("ipv4", "level", "window_start", "lines").collect())
-    batch = windowed.stream_level_counts_windowed(spark, folder)
-    emitted = {(g[0], g[1], g[2]) for g in got}
-    exp = sorted(tuple(r) for r in batch.select("ipv4", "level", "window_start", "lines").collect()
-                 if (r[0], r[1], r[2]) in emitted)
+    got = sorted(tuple(r) for r in jobs.read_level_counts(spark, out).collect())
+    exp = sorted(tuple(r) for r in windowed.stream_level_counts_windowed(spark, folder).collect())
     assert got == exp and len(got) > 0
 
 
+def test_level_counts_ignore_a_clock_years_ahead(spark, work):
+    src, out, ck = (os.path.join(work, d) for d in ("in", "out", "ck"))
+    at = dt.datetime(2025, 2, 3, 10, 0)
+
+    def put(name, offset, line):
+        row = (None, line.encode(), "events", 0, offset, at)
+        spark.createDataFrame([row], RECORD_SCHEMA).write.parquet(os.path.join(src, name))
+
+    os.makedirs(src)
+    # Lines made up for the test; the first host's clock is wrong.
+    put("k=1", 0, "10.0.0.1 2031-02-03T10:00:00Z INFO [app.Main]:hello")
+    run(jobs.start_level_counts(spark, os.path.join(src, "*"), out, ck, available_now=True))
+    put("k=2", 1, "10.0.0.2 2025-02-03T09:30:00Z INFO [app.Main]:hello")
+    run(jobs.start_level_counts(spark, os.path.join(src, "*"), out, ck, available_now=True))
+    assert sorted(r.ipv4 for r in jobs.read_level_counts(spark, out).collect()) == ["10.0.0.1", "10.0.0.2"]
+
+
+def test_unreadable_device_table_stops_the_stream(spark, folder, work):
+    table = os.path.join(work, "table", "v=0")
+    os.makedirs(table)
+    with open(os.path.join(table, "part-0.parquet"), "w") as f:
+        f.write("deliberately corrupted for the test")
+    changes = os.path.join(work, "chg")
+    feed(split_table(os.path.join(folder, "device_changes.parquet"), changes, 1, "offset"), 1)
+    q = jobs.start_device_table(spark, changes, os.path.join(work, "table"), os.path.join(work, "ck"), available_now=True)
+    with pytest.raises(StreamingQueryException):
+        q.awaitTermination()
+    assert os.listdir(os.path.join(work, "table")) == ["v=0"]
+
+
 def test_dedup_stream_writes_each_record_once(spark, folder, work):
     src = os.path.join(work, "in")
     files = split_table(os.path.join(folder, "log_records.parquet"), src)
@@ -211,7 +240,7 @@ def test_replay_stream_renders_text(spark, folder, work):
     assert got == exp
 
 
-def test_throughput_stream_final_minutes_equal_batch(spark, folder, work):
+def test_throughput_stream_equals_batch(spark, folder, work):
     from lograft.plans import records
 
     src = os.path.join(work, "in")
@@ -221,10 +250,8 @@ def test_throughput_stream_final_minutes_equal_batch(spark, folder, work):
     run(jobs.start_throughput(spark, src, out, ck, available_now=True))
     feed(files, 3)
     run(jobs.start_throughput(spark, src, out, ck, available_now=True))
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
-    assert got
-    batch = {(r.topic, r.minute): tuple(r) for r in records.topic_throughput_minute(spark, folder).collect()}
-    assert all(batch[(g[0], g[1])] == g for g in got)
+    got = sorted(tuple(r) for r in jobs.read_throughput(spark, out).collect())
+    assert got == sorted(tuple(r) for r in records.topic_throughput_minute(spark, folder).collect())
 
 
 def test_device_history_stream_equals_batch(spark, folder, work):
