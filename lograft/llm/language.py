@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,13 +98,17 @@ def fit_languages(
 
     def vectors(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            x = [np.sqrt(ngram_counts(text)).astype(np.float32).tobytes() for text in part["text"].to_pylist()]
-            yield pa.record_batch({"lang": part["lang"], "x": pa.array(x, pa.binary())})
+            x = [np.sqrt(ngram_counts(text)).astype(np.float16).tobytes() for text in part["text"].to_pylist()]
+            yield pa.record_batch({"lang": part["lang"], "pick": part["pick"], "x": pa.array(x, pa.binary())})
 
-    sample = picked.mapInArrow(vectors, "lang string, x binary").toPandas().sort_values(["lang", "x"])
+    # The sample stays in Arrow's buffers; small objects by the thousand would keep the driver's memory.
+    sample = picked.withColumn("pick", F.xxhash64("text")).mapInArrow(vectors, "lang string, pick long, x binary").toArrow()
+    sample = sample.sort_by([("lang", "ascending"), ("pick", "ascending")])
     centroids, names, floor = [], [], []
-    for name, group in sample.groupby("lang"):
-        x = _unit(np.array([np.frombuffer(b, dtype=np.float32) for b in group["x"]]) * idf)
+    for name in sorted(set(sample["lang"].to_pylist())):
+        own = sample.filter(pa.compute.equal(sample["lang"], name))["x"]
+        raw = np.concatenate([np.frombuffer(b.as_buffer(), dtype=np.float16) for b in own]).reshape(-1, DIMS)
+        x = _unit(raw.astype(np.float32) * idf.astype(np.float32))
         c = _cluster(x, clusters)
         centroids += list(c)
         names += [name] * len(c)
