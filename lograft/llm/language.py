@@ -8,7 +8,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,19 +100,25 @@ def fit_languages(
             x = [np.sqrt(ngram_counts(text)).astype(np.float16).tobytes() for text in part["text"].to_pylist()]
             yield pa.record_batch({"lang": part["lang"], "pick": part["pick"], "x": pa.array(x, pa.binary())})
 
-    # The sample stays in Arrow's buffers; small objects by the thousand would keep the driver's memory.
-    sample = picked.withColumn("pick", F.xxhash64("text")).mapInArrow(vectors, "lang string, pick long, x binary").toArrow()
-    sample = sample.sort_by([("lang", "ascending"), ("pick", "ascending")])
-    centroids, names, floor = [], [], []
-    for name in sorted(set(sample["lang"].to_pylist())):
-        own = sample.filter(pa.compute.equal(sample["lang"], name))["x"]
-        raw = np.concatenate([np.frombuffer(b.as_buffer(), dtype=np.float16) for b in own]).reshape(-1, DIMS)
-        x = _unit(raw.astype(np.float32) * idf.astype(np.float32))
+    weights = idf.astype(np.float32)
+
+    def centroids_of(rows: pa.Table) -> pa.Table:
+        own = rows.sort_by("pick")["x"]  # one language's share of the sample
+        x = _unit(np.array([np.frombuffer(b.as_buffer(), dtype=np.float16) for b in own]).astype(np.float32) * weights)
         c = _cluster(x, clusters)
-        centroids += list(c)
-        names += [name] * len(c)
-        floor += [np.quantile((x @ c.T).max(axis=1), 0.01) / 7] * len(c)
-    return LanguageModel(idf, np.array(centroids).reshape(-1, DIMS), names, np.array(floor))
+        floor = np.quantile((x @ c.T).max(axis=1), 0.01) / 7
+        return pa.table({
+            "lang": rows["lang"][:1].to_pylist() * len(c),
+            "part": np.arange(len(c), dtype=np.int32),
+            "centroid": pa.array([row.astype(np.float32).tobytes() for row in c], pa.binary()),
+            "floor": np.full(len(c), floor, dtype=np.float64),
+        })
+
+    sample = picked.withColumn("pick", F.xxhash64("text")).mapInArrow(vectors, "lang string, pick long, x binary")
+    found = sample.groupBy("lang").applyInArrow(centroids_of, "lang string, part int, centroid binary, floor double").toArrow()
+    found = found.sort_by([("lang", "ascending"), ("part", "ascending")])  # a few rows per language
+    centroids = np.array([np.frombuffer(b, dtype=np.float32) for b in found["centroid"].to_pylist()], dtype=np.float32)
+    return LanguageModel(idf, centroids.reshape(-1, DIMS), found["lang"].to_pylist(), np.array(found["floor"].to_pylist()))
 
 
 def identify_languages(
