@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lograft.functions.text import decode_utf8
 from lograft.operators import devices as dev
 from lograft.session import scratch_dir
+from lograft.sinks.topics import with_source, write_keyed
 from lograft.sources import tables
 
 # A device is silent when it sent nothing in this many hours before the
@@ -29,6 +30,11 @@ def compact_device_changelog(spark: SparkSession, folder: str) -> DataFrame:
     return dev.compact(tables.device_changes(spark, folder))
 
 
+def write_compacted_changelog(spark: SparkSession, folder: str, sink, topic: str) -> None:
+    """Append the compacted changelog to ``topic`` of a record folder or Kafka, each key in its old partition."""
+    write_keyed(with_source(compact_device_changelog(spark, folder)), sink, topic)
+
+
 def device_table_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every accepted version of each device with its validity interval."""
     return dev.table_history(tables.device_changes(spark, folder))

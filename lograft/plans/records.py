@@ -16,6 +16,7 @@ from lograft.functions.text import byte_length, decode_utf8, decode_utf8_or_empt
 from lograft.functions.timeparts import MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_trunc
 from lograft.operators.ordered import with_neighbors
 from lograft.operators.records import render_list
+from lograft.sinks.topics import with_source, write_keyed
 from lograft.sources import tables
 from lograft.sources.tables import POSITION
 
@@ -271,6 +272,16 @@ def replay_from_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     return replay_from(spark, folder, REPLAY_TOPICS, REPLAY_START)
 
 
+def write_replay(spark: SparkSession, folder: str, sink, topics=REPLAY_TOPICS, start: dt.datetime = REPLAY_START) -> None:
+    """Send replayed records, keys included, to the topics and partitions they came from.
+
+    ``sink`` is a record folder or Kafka options.  Each call appends, so a
+    replay that is run twice arrives twice.
+    """
+    for topic in topics:
+        write_keyed(with_source(replay_from(spark, folder, (topic,), start)), sink, topic)
+
+
 def keyed_partition(n: int):
     """Output partition of a record: a hash of its source position.
 
@@ -282,6 +293,10 @@ def keyed_partition(n: int):
 
 def keyed_publish(spark: SparkSession, folder: str, n: int = 12) -> DataFrame:
     """Shipper records re-keyed for publishing over ``n`` output partitions."""
-    df = tables.log_records(spark, folder, "shipper").select("partition", "offset", "key", "value").distinct()
-    df = df.withColumnsRenamed({"partition": "src_partition", "offset": "src_offset"})
+    return rekeyed(tables.log_records(spark, folder, "shipper").select("partition", "offset", "key", "value").distinct(), n)
+
+
+def rekeyed(records: DataFrame, n: int) -> DataFrame:
+    """Records with their source position and the one of ``n`` output partitions they go to."""
+    df = records.withColumnsRenamed({"partition": "src_partition", "offset": "src_offset"})
     return df.select("src_partition", "src_offset", "key", "value", keyed_partition(n).alias("partition"))

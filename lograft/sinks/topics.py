@@ -37,6 +37,11 @@ def topic_rows(df: DataFrame, topic: str, value: str = "value", key: str | None
     return df.select(*cols, *extra)
 
 
+def with_source(records: DataFrame) -> DataFrame:
+    """Records that stay in their partition, with the position they are copied from."""
+    return records.withColumn("src_partition", F.col("partition")).withColumnRenamed("offset", "src_offset")
+
+
 def _write(df: DataFrame, sink, checkpoint: str | None, partition_by: Sequence[str], fmt: str = "parquet", trigger=None):
     if df.isStreaming:
         w = df.writeStream.outputMode("append")

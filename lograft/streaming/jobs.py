@@ -28,7 +28,8 @@ from lograft.functions.text import decode_utf8
 from lograft.operators import devices as dev
 from lograft.plans import applog, firewall, windowed
 from lograft.plans.common import SRC
-from lograft.sinks.topics import write_files, write_partition
+from lograft.plans.records import rekeyed
+from lograft.sinks.topics import write_files, write_keyed, write_partition
 from lograft.sources.tables import POSITION
 from lograft.sources.topics import read_topic
 
@@ -80,6 +81,14 @@ def start_forward(spark: SparkSession, source, sink, checkpoint: str, available_
     return write_partition(out, sink, "error", 0, "value", checkpoint, _trigger(available_now))
 
 
+def start_keyed_publish(
+    spark: SparkSession, source, sink, topic: str, checkpoint: str, n: int = 12, available_now: bool = False
+) -> StreamingQuery:
+    """Publish shipper records with their keys to ``topic``, spread evenly over its ``n`` partitions."""
+    out = rekeyed(distinct_stream(read_topic(spark, source, "shipper")), n)
+    return write_keyed(out, sink, topic, checkpoint=checkpoint, trigger=_trigger(available_now))
+
+
 def _start_updates(counts: DataFrame, out_dir: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     """Write the rows that a batch changed under its id; a rewritten batch overwrites its folder."""
 

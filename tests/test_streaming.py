@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lograft.plans import applog, devices, firewall, windowed
+from lograft.plans import applog, devices, firewall, records, windowed
 from lograft.sources.tables import RECORD_SCHEMA
 from lograft.streaming import jobs
 
@@ -170,8 +170,6 @@ def test_dedup_stream_writes_each_record_once(spark, folder, work):
     run(jobs.start_dedup(spark, src, out, ck, available_now=True))
     got = spark.read.parquet(out)
     assert got.count() == got.select("topic", "partition", "offset").distinct().count()
-    from lograft.plans import records
-
     assert got.count() == records.dedup_records(spark, folder).count()
 
 
@@ -183,8 +181,6 @@ def test_progress_stream_table(spark, folder, work):
     run(jobs.start_progress(spark, src, table, ck, available_now=True))
     feed(files, 3)
     run(jobs.start_progress(spark, src, table, ck, available_now=True))
-    from lograft.plans import records
-
     got = sorted(tuple(r) for r in spark.read.parquet(table).collect())
     exp = sorted(tuple(r) for r in records.offset_progress(spark, folder).collect())
     assert got == exp
@@ -229,8 +225,6 @@ def test_envelope_stream_with_quarantine(spark, folder, work):
 
 
 def test_replay_stream_renders_text(spark, folder, work):
-    from lograft.plans import records
-
     src = os.path.join(work, "in")
     feed(split_table(os.path.join(folder, "log_records.parquet"), src), 3)
     out = os.path.join(work, "text")
@@ -241,8 +235,6 @@ def test_replay_stream_renders_text(spark, folder, work):
 
 
 def test_throughput_stream_equals_batch(spark, folder, work):
-    from lograft.plans import records
-
     src = os.path.join(work, "in")
     files = split_table(os.path.join(folder, "log_records.parquet"), src)
     out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
@@ -278,3 +270,16 @@ def test_forward_stream_reports_progress_before_filters(spark, folder, work):
     events = [r for r in pq.read_table(os.path.join(folder, "log_records.parquet")).to_pylist() if r["topic"] == "events"]
     assert sum(m["records"] for m in metrics) == len(events)
     assert max(m["last_offset"] for m in metrics if m["last_offset"] is not None) == max(r["offset"] for r in events)
+
+
+def test_keyed_publish_stream_restart_equals_batch(spark, folder, work):
+    src = os.path.join(work, "in")
+    files = split_table(os.path.join(folder, "log_records.parquet"), src)
+    out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+    for n in (2, 3):
+        feed(files, n)
+        run(jobs.start_keyed_publish(spark, src, out, "copy", ck, available_now=True))
+    cols = ["src_partition", "src_offset", "key", "value", "partition"]
+    got, exp = spark.read.parquet(out).select(cols), records.keyed_publish(spark, folder).select(cols)
+    assert got.count() > 0
+    assert got.exceptAll(exp).isEmpty() and exp.exceptAll(got).isEmpty()
