@@ -4,9 +4,8 @@ A window ``PARTITION BY key ORDER BY t`` sends every row of a key to one
 task: a topic partition with billions of offsets, or one client making a
 tenth of all requests, becomes a straggler or runs out of memory.  These
 operators cut each key's order axis into fixed-width buckets, run the window
-per ``(key, bucket)``, and bridge bucket edges with a per-bucket summary
-(one row per key and bucket), which is small and ordered per key.  The
-result is exact.
+per ``(key, bucket)``, and then treat only what is left at the bucket edges
+per key.  The input is read once, and the result is exact.
 """
 
 from __future__ import annotations
@@ -22,70 +21,47 @@ def _bucket(order: Column, width: int) -> Column:
     return F.floor(order / F.lit(width)).cast("bigint")
 
 
-def with_neighbors(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    width: int,
-    prev: str | None = "prev",
-    next_: str | None = "next",
-) -> DataFrame:
-    """Add the previous and next value of ``order`` within each key.
+def jumps(df: DataFrame, keys: Sequence[str], order: str, width: int) -> DataFrame:
+    """Successive values of ``order`` within a key that lie more than one apart.
 
-    ``order`` must be a numeric column; ``width`` is the bucket width in its
-    units.  Equal values are neighbours of each other in arbitrary order.
+    Returns ``keys, before, order``, where ``before`` is the value that
+    precedes ``order``.  Values are integers and distinct within a key;
+    ``width`` is the bucket width in their units.
     """
-    keys = list(keys)
-    b = "_nb_bucket"
-    d = df.withColumn(b, _bucket(F.col(order), width))
-    w = Window.partitionBy(*keys, b).orderBy(order)
-    if prev:
-        d = d.withColumn("_nb_prev_in", F.lag(order).over(w))
-    if next_:
-        d = d.withColumn("_nb_next_in", F.lead(order).over(w))
-    summary = d.groupBy(*keys, b).agg(F.min(order).alias("_nb_min"), F.max(order).alias("_nb_max"))
-    wb = Window.partitionBy(*keys).orderBy(b)
-    summary = summary.select(
-        *keys, b,
-        F.lag("_nb_max").over(wb).alias("_nb_prev_bucket"),
-        F.lead("_nb_min").over(wb).alias("_nb_next_bucket"),
+    value = F.col(order)
+    within = Window.partitionBy(*keys, "_bucket").orderBy(order)
+    d = df.select(*keys, order, _bucket(value, width).alias("_bucket")).select(
+        "*", F.lag(order).over(within).alias("_before"), F.lead(order).over(within).isNull().alias("_last")
     )
-    j = d.join(summary, [*keys, b], "left")
-    if prev:
-        j = j.withColumn(prev, F.coalesce(F.col("_nb_prev_in"), F.col("_nb_prev_bucket")))
-    if next_:
-        j = j.withColumn(next_, F.coalesce(F.col("_nb_next_in"), F.col("_nb_next_bucket")))
-    return j.drop(b, "_nb_prev_in", "_nb_next_in", "_nb_prev_bucket", "_nb_next_bucket")
+    edge = F.col("_before").isNull() | F.col("_last")
+    # The first and last row of all buckets meet in one group per key; other jumps stay in their bucket's.
+    few = d.where(edge | (value - F.col("_before") > 1)).withColumn("_group", F.when(~edge, F.col("_bucket")))
+    between = Window.partitionBy(*keys, "_group").orderBy(order)
+    before = F.coalesce(F.col("_before"), F.lag(order).over(between))
+    return few.select(*keys, before.alias("before"), order).where(value - F.col("before") > 1)
 
 
-def running_max(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    value: str,
-    width: int,
-    out: str,
-) -> DataFrame:
-    """Add the maximum of ``value`` over rows whose ``order`` is at most this row's.
+def runs(df: DataFrame, keys: Sequence[str], order: str, gap: int, width: int, sums: Sequence[str]) -> DataFrame:
+    """Runs of a key's rows in which each row follows the last within ``gap``.
 
-    ``order`` is numeric and bucketed by ``width``; rows with equal
-    ``order`` see each other.  NULL values are ignored.
+    Returns ``keys, first, last`` (the run's range of ``order``) and the sum
+    of every column in ``sums``.  Rows with equal ``order`` are summed before
+    the first shuffle; runs are built per bucket of ``width`` and then joined
+    across buckets.
     """
-    keys = list(keys)
-    b = "_rm_bucket"
-    d = df.withColumn(b, _bucket(F.col(order), width))
-    w = (
-        Window.partitionBy(*keys, b)
-        .orderBy(F.col(order))
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    d = d.withColumn("_rm_in", F.max(value).over(w))
-    summary = d.groupBy(*keys, b).agg(F.max(value).alias("_rm_bmax"))
-    wb = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(*keys, b, F.max("_rm_bmax").over(wb).alias("_rm_before"))
-    j = d.join(summary, [*keys, b], "left")
-    j = j.withColumn(out, F.greatest(F.col("_rm_in"), F.col("_rm_before")))
-    return j.drop(b, "_rm_in", "_rm_before")
+    points = df.groupBy(*keys, F.col(order).alias("first")).agg(*[F.sum(c).alias(c) for c in sums])
+    points = points.withColumn("last", F.col("first")).withColumn("_bucket", _bucket(F.col("first"), width))
+    return _joined(_joined(points, [*keys, "_bucket"], gap, sums), keys, gap, sums)
+
+
+def _joined(spans: DataFrame, keys: Sequence[str], gap: int, sums: Sequence[str]) -> DataFrame:
+    """Join a key's spans that follow each other within ``gap``."""
+    in_order = Window.partitionBy(*keys).orderBy("first")
+    starts = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap, F.lit(True))
+    numbered = spans.withColumn("_starts", starts.cast("int")).withColumn("_run", F.sum("_starts").over(in_order))
+    return numbered.groupBy(*keys, "_run").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), *[F.sum(c).alias(c) for c in sums]
+    ).drop("_run")
 
 
 def top_k_per_group(

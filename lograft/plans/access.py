@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lograft.functions.timeparts import MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_date, utc_trunc
-from lograft.operators.ordered import running_max, top_k_per_group, with_neighbors
+from lograft.operators.ordered import runs, top_k_per_group
 from lograft.plans import common
 from lograft.sources import tables
 
@@ -56,32 +56,27 @@ SESSION_GAP_MINUTES = 30
 SESSION_BUCKET_MICROS = 6 * MICROS_PER_HOUR
 
 
-def sessions(requests: DataFrame, key: str, time_col: str, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Assign each request the start of its session (``session_start``).
+def access_sessions(spark: SparkSession, folder: str, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Each client's requests cut into sessions at gaps of over ``gap_minutes``.
 
-    A session starts at a key's first request and at every request more than
-    ``gap_minutes`` after the previous one.  Both the previous request and
-    the running session start are found per time bucket and bridged across
-    buckets, so one very active key is spread over many tasks.
+    Requests of one client and instant are summed first, and sessions are
+    built per time bucket before they are joined, so one very active client
+    is spread over many tasks.
     """
-    d = requests.withColumn("_t", F.unix_micros(time_col))
-    d = with_neighbors(d, [key], "_t", SESSION_BUCKET_MICROS, prev="_prev", next_=None)
-    starts = F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap_minutes * MICROS_PER_MINUTE)
-    d = d.withColumn("_start", F.when(starts, F.col("_t")))
-    d = running_max(d, [key], "_t", "_start", SESSION_BUCKET_MICROS, "_session")
-    return d.withColumn("session_start", F.timestamp_micros("_session")).drop("_t", "_prev", "_start", "_session")
-
-
-def access_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each client's requests cut into sessions at gaps of over 30 minutes."""
-    a = common.access(spark, folder).where(F.col("matched") & F.col("instant").isNotNull())
-    s = sessions(a.select("client_ip", "instant", "bytes", "status"), "client_ip", "instant")
-    return s.groupBy("client_ip", "session_start").agg(
-        F.max("instant").alias("session_end"),
-        F.count(F.lit(1)).alias("requests"),
-        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
-        F.count(F.when(F.col("status") >= 400, 1)).alias("errors"),
-    ).select("client_ip", "session_start", "session_end", "requests", "bytes", "errors")
+    a = common.access(spark, folder).where(F.col("matched") & F.col("instant").isNotNull()).select(
+        "client_ip",
+        F.unix_micros("instant").alias("at"),
+        F.lit(1).alias("requests"),
+        F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes"),
+        F.when(F.col("status") >= 400, 1).otherwise(0).alias("errors"),
+    )
+    s = runs(a, ["client_ip"], "at", gap_minutes * MICROS_PER_MINUTE, SESSION_BUCKET_MICROS, ["requests", "bytes", "errors"])
+    return s.select(
+        "client_ip",
+        F.timestamp_micros("first").alias("session_start"),
+        F.timestamp_micros("last").alias("session_end"),
+        "requests", "bytes", "errors",
+    )
 
 
 def access_client_error_rate(spark: SparkSession, folder: str) -> DataFrame:

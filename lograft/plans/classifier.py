@@ -24,6 +24,7 @@ from lograft.functions.text import decode_utf8
 from lograft.plans import common
 from lograft.plans.common import attr, is_deny
 from lograft.plans.devices import device_table
+from lograft.session import stored
 from lograft.sources import tables
 from lograft.sources.tables import POSITION
 
@@ -96,9 +97,10 @@ def device_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted type of every sending host that has no live device-table row.
 
     Output: ``host, predicted_type, confidence`` (the predicted class's
-    probability).
+    probability).  The table of one row per host is written once to the
+    scratch folder, where training and prediction read it.
     """
-    rows = labelled_hosts(spark, folder)
+    rows = stored(labelled_hosts(spark, folder))
     known = rows.where(F.col("label").isNotNull())
     model = train(known)
     return predict(model, rows.where(F.col("label").isNull()))

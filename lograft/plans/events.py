@@ -181,23 +181,25 @@ def host_rate_anomalies(spark: SparkSession, folder: str, z: float = ANOMALY_Z,
     """Hours in which a host's record volume departs strongly from its normal.
 
     The baseline is each host's median hourly volume over the hours it
-    sent anything, with the median absolute deviation as spread; both are
-    mergeable quantile summaries, so a very active host costs no more than
-    a quiet one.  Hosts with fewer than ``min_hours`` active hours are not
-    judged.  Output: ``host, hour, records, median_records, mad_records,
-    robust_z, direction``.
+    sent anything, with the median absolute deviation as spread.  Both come
+    from the host's hourly counts, gathered into one row: a host has one
+    count an hour however many records it sends.  Hosts with fewer than
+    ``min_hours`` active hours are not judged.  Output: ``host, hour,
+    records, median_records, mad_records, robust_z, direction``.
     """
     rec = tables.log_records(spark, folder).select(*POSITION, "key", "timestamp").distinct()
     hourly = rec.groupBy(decode_utf8("key").alias("host"), utc_trunc("timestamp", MICROS_PER_HOUR).alias("hour")).agg(
         F.count(F.lit(1)).alias("records")
     ).where(F.col("host").isNotNull())
-    med = hourly.groupBy("host").agg(
+    hosts = hourly.groupBy("host").agg(
         F.percentile_approx("records", 0.5, 10_000).alias("median_records"),
-        F.count(F.lit(1)).alias("active_hours"),
+        F.collect_list(F.struct("hour", "records")).alias("hours"),
+    ).where(F.size("hours") >= min_hours)
+    off = F.sort_array(F.transform("hours", lambda h: F.abs(h["records"] - F.col("median_records"))))
+    middle = F.ceil(F.size("hours") / 2).cast("int")
+    scored = hosts.withColumn("mad_records", F.element_at(off, middle)).select(
+        "host", "median_records", "mad_records", F.inline("hours")
     )
-    dev = hourly.join(med, "host").withColumn("absdev", F.abs(F.col("records") - F.col("median_records")))
-    mad = dev.groupBy("host").agg(F.percentile_approx("absdev", 0.5, 10_000).alias("mad_records"))
-    scored = dev.join(mad, "host").where(F.col("active_hours") >= min_hours)
     spread = F.greatest(F.col("mad_records") * 1.4826, F.lit(1.0))
     rz = (F.col("records") - F.col("median_records")) / spread
     return scored.select(

@@ -11,7 +11,7 @@ join sees one row per group instead of one per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lograft.functions import layouts as L
@@ -38,16 +38,16 @@ RECORD_ATTRIBUTES = {"_src": "src", "_dst": "dst", "_action": "Action", "_produc
                      "_s_port": "s_port", "_service": "service"}
 
 
-def attribute_facts(df: DataFrame) -> DataFrame:
-    """Position, date, device and the record's attributes as plain strings.
+def attribute_facts(df: DataFrame, *carry: str | Column) -> DataFrame:
+    """Position, date, device and the record's attributes as plain strings, and the columns to ``carry``.
 
     Taking the attributes out of the map lets copies of a record be removed
     on these few strings rather than on the whole payload.
     """
-    return df.select(*SRC, "date", "device_ip", *[attr(a).alias(c) for c, a in RECORD_ATTRIBUTES.items()])
+    return df.select(*SRC, *carry, "date", "device_ip", *[attr(a).alias(c) for c, a in RECORD_ATTRIBUTES.items()])
 
 
-def ten_fields(df: DataFrame, fill_known: bool = False) -> DataFrame:
+def ten_fields(df: DataFrame, fill_known: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """The ten output fields from :func:`attribute_facts` columns and ``device_type``.
 
     By default technology, host and ports are ``?``; ``fill_known`` takes
@@ -60,6 +60,7 @@ def ten_fields(df: DataFrame, fill_known: bool = False) -> DataFrame:
     q = F.lit(MISSING)
     return df.select(
         *SRC,
+        *carry,
         F.coalesce(F.col("date"), q).alias("date"),
         "device_type",
         (a("_product") if fill_known else q).alias("technology"),
@@ -90,15 +91,20 @@ def firewall_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return lines.where(~L.firewall_columns("line")["matched"] & (F.length("line") > 0)).select(*SRC, "line")
 
 
-def envelope_firewall_facts(env: DataFrame) -> DataFrame:
-    """Firewall facts of ``fw-relay`` envelopes: date text, host as device, attributes."""
-    fw = env.where(~F.col("corrupt") & (F.col("program") == "fw-relay")).select(
+def relayed_lines(env: DataFrame) -> DataFrame:
+    """``fw-relay`` envelopes as firewall lines: date text, host as device, attributes."""
+    return env.where(~F.col("corrupt") & (F.col("program") == "fw-relay")).select(
         *SRC,
+        "record_ts",
         F.col("timestamp").alias("date"),
         F.col("host").alias("device_ip"),
         L.attributes_of(F.coalesce(F.col("message"), F.lit(""))).alias("attrs"),
     )
-    return attribute_facts(fw)
+
+
+def envelope_firewall_facts(env: DataFrame) -> DataFrame:
+    """Firewall facts of ``fw-relay`` envelopes."""
+    return attribute_facts(relayed_lines(env))
 
 
 def normalize_firewall_envelopes(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,6 +114,62 @@ def normalize_firewall_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     return ten_fields(enriched)
 
 
+def restate_firewall_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrections of ten-field lines whose device type has changed since they were sent.
+
+    The old type is the one the device table held when the record arrived,
+    the new one is the current type.  Lines with equal types need no correction.
+    """
+    direct = attribute_facts(common.matched_firewall(spark, folder, dedup=False), F.lit("fwlogs").alias("topic"), "record_ts")
+    relayed = attribute_facts(relayed_lines(common.envelopes(spark, folder, dedup=False)), F.lit("shipper").alias("topic"), "record_ts")
+    changes = tables.device_changes(spark, folder)
+    sent = dev.enrich_as_of(direct.unionByName(relayed).distinct(), dev.table_history(changes), "record_ts", "device_ip", "old_type", MISSING)
+    now = dev.enrich(sent, dev.latest_table(changes), "device_ip", "ipsource", "familly", "device_type", MISSING)
+    lines = ten_fields(now.where(F.col("old_type") != F.col("device_type")), carry=("topic", "old_type"))
+    old = lines.withColumnRenamed("line", "new_line").withColumn("device_type", F.col("old_type"))
+    return old.select("topic", *SRC, "device_ip", format_delimited(OUTPUT_FIELDS, " | ", MISSING).alias("old_line"), "new_line")
+
+
+def write_restated_lines(spark: SparkSession, folder: str, path: str) -> None:
+    """Write the corrections to a new Parquet folder; an existing one is an error."""
+    restate_firewall_lines(spark, folder).write.parquet(path)
+
+
+def rule_catalogue_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules of the catalogue that no firewall line has hit, whatever its action.
+
+    Hits are reduced to distinct (device, rule) pairs before they meet the catalogue.
+    """
+    rule = attr("rule").alias("rule")
+    direct = common.matched_firewall(spark, folder, dedup=False).select("device_ip", rule)
+    relayed = relayed_lines(common.envelopes(spark, folder, dedup=False)).select("device_ip", rule)
+    entries = tables.read_table(spark, folder, "firewall_rules").select("rule_id", "device_ip", "rule", "rule_name").distinct()
+    unused = entries.join(direct.unionByName(relayed).distinct(), ["device_ip", "rule"], "left_anti")
+    return unused.select("rule_id", "device_ip", "rule", "rule_name")
+
+
+def address_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """What firewalls and web servers saw of each address, in one row per address."""
+    none = F.lit(False)
+    fw = common.matched_firewall(spark, folder, dedup=False).where(F.length(attr("src")) > 0)
+    fw = common.distinct_facts(fw, attr("src").alias("address"), lower_action().alias("act"), "event_time").select(
+        "address", (F.col("act") == "accept").alias("accept"), F.col("act").isin("drop", "reject").alias("deny"),
+        none.alias("web"), none.alias("error"), F.col("event_time").alias("seen"),
+    )
+    web = common.access(spark, folder).where("matched").select(
+        F.col("client_ip").alias("address"), none.alias("accept"), none.alias("deny"),
+        F.lit(True).alias("web"), (F.col("status") >= 400).alias("error"), F.col("instant").alias("seen"),
+    )
+    return fw.unionByName(web).groupBy("address").agg(
+        F.count_if("accept").alias("fw_accepts"),
+        F.count_if("deny").alias("fw_denies"),
+        F.count_if("web").alias("web_requests"),
+        F.count_if("error").alias("web_errors"),
+        F.min("seen").alias("first_seen"),
+        F.max("seen").alias("last_seen"),
+    )
+
+
 def parse_firewall(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct ``fwlogs`` record with date text, device and attributes."""
     return common.firewall(spark, folder).select(*SRC, "matched", "date", "device_ip", "attrs")

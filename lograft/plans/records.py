@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lograft.functions.text import byte_length, decode_utf8, decode_utf8_or_empty, is_valid_utf8, literal_split
 from lograft.functions.timeparts import MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_trunc
-from lograft.operators.ordered import with_neighbors
+from lograft.operators.ordered import jumps
 from lograft.operators.records import render_list
 from lograft.sinks.topics import with_source, write_keyed
 from lograft.sources import tables
@@ -120,12 +120,11 @@ def producer_retries(spark: SparkSession, folder: str, within_seconds: int = 5)
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of missing offsets between the first and last offset present."""
     pos = tables.log_records(spark, folder).select(*POSITION).distinct()
-    n = with_neighbors(pos, ("topic", "partition"), "offset", OFFSET_BUCKET, prev=None, next_="next")
-    return n.where(F.col("next") > F.col("offset") + 1).select(
+    return jumps(pos, ("topic", "partition"), "offset", OFFSET_BUCKET).select(
         "topic", "partition",
-        (F.col("offset") + 1).alias("gap_start"),
-        (F.col("next") - 1).alias("gap_end"),
-        (F.col("next") - F.col("offset") - 1).alias("missing"),
+        (F.col("before") + 1).alias("gap_start"),
+        (F.col("offset") - 1).alias("gap_end"),
+        (F.col("offset") - F.col("before") - 1).alias("missing"),
     )
 
 

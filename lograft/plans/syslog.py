@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lograft.functions import layouts as L
 from lograft.functions.grok import compile_pattern
@@ -52,37 +53,33 @@ CLOSE_RE = r"^Removed session ([0-9]+)\.\z"
 def syslog_session_durations(spark: SparkSession, folder: str) -> DataFrame:
     """Session open and close messages paired per host and session number.
 
+    One scan marks every line as an open (it names a user) or a close.
     Session numbers are unique per host, so each (host, session) group holds
-    a handful of rows and the join between opens and closes is balanced.
+    a handful of rows.  A number beyond a bigint names no session.
     """
     # Earliest opens and closes are minima, which copies of a record cannot
     # change, so lines are parsed map-side and never deduplicated.
     s = common.syslog(spark, folder, dedup=False).where(F.col("matched") & F.col("event_time").isNotNull())
-    opens = s.where(F.col("message").rlike(OPEN_RE)).select(
+    opens = F.col("message").rlike(OPEN_RE)
+    marks = s.where(opens | F.col("message").rlike(CLOSE_RE)).select(
         "host",
-        F.regexp_extract("message", OPEN_RE, 1).try_cast("bigint").alias("session_id"),
-        F.regexp_extract("message", OPEN_RE, 2).alias("user"),
+        F.regexp_extract("message", " session ([0-9]+)", 1).try_cast("bigint").alias("session_id"),
+        F.when(opens, F.regexp_extract("message", OPEN_RE, 2)).alias("user"),
         "event_time",
+    ).where(F.col("session_id").isNotNull())
+    first_open = F.min(F.when(F.col("user").isNotNull(), F.struct("event_time", "user")))
+    paired = (
+        marks.withColumn("o", first_open.over(Window.partitionBy("host", "session_id")))
+        .where(F.col("o").isNotNull())
+        .groupBy("host", "session_id")
+        .agg(
+            F.min("o").alias("o"),
+            F.min(F.when(F.col("user").isNull() & (F.col("event_time") >= F.col("o.event_time")), F.col("event_time"))).alias("closed_at"),
+        )
     )
-    closes = s.where(F.col("message").rlike(CLOSE_RE)).select(
-        F.col("host").alias("c_host"),
-        F.regexp_extract("message", CLOSE_RE, 1).try_cast("bigint").alias("c_session"),
-        F.col("event_time").alias("closed_at"),
-    )
-    first_open = opens.groupBy("host", "session_id").agg(F.min(F.struct("event_time", "user")).alias("o")).select(
-        "host", "session_id", F.col("o.user").alias("user"), F.col("o.event_time").alias("opened_at")
-    )
-    j = first_open.join(
-        closes,
-        (first_open["host"] == closes["c_host"])
-        & (first_open["session_id"] == closes["c_session"])
-        & (closes["closed_at"] >= first_open["opened_at"]),
-        "left",
-    )
-    paired = j.groupBy("host", "session_id", "user", "opened_at").agg(F.min("closed_at").alias("closed_at"))
     return paired.select(
-        "host", "session_id", "user", "opened_at", "closed_at",
-        seconds_between("closed_at", "opened_at").alias("duration_seconds"),
+        "host", "session_id", F.col("o.user").alias("user"), F.col("o.event_time").alias("opened_at"), "closed_at",
+        seconds_between("closed_at", "o.event_time").alias("duration_seconds"),
     )
 
 

@@ -1,8 +1,8 @@
 """Reading the record, changelog and log-file tables from a folder of Parquet.
 
 A folder holds ``log_records.parquet`` (topic records), ``device_changes.parquet``
-(the device table's changelog) and ``access_files.parquet`` (lines of closed
-web access log files).  Readers only select and filter, so Spark pushes the
+(the device table's changelog), ``access_files.parquet`` (lines of closed web
+access log files) and ``firewall_rules.parquet`` (the rules defined on each firewall).  Readers only select and filter, so Spark pushes the
 topic filter and the column list into the Parquet scan.
 """
 

@@ -58,25 +58,32 @@ def app_log_stream(records: DataFrame) -> DataFrame:
     return lines(distinct_stream(records)).select(*SRC, "record_ts", "line", *[c.alias(n) for n, c in cols.items()])
 
 
-def observe_progress(records: DataFrame, name: str = "progress") -> DataFrame:
-    """Attach a per-batch metric: records read and the last offset seen.
-
-    It is computed before any filter, so empty and unparseable records
-    count.  Read it from ``query.lastProgress["observedMetrics"]``.
+def observe_progress(records: DataFrame, partitions: int, name: str = "progress") -> DataFrame:
+    """Attach per-batch metrics: records read and the last offset of every partition.
+
+    They are computed before any filter, so empty and unparseable records
+    count.  Read them from ``query.lastProgress["observedMetrics"]``: the
+    offset of partition 3 is ``last_offset_3``, NULL if the batch held none of
+    its records.  ``partitions`` is the topic's number of partitions;
+    ``last_partition`` shows when the topic has grown beyond it.
     """
-    return records.observe(name, F.count(F.lit(1)).alias("records"), F.max("offset").alias("last_offset"))
+    last = [F.max(F.when(F.col("partition") == i, F.col("offset"))).alias(f"last_offset_{i}") for i in range(partitions)]
+    return records.observe(name, F.count(F.lit(1)).alias("records"), F.max("partition").alias("last_partition"), *last)
 
 
 def _trigger(available_now: bool):
     return {"availableNow": True} if available_now else None
 
 
-def start_forward(spark: SparkSession, source, sink, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+def start_forward(
+    spark: SparkSession, source, sink, checkpoint: str, available_now: bool = False, partitions: int = 16
+) -> StreamingQuery:
     """Forward the address and message of every matching ``events`` line.
 
-    Each value goes as a keyless record to topic ``error``, partition 0.
+    Each value goes as a keyless record to topic ``error``, partition 0.  The
+    last offset read of each of the topic's ``partitions`` is reported per batch.
     """
-    records = observe_progress(read_topic(spark, source, "events"))
+    records = observe_progress(read_topic(spark, source, "events"), partitions)
     out = applog.forward_records(app_log_stream(records))
     return write_partition(out, sink, "error", 0, "value", checkpoint, _trigger(available_now))
 

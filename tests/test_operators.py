@@ -7,25 +7,24 @@ from pyspark.sql import functions as F
 from lograft.functions.text import literal_split
 from lograft.operators.devices import compact, latest_table, rejected_changes, table_history
 from lograft.operators.graph import connected_components
-from lograft.operators.ordered import top_k_per_group, with_neighbors
+from lograft.operators.ordered import jumps, runs, top_k_per_group
 from lograft.operators.records import format_delimited, render_list
-from lograft.plans.access import sessions
 
 
-def test_neighbors_across_buckets(spark):
+def test_jumps_within_and_across_buckets(spark):
     rnd = random.Random(7)
-    rows = [(k, rnd.randrange(0, 5000)) for k in "abc" for _ in range(300)]
-    rows = list({r for r in rows})
-    df = spark.createDataFrame(rows, "k string, o long")
-    got = {(r.k, r.o): (r.prev, r.next) for r in with_neighbors(df, ["k"], "o", 97).collect()}
-    for k in "abc":
-        vals = sorted(o for kk, o in rows if kk == k)
-        for i, v in enumerate(vals):
-            exp = (vals[i - 1] if i else None, vals[i + 1] if i + 1 < len(vals) else None)
-            assert got[(k, v)] == exp
-
-
-def test_sessions_match_sequential_scan(spark):
+    rows = {(k, rnd.randrange(0, span)) for k, span in (("dense", 400), ("even", 5000), ("sparse", 10**6)) for _ in range(300)}
+    rows |= {("single", 5), ("edge", 96), ("edge", 97), ("edge", 194)}
+    df = spark.createDataFrame(list(rows), "k string, o long")
+    got = sorted((r.k, r.before, r.o) for r in jumps(df, ["k"], "o", 97).collect())
+    exp = []
+    for k in {k for k, _ in rows}:
+        values = sorted(o for kk, o in rows if kk == k)
+        exp += [(k, a, b) for a, b in zip(values, values[1:]) if b - a > 1]
+    assert got == sorted(exp)
+
+
+def test_runs_match_sequential_scan(spark):
     rnd = random.Random(3)
     rows = []
     for c in ("hot", "x", "y"):
@@ -33,18 +32,16 @@ def test_sessions_match_sequential_scan(spark):
         for _ in range(400 if c == "hot" else 40):
             t += rnd.choice([0, 5, 60, 1700, 1801, 3600 * 5])
             rows.append((c, t))
-    df = spark.createDataFrame(rows, "c string, s long").withColumn("ts", F.timestamp_seconds("s"))
-    got = sorted((r.c, r.s, int(r.session_start.timestamp())) for r in sessions(df, "c", "ts").collect())
+    df = spark.createDataFrame(rows, "c string, s long").withColumn("n", F.lit(1))
+    got = sorted(tuple(r) for r in runs(df, ["c"], "s", 1800, 6 * 3600, ["n"]).select("c", "first", "last", "n").collect())
     exp = []
     for c in ("hot", "x", "y"):
-        prev = start = None
         for s in sorted(s for cc, s in rows if cc == c):
-            if prev is None or s - prev > 1800:
-                start = s
-            exp.append((c, s, start))
-            prev = s
-    base = int(got[0][2] - [e for e in exp if e[:2] == got[0][:2]][0][2])
-    assert sorted((c, s, st + base) for c, s, st in exp) == got
+            if exp and exp[-1][0] == c and s - exp[-1][2] <= 1800:
+                exp[-1] = (c, exp[-1][1], s, exp[-1][3] + 1)
+            else:
+                exp.append((c, s, s, 1))
+    assert got == sorted(exp)
 
 
 def test_top_k_with_salting_equals_global_rank(spark):

@@ -30,9 +30,10 @@ def norm(rows):
     return sorted((tuple(v) for v in rows), key=lambda t: tuple((v is None, str(v)) for v in t))
 
 
-def live_table(folder):
+def device_versions(folder):
+    """Accepted changes of each device, oldest first."""
     t = pq.read_table(os.path.join(folder, "device_changes.parquet")).to_pylist()
-    seen, best = set(), {}
+    seen, out = set(), defaultdict(list)
     for r in t:
         k = (r["topic"], r["partition"], r["offset"])
         if k in seen or r["key"] is None:
@@ -46,10 +47,12 @@ def live_table(folder):
                 continue
             if not isinstance(obj, dict) or not isinstance(obj.get("familly"), str):
                 continue
-        key = r["key"].decode("utf-8", "replace")
-        if key not in best or (r["offset"], r["partition"]) > (best[key]["offset"], best[key]["partition"]):
-            best[key] = {**r, "familly": None if v is None else obj["familly"]}
-    return {k: r for k, r in best.items() if r["value"] is not None}
+        out[r["key"].decode("utf-8", "replace")].append({**r, "familly": None if v is None else obj["familly"]})
+    return {k: sorted(v, key=lambda r: (r["offset"], r["partition"])) for k, v in out.items()}
+
+
+def live_table(folder):
+    return {k: v[-1] for k, v in device_versions(folder).items() if v[-1]["value"] is not None}
 
 
 def firewall_rows(folder):
@@ -395,3 +398,106 @@ def test_host_rate_anomalies_match_robust_scores(spark, data_root):
                 exp.add((h, ts, n))
     got = {(r.host, aware(r.hour), r.records) for r in events.host_rate_anomalies(spark, folder).collect()}
     assert got == exp
+
+
+def relayed_rows(folder):
+    """Firewall attributes carried by envelopes: record, envelope, attributes."""
+    for r in bf.records(folder, "shipper"):
+        e = bf.parse_envelope(bf.line_of(r))
+        if e and e.get("program") == "fw-relay":
+            yield r, e, dict(bf.PAIR.findall(e.get("message") or ""))
+
+
+def test_rules_never_hit(spark, folder):
+    hit = {(dev, a.get("rule")) for _, (_, dev, a), _ in firewall_rows(folder)}
+    hit |= {(e.get("host"), a.get("rule")) for _, e, a in relayed_rows(folder)}
+    rules = {r["rule_id"]: r for r in pq.read_table(os.path.join(folder, "firewall_rules.parquet")).to_pylist()}
+    exp = [(i, r["device_ip"], r["rule"], r["rule_name"]) for i, r in rules.items() if (r["device_ip"], r["rule"]) not in hit]
+    assert 0 < len(exp) < len(rules)
+    assert rows_of(firewall.rule_catalogue_coverage(spark, folder)) == norm(exp)
+
+
+def test_restated_lines(spark, folder):
+    versions, table = device_versions(folder), live_table(folder)
+    sent = [("fwlogs", r, date, dev, a) for r, (date, dev, a), _ in firewall_rows(folder)]
+    sent += [("shipper", r, e.get("timestamp"), e.get("host"), a) for r, e, a in relayed_rows(folder)]
+    exp = []
+    for topic, r, date, dev, a in sent:
+        known = [v for v in versions.get(dev, []) if v["timestamp"] <= r["timestamp"]]
+        old = known[-1]["familly"] if known and known[-1]["value"] is not None else "?"
+        new = table[dev]["familly"] if dev in table else "?"
+        if old != new:
+            lines = [" | ".join("?" if x is None else x for x in (date, kind, "?", dev, "?", a.get("src", "?"), a.get("dst", "?"), "?", "?", a.get("Action", "?")))
+                     for kind in (old, new)]
+            exp.append((topic, r["partition"], r["offset"], dev, *lines))
+    assert rows_of(firewall.restate_firewall_lines(spark, folder)) == norm(exp)
+
+
+def test_address_activity(spark, folder):
+    seen = defaultdict(lambda: [0, 0, 0, 0, []])
+    for _, (_, _, a), et in firewall_rows(folder):
+        if a.get("src"):
+            s, act = seen[a["src"]], a.get("Action", "").lower()
+            s[0] += act == "accept"
+            s[1] += act in ("drop", "reject")
+            s[4].append(et)
+    for x in pq.read_table(os.path.join(folder, "access_files.parquet")).to_pylist():
+        p = bf.parse_access(x["line"])
+        if p:
+            s = seen[p[0]]
+            s[2] += 1
+            s[3] += p[6] >= 400
+            s[4].append(dt.datetime.strptime(p[2], "%d/%b/%Y:%H:%M:%S %z").astimezone(UTC) if p[2][3:6] in bf.MONTHS else None)
+    exp = []
+    for k, s in seen.items():
+        times = [t for t in s[4] if t is not None]
+        exp.append((k, *s[:4], min(times, default=None), max(times, default=None)))
+    got = [(*r[:5], aware(r.first_seen), aware(r.last_seen)) for r in firewall.address_activity(spark, folder).collect()]
+    assert norm(got) == norm(exp)
+
+
+def test_action_rule_and_scan_counts(spark, folder):
+    table = live_table(folder)
+    actions, rules, scans = Counter(), defaultdict(list), defaultdict(list)
+    for _, (_, dev, a), et in firewall_rows(folder):
+        actions[(table[dev]["familly"] if dev in table else "?", a.get("Action", "?"), utc_day(et))] += 1
+        rules[(dev, a.get("rule_uid"), a.get("rule_name"), a.get("Action"))].append(et)
+        if a.get("Action", "").lower() in ("drop", "reject") and "src" in a and et is not None:
+            scans[(a["src"], utc_day(et))].append(a.get("service"))
+    assert rows_of(firewall.firewall_action_summary(spark, folder)) == norm((*k, n) for k, n in actions.items())
+    exp = []
+    for k, v in rules.items():
+        times = [t for t in v if t is not None]
+        exp.append((*k, len(v), min(times, default=None), max(times, default=None)))
+    got = [(*r[:5], aware(r.first_seen), aware(r.last_seen)) for r in firewall.firewall_rule_hits(spark, folder).collect()]
+    assert norm(got) == norm(exp)
+    found = [(*k, len(set(v) - {None}), len(v)) for k, v in scans.items()]
+    assert rows_of(firewall.port_scan_suspects(spark, folder, 2)) == norm(r for r in found if r[2] >= 2)
+
+
+def test_rejects_programs_and_field_counts(spark, folder):
+    lines = [(r["partition"], r["offset"], bf.line_of(r)) for r in bf.records(folder, "fwlogs")]
+    assert rows_of(firewall.firewall_rejects(spark, folder)) == norm(x for x in lines if x[2] and not bf.parse_fw(x[2]))
+    programs = defaultdict(lambda: [0, 0])
+    for r in bf.records(folder, "syslog"):
+        p = bf.parse_syslog(bf.line_of(r))
+        if p:
+            n = programs[(p[1], p[2], utc_day(bf.syslog_time(p[0], r["timestamp"])))]
+            n[0] += 1
+            n[1] += p[3] is not None
+    assert rows_of(syslog.syslog_program_counts(spark, folder)) == norm((*k, *n) for k, n in programs.items())
+    fields = defaultdict(lambda: [0, 0])
+    for r in bf.records(folder, "pipes"):
+        f = (bf.line_of(r) or "").split("|")
+        fields[len(f)][0] += 1
+        fields[len(f)][1] += any(x.strip(" ") == "" for x in f)
+    assert rows_of(records.delimited_field_profile(spark, folder)) == norm((k, *n) for k, n in fields.items())
+
+
+def test_daily_sessions_sum_up_the_sessions(spark, folder):
+    days = defaultdict(list)
+    for s in syslog.syslog_session_durations(spark, folder).collect():
+        days[(s.user, s.opened_at.date())].append(s)
+    exp = [(*k, len(v), len({s.host for s in v}), sum(s.closed_at is not None for s in v), float(sum(s.duration_seconds or 0 for s in v)))
+           for k, v in days.items()]
+    assert rows_of(syslog.user_sessions_daily(spark, folder)) == norm(exp)

@@ -269,7 +269,10 @@ def test_forward_stream_reports_progress_before_filters(spark, folder, work):
     metrics = [p["observedMetrics"]["progress"] for p in q.recentProgress if p.get("observedMetrics")]
     events = [r for r in pq.read_table(os.path.join(folder, "log_records.parquet")).to_pylist() if r["topic"] == "events"]
     assert sum(m["records"] for m in metrics) == len(events)
-    assert max(m["last_offset"] for m in metrics if m["last_offset"] is not None) == max(r["offset"] for r in events)
+    for p in {r["partition"] for r in events}:
+        last = [m[f"last_offset_{p}"] for m in metrics if m[f"last_offset_{p}"] is not None]
+        assert max(last) == max(r["offset"] for r in events if r["partition"] == p)
+    assert max(m["last_partition"] for m in metrics if m["last_partition"] is not None) == max(r["partition"] for r in events)
 
 
 def test_keyed_publish_stream_restart_equals_batch(spark, folder, work):
