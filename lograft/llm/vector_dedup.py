@@ -14,32 +14,50 @@ from lograft.llm.vectors import matrix, norms, usable
 from lograft.operators.graph import connected_components
 from lograft.session import stored
 
+#: Nodes whose links are compared with the true ones, and the widest beam that costs less than comparing with a whole shard.
+SAMPLE, WIDEST = 256, 256
 
-def linked_nodes(graph: Graph, m: np.ndarray, q: np.ndarray, least: float, own: bool) -> Iterator[tuple[int, np.ndarray]]:
-    """For each query with links, its place and some of the nodes it links to.
 
-    ``own`` says that query i is node i.  Then every search is audited: it
-    must return the node itself or one linked to it.  Searches that return
-    neither are repeated with beams twice as wide, up to the whole graph.
-    Queries from elsewhere run with the beam that passed the graph's audit.
+def audited_width(graph: Graph, m: np.ndarray, least: float) -> int:
+    """The beam with which searches return every link of a sample of nodes.
+
+    The links of the sample are known from comparing it with the whole graph.
+    Where a beam of ``WIDEST`` still misses one, the width is the graph's
+    size, which stands for comparing with every node.
+    """
+    some = np.unique(np.linspace(0, len(m) - 1, SAMPLE).astype(int))
+    linked = m[some] @ m.T >= least
+    width = 32
+    while width <= min(WIDEST, len(m) - 1):
+        near, _ = graph.search(m[some], width)
+        seen = np.zeros(linked.shape, dtype=bool)
+        row, place = np.nonzero(near >= 0)
+        seen[row, near[row, place]] = True
+        full = (linked & seen).sum(axis=1) >= width  # such searches go on over the whole graph
+        if not (linked & ~seen)[~full].any():
+            return width
+        width *= 2
+    return len(m)
+
+
+def linked_nodes(graph: Graph, m: np.ndarray, q: np.ndarray, least: float, width: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each query with links, its place and the nodes it links to.
+
+    A query whose whole beam is linked may have more links outside it, so it
+    is compared with every node.
     """
     for at in range(0, len(q), BATCH):
-        todo, width = np.arange(at, min(at + BATCH, len(q))), 32
-        while len(todo):
-            near, _ = graph.search(q[todo], min(width, len(m)))
-            cos = np.where(near >= 0, np.einsum("ijk,ik->ij", m[near], q[todo]), -1.0)
-            self_found = near == todo[:, None] if own else np.zeros(near.shape, dtype=bool)
-            hit = (cos >= least) & ~self_found
-            for i in np.flatnonzero(hit.any(axis=1)):
+        todo = np.arange(at, min(at + BATCH, len(q)))
+        if width < len(m):
+            near, _ = graph.search(q[todo], width)
+            hit = (near >= 0) & (np.einsum("ijk,ik->ij", m[near], q[todo]) >= least)
+            full = hit.all(axis=1)
+            for i in np.flatnonzero(hit.any(axis=1) & ~full):
                 yield int(todo[i]), near[i][hit[i]]
-            done = hit.any(axis=1) | self_found.any(axis=1) if own else np.ones(len(todo), dtype=bool)
-            todo, width = todo[~done], width * 2
-            if len(todo) and width > 2 * len(m):  # not reachable in the graph at all
-                for i in todo:
-                    others = np.flatnonzero(m @ q[i] >= least)
-                    if len(others := others[others != i]):
-                        yield int(i), others
-                break
+            todo = todo[full]
+        close = q[todo] @ m.T >= least
+        for i in np.flatnonzero(close.any(axis=1)):
+            yield int(todo[i]), np.flatnonzero(close[i])
 
 
 def local_groups(n: int, links: Iterator[tuple[int, np.ndarray]]) -> np.ndarray:
@@ -53,7 +71,7 @@ def local_groups(n: int, links: Iterator[tuple[int, np.ndarray]]) -> np.ndarray:
         return i
 
     for i, others in links:
-        for j in others:
+        for j in np.unique(root[others]):  # few, once a large group has formed
             a, b = find(i), find(int(j))
             root[max(a, b)] = min(a, b)
     return np.array([find(i) for i in range(n)], dtype=np.int64)
@@ -72,8 +90,8 @@ def near_duplicate_vectors(
     Equal vectors of a label are first merged into one with a count, so a
     vector that a third of the table repeats is one node.  Each label is dealt
     into shards of about ``shard_rows`` vectors with a graph each.  Every
-    vector searches its own shard's graph, then those of the label's other
-    shards.  Links found join vectors into groups, and inside the groups all
+    vector searches its own shard's graph with a beam that finds all links of
+    a sample, then those of the label's other shards.  Links found join vectors into groups, and inside the groups all
     cosines are computed exactly.  Groups of different shards are joined last.
 
     Returns ``vec_id, n_links, component_id, kept``, one row per input row:
@@ -100,7 +118,8 @@ def near_duplicate_vectors(
         m = matrix(part["embedding"])
         m /= norms(m)[:, None]
         graph = Graph(m).build(32)
-        group = local_groups(len(m), linked_nodes(graph, m, m, least, True))
+        width = audited_width(graph, m, least)
+        group = local_groups(len(m), linked_nodes(graph, m, m, least, width))
         linked = np.zeros(len(m), dtype=np.int64)
         copies = part["copies"].to_numpy()
         for members in _groups(group):
@@ -129,7 +148,7 @@ def near_duplicate_vectors(
             links = np.array([np.frombuffer(b, dtype=np.int32).reshape(-1, 2 * DEGREE) for b in shard["links"]]).transpose(1, 0, 2)
             roots, copies, ids = shard["root"].to_numpy(), shard["copies"].to_numpy(), ask["node"].to_numpy()
             members = pd.Series(np.arange(len(m))).groupby(roots).indices
-            for i, near in linked_nodes(Graph(m, links), m, q, least, False):
+            for i, near in linked_nodes(Graph(m, links), m, q, least, 32):
                 for root in np.unique(roots[near]):
                     some = members[root]
                     found.append((ids[i], root, int(copies[some][m[some] @ q[i] >= least].sum())))

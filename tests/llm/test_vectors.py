@@ -61,3 +61,16 @@ def test_duplicate_vectors_equal_brute_force(spark, rows, shard_rows):
     assert [got[i].component_id for i in range(len(rows))] == root.tolist()
     assert all(got[i[0]].n_links == 0 for i in ODD) and len(got) == len(rows) + len(ODD)
     assert near_duplicate_vectors(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("shard_rows", [8192])
+def test_clumps_joined_by_their_farthest_links_are_one_group(spark, shard_rows):
+    rng = np.random.default_rng(5)
+    angle = np.concatenate([rng.uniform(0, 0.04, 150), rng.uniform(0.2, 0.24, 150), rng.uniform(0.9, 0.94, 150)])
+    m = np.stack([np.cos(angle), np.sin(angle), *rng.normal(0, 0.001, (6, len(angle)))], axis=1)
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(m)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r for r in near_duplicate_vectors(df, shard_rows=shard_rows).collect()}
+    linked = cosines([(i, v) for i, v in enumerate(m)]) >= 0.98
+    assert linked[:150, 150:300].any()
+    assert [got[i].n_links for i in range(len(m))] == (linked.sum(axis=1) - 1).tolist()
+    assert [got[i].component_id for i in range(len(m))] == [0] * 300 + [300] * 150
