@@ -89,9 +89,9 @@ def near_duplicate_vectors(
 
     Equal vectors of a label are first merged into one with a count, so a
     vector that a third of the table repeats is one node.  Each label is dealt
-    into shards of about ``shard_rows`` vectors with a graph each.  Every
-    vector searches its own shard's graph with a beam that finds all links of
-    a sample, then those of the label's other shards.  Links found join vectors into groups, and inside the groups all
+    into shards of about ``shard_rows`` vectors with a graph each, and the beam
+    that finds all links of a sample is kept with the graph.  Every vector
+    searches its own shard's graph, then those of the label's other shards.  Links found join vectors into groups, and inside the groups all
     cosines are computed exactly.  Groups of different shards are joined last.
 
     Returns ``vec_id, n_links, component_id, kept``, one row per input row:
@@ -130,9 +130,10 @@ def near_duplicate_vectors(
                 linked[some] = close @ copies[members] - 1
         part["n_links"], part["root"] = linked, part["node"].to_numpy()[group]
         part["links"] = [graph.links[:, i].tobytes() for i in range(len(m))]
+        part["width"] = width
         return part
 
-    schema = "label string, embedding array<double>, node long, copies long, shards int, shard int, n_links long, root long, links binary"
+    schema = "label string, embedding array<double>, node long, copies long, shards int, shard int, n_links long, root long, links binary, width int"
     built = stored(dealt.groupBy("label", "shard").applyInPandas(build, schema))
 
     others = F.explode(F.filter(F.sequence(F.lit(0), F.col("shards") - 1), lambda s: s != F.col("shard")))
@@ -148,7 +149,7 @@ def near_duplicate_vectors(
             links = np.array([np.frombuffer(b, dtype=np.int32).reshape(-1, 2 * DEGREE) for b in shard["links"]]).transpose(1, 0, 2)
             roots, copies, ids = shard["root"].to_numpy(), shard["copies"].to_numpy(), ask["node"].to_numpy()
             members = pd.Series(np.arange(len(m))).groupby(roots).indices
-            for i, near in linked_nodes(Graph(m, links), m, q, least, 32):
+            for i, near in linked_nodes(Graph(m, links), m, q, least, int(shard["width"].iloc[0])):
                 for root in np.unique(roots[near]):
                     some = members[root]
                     found.append((ids[i], root, int(copies[some][m[some] @ q[i] >= least].sum())))

@@ -63,7 +63,7 @@ def test_duplicate_vectors_equal_brute_force(spark, rows, shard_rows):
     assert near_duplicate_vectors(df.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("shard_rows", [8192])
+@pytest.mark.parametrize("shard_rows", [8192, 150])
 def test_clumps_joined_by_their_farthest_links_are_one_group(spark, shard_rows):
     rng = np.random.default_rng(5)
     angle = np.concatenate([rng.uniform(0, 0.04, 150), rng.uniform(0.2, 0.24, 150), rng.uniform(0.9, 0.94, 150)])
