@@ -15,6 +15,8 @@ from lograft.session import stored
 SLOTS = 1 << 15
 #: Posteriors are kept to hundredths, so documents fall into a bounded number of cells.
 STEP = 100
+#: The part of a pure domain's labelled documents whose traces of other domains count as none.
+TRACED = 0.99
 
 
 def _with_words(docs: DataFrame, text_col: str) -> DataFrame:
@@ -24,11 +26,14 @@ def _with_words(docs: DataFrame, text_col: str) -> DataFrame:
     return HashingTF(numFeatures=SLOTS, binary=True, inputCol="words", outputCol="bag").transform(df).drop("words")
 
 
-def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], sample_rows: int = 10_000) -> LogisticRegressionModel | None:
-    """A classifier of words, learned from ``labelled`` (``doc_id, domain``).
+def fit_domains(
+    docs: DataFrame, labelled: DataFrame, domains: list[str], pure: str | None = None, sample_rows: int = 10_000
+) -> tuple[LogisticRegressionModel | None, float]:
+    """A classifier of words, learned from ``labelled`` (``doc_id, domain``), and its trace.
 
     It learns from at most ``sample_rows`` labelled documents, chosen by a
-    hash of the id.  None if fewer than two domains have documents.
+    hash of the id.  None if fewer than two domains have documents.  The trace
+    is how much of the other domains it sees in documents labelled ``pure``.
     """
     known = labelled.where(F.col("domain").isin(domains) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min("domain").alias("domain"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
@@ -36,8 +41,15 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], sample
     taught = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # bounded by sample_rows
     rows = stored(_with_words(taught, "text").select("bag", number.cast("double").alias("label")))
     if rows.select("label").distinct().count() < 2:
-        return None
-    return LogisticRegression(featuresCol="bag", maxIter=40, regParam=0.01, elasticNetParam=1.0, family="multinomial").fit(rows)
+        return None, 0.0
+    model = LogisticRegression(featuresCol="bag", maxIter=40, regParam=0.01, elasticNetParam=1.0, family="multinomial").fit(rows)
+    if pure is None:
+        return model, 0.0
+    k = domains.index(pure)
+    if k >= model.numClasses:
+        return model, 0.0
+    others = 1 - vector_to_array("probability")[k]
+    return model, model.transform(rows.where(F.col("label") == k)).agg(F.percentile(others, F.lit(TRACED))).first()[0] or 0.0
 
 
 def _rate(posterior: Column, errors: list[list[float]], most: float) -> Column:
@@ -77,7 +89,7 @@ def fit_rates(scored: DataFrame, targets: Mapping[str, float], most: float, step
     return errors
 
 
-def mix_documents(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], most: float = 1.0) -> DataFrame:
+def mix_documents(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], most: float = 1.0, pure: str | None = None) -> DataFrame:
     """Give every document the rate at which to draw it for a target mixture.
 
     ``docs`` holds ``doc_id`` and ``text``; ``labelled`` gives the domain of
@@ -85,6 +97,12 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, fl
     their shares of all tokens.  A document belongs to each domain to the
     degree its words suggest, so no hard assignment is needed.
 
+    The classifier sees a trace of every domain in any text.  For the domain
+    named ``pure`` that trace is measured on its labelled documents, and a
+    document with no more of the other domains than that belongs to it alone.
+    With all of the target on ``pure``, such documents are drawn at the full
+    rate, however rare the other domains are.
+
     Returns ``doc_id, tokens, posterior, rate, copies``, one row per input
     row.  ``posterior`` follows the order of ``targets``.  ``copies`` rounds
     the rate by a hash of the id and text, so that over many documents the
@@ -94,7 +112,7 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, fl
     """
     domains = list(targets)
     rows = docs.select("doc_id", "text")
-    model = fit_domains(rows, labelled, domains)
+    model, trace = fit_domains(rows, labelled, domains, pure)
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / F.lit(float(1 << 20))
     words = _with_words(rows.withColumn("draw", draw), "text")
     if model is None:
@@ -102,7 +120,11 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, fl
     else:
         given = F.transform(vector_to_array("probability"), lambda p: F.round(p * STEP) / STEP)
         spare = F.array_repeat(F.lit(0.0), len(domains) - model.numClasses)
-        scored = stored(model.transform(words).select("doc_id", "tokens", "draw", F.concat(given, spare).alias("posterior")))
+        posterior = F.concat(given, spare)
+        if pure is not None and domains.index(pure) < model.numClasses:
+            alone = F.array(*[F.lit(float(d == pure)) for d in domains])
+            posterior = F.when(1 - vector_to_array("probability")[domains.index(pure)] <= trace, alone).otherwise(posterior)
+        scored = stored(model.transform(words).select("doc_id", "tokens", "draw", posterior.alias("posterior")))
         errors = fit_rates(scored, targets, most)
     return scored.withColumn("rate", _rate(F.col("posterior"), errors, most)).select(
         "doc_id", "tokens", "posterior", "rate", F.floor(F.col("rate") + F.col("draw")).cast("int").alias("copies")
