@@ -1,7 +1,7 @@
 """The operators applied to whole tables of a folder.
 
 Each query takes a session and the folder of the Parquet tables ``documents``,
-``embeddings``, ``pages`` and ``labels``.
+``embeddings``, ``pages``, ``benchmark`` and ``labels``.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lograft.llm import language, mixing, neighbours, packing, passages, personal, reputation, sharding, text_dedup, tokens, vector_dedup
+from lograft.llm import language, mixing, neighbours, packing, passages, personal, quality, reputation, resampling, sharding, text_dedup, tokens, vector_dedup
 from lograft.sources.tables import read_table
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -94,3 +94,14 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[count(k).alias(f"n_{k}") for k in personal.KINDS],
         F.sha2(listed("plain_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"),
     )
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words look like the benchmark's."""
+    found = resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document, and whether it passes the quality rules."""
+    return quality.judge_documents(read_table(spark, folder, "documents"))
