@@ -10,7 +10,7 @@ All regular expressions are literals; Spark compiles each once per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +22,7 @@ from lograft.functions.grok import (
     PatternLibrary,
 )
 from lograft.functions.syslog_codes import priority_parts
-from lograft.functions.text import as_col, is_json_object, literal_split
+from lograft.functions.text import as_col, closed_json, literal_split, text_mark
 
 # Separator for splitting the groups of one anchored match into an array;
 # it cannot occur in the digit-and-punctuation texts it is used on.
@@ -295,23 +295,15 @@ def trim_spaces(c: Column) -> Column:
 
 # ---------------------------------------------------------------- envelope
 
-ENVELOPE_SCHEMA = T.StructType([
-    T.StructField("logsource", T.StringType()),
-    T.StructField("program", T.StringType()),
-    T.StructField("host", T.StringType()),
-    T.StructField("priority", T.IntegerType()),
-    T.StructField("timestamp", T.StringType()),
-    T.StructField("severity_label", T.StringType()),
-    T.StructField("@version", T.StringType()),
-    T.StructField("message", T.StringType()),
-    T.StructField("@timestamp", T.StringType()),
-    T.StructField("facility", T.IntegerType()),
-    T.StructField("severity", T.IntegerType()),
-    T.StructField("facility_label", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
-])
-
-ENVELOPE_FIELDS = tuple(f.name for f in ENVELOPE_SCHEMA.fields if f.name != "_corrupt")
+ENVELOPE_FIELDS = (
+    "logsource", "program", "host", "priority", "timestamp", "severity_label",
+    "@version", "message", "@timestamp", "facility", "severity", "facility_label",
+)
+ENVELOPE_NUMBERS = ("priority", "facility", "severity")
+# Numbers are read as they are written, so that a quoted one can be told from a number.
+_ENVELOPES = T.ArrayType(T.StructType([
+    T.StructField(f, T.VariantType() if f in ENVELOPE_NUMBERS else T.StringType()) for f in ENVELOPE_FIELDS
+]))
 
 # ISO-8601 with optional fraction and zone; no zone means UTC.
 ISO_TIME = TimeFormat(
@@ -329,29 +321,31 @@ def iso_instant(text: str | Column) -> Column:
 
 
 def envelope_struct(line: str | Column) -> Column:
-    """The envelope parsed with ``from_json``; NULL for NULL or empty text.
+    """The twelve fields of an envelope, or NULL if the text is no valid one; the JSON is parsed once.
 
-    Text that is not exactly one JSON object is read as a broken one.
+    Valid is exactly one JSON object whose numbers are whole JSON numbers of
+    32 bits.  Missing fields are NULL.
     """
-    options = {
-        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
-        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
-    }
-    return F.from_json(F.when(is_json_object(line), as_col(line)).otherwise(F.when(F.length(as_col(line)) > 0, "{")), ENVELOPE_SCHEMA, options)
+    text = as_col(line)
+    mark = text_mark(text)
+    end = F.concat(F.lit('{"host":"'), mark, F.lit('"}'))
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+    def checked(parsed: Column) -> Column:
+        first = F.get(parsed, 0)
+        valid = (F.size(parsed) == 2) & (F.get(parsed, 1)["host"] == mark) & first.isNotNull()
+        for f in ENVELOPE_NUMBERS:
+            kind = F.schema_of_variant(first[f])
+            valid &= first[f].isNull() | (kind == "VOID") | ((kind == "BIGINT") & F.try_variant_get(first[f], "$", "int").isNotNull())
+        value = lambda f: F.try_variant_get(first[f], "$", "int") if f in ENVELOPE_NUMBERS else first[f]
+        return F.when(valid, F.struct(*[value(f).alias(f) for f in ENVELOPE_FIELDS]))
 
-def envelope_fields(env: Column) -> dict[str, Column]:
-    """``corrupt`` and the twelve fields of a parsed envelope column.
+    return bind(F.from_json(closed_json(text, end), _ENVELOPES, options), checked)
 
-    ``corrupt`` is true for a NULL or empty value, text that is not one JSON
-    object, and a field of the wrong JSON type (such as a quoted priority).
-    Missing fields are NULL and do not make a record corrupt.
-    """
-    corrupt = env.isNull() | env["_corrupt"].isNotNull()
-    out = {"corrupt": corrupt}
-    for f in ENVELOPE_FIELDS:
-        out[f] = F.when(~corrupt, env[f])
-    return out
+
+def envelope_fields(env: Column) -> dict[str, Column]:
+    """``corrupt`` and the twelve fields of a parsed envelope column."""
+    return {"corrupt": env.isNull(), **{f: env[f] for f in ENVELOPE_FIELDS}}
 
 
 def envelope_columns(line: str | Column) -> dict[str, Column]:
@@ -359,6 +353,15 @@ def envelope_columns(line: str | Column) -> dict[str, Column]:
     return envelope_fields(envelope_struct(line))
 
 
+def add_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is computed once a row, whatever later steps read or filter.
+
+    The optimizer copies the expression of a plain column into filters and
+    into every place that reads it.  It cannot do so across a generator.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def priority_columns(priority: str | Column) -> dict[str, Column]:
     return priority_parts(priority)
 

@@ -40,18 +40,34 @@ def is_null_or_empty(c: str | Column) -> Column:
     return col.isNull() | (F.octet_length(col) == 0)
 
 
-def is_json_object(c: str | Column) -> Column:
-    """True when the text is one JSON object and nothing else.
+def closed_json(text: Column, end: Column) -> Column:
+    """An array of ``text`` and ``end``, which show whether a reader took in all of the text.
 
-    JSON readers stop after the first value.  Set inside an array and inside
-    an object, text that goes on after its first value breaks one of the two.
+    JSON readers stop after the first value, so ``{"a":1} rest`` would pass.
+    Inside an array, text after the first value breaks the array or keeps the
+    end out of second place.  Make ``end`` from :func:`text_mark`, which the
+    text itself cannot hold.
     """
+    return F.concat(F.lit("["), text, F.lit(","), end, F.lit("]"))
+
+
+def text_mark(text: Column) -> Column:
+    """The text's own checksum, as text."""
+    return F.xxhash64(text).cast("string")
+
+
+def json_object(c: str | Column) -> Column:
+    """The text as a VARIANT if it is one JSON object and nothing else, else NULL; parsed once."""
     text = as_col(c)
-    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    inside = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    first = F.schema_of_variant(F.variant_get(alone, "$[0]", "variant"))
-    single = F.variant_get(alone, "$[1]", "variant").isNull() & inside.isNotNull()
-    return F.coalesce(first.startswith("OBJECT<") & single, F.lit(False))
+    mark = text_mark(text)
+    both = F.array(F.try_parse_json(closed_json(text, mark)))
+
+    def first(v: Column) -> Column:
+        item = F.variant_get(v, "$[0]", "variant")
+        whole = F.try_variant_get(v, "$[1]", "string") == mark
+        return F.when(whole & F.schema_of_variant(item).startswith("OBJECT<"), item)
+
+    return F.get(F.transform(both, first), 0)
 
 
 def literal_split(c: str | Column, sep: str) -> Column:

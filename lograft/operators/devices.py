@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lograft.functions.text import decode_utf8, is_json_object
+from lograft.functions.layouts import add_once
+from lograft.functions.text import decode_utf8, json_object
 
 NULL_KEY, BAD_JSON, BAD_FAMILLY = "null_key", "bad_json", "bad_familly"
 
@@ -28,22 +29,21 @@ def classify_changes(changes: DataFrame) -> DataFrame:
     object whose ``familly`` is a JSON string) and otherwise says why the
     change is skipped: ``null_key``, ``bad_json`` or ``bad_familly``.
     """
-    d = changes.distinct()
     text = decode_utf8("value")
-    v = F.try_parse_json(text)
+    d = add_once(changes.distinct(), _json=json_object(text))
+    v = F.col("_json")
     fam = F.variant_get(v, "$.familly", "string")
-    is_object = is_json_object(text)
     fam_is_string = F.coalesce(F.schema_of_variant(F.variant_get(v, "$.familly", "variant")) == "STRING", F.lit(False))
     reason = (
         F.when(F.col("key").isNull(), F.lit(NULL_KEY))
         .when(F.col("value").isNull(), F.lit(None).cast("string"))
-        .when(~is_object, F.lit(BAD_JSON))
+        .when(v.isNull(), F.lit(BAD_JSON))
         .when(~fam_is_string, F.lit(BAD_FAMILLY))
     )
     return d.select(
         "key", "value", "topic", "partition", "offset", "timestamp",
         decode_utf8("key").alias("ipsource"),
-        F.when(F.col("value").isNotNull(), fam).alias("familly"),
+        fam.alias("familly"),
         F.col("value").isNull().alias("is_delete"),
         reason.alias("reason"),
         text.alias("raw"),

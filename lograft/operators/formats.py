@@ -8,6 +8,7 @@ Catalyst drops the extraction of any field the caller does not use.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lograft.functions import layouts as L
 from lograft.functions.grok import compile_pattern
@@ -51,7 +52,8 @@ def parse_firewall(df: DataFrame, col: str = "line") -> DataFrame:
 
 def parse_envelope(df: DataFrame, col: str = "line") -> DataFrame:
     """Shipper JSON envelopes: ``corrupt`` and the twelve fields."""
-    return add_columns(df, L.envelope_columns(col))
+    parsed = L.add_once(df, _env=L.envelope_struct(col))
+    return add_columns(parsed, L.envelope_fields(F.col("_env"))).drop("_env")
 
 
 def parse_logger_message(df: DataFrame, col: str = "message") -> DataFrame:
@@ -96,8 +98,6 @@ def normalize_time(
     layout that carries no offset (syslog): its wall time is read in that
     zone; by default it is read in UTC.  Impossible dates give NULL.
     """
-    from pyspark.sql import functions as F
-
     fmt = TIME_LAYOUTS[layout]
     t = fmt.instant(F.col(col), F.col(anchor) if anchor else None)
     if zone is not None:

@@ -83,10 +83,9 @@ def is_deny() -> Column:
 def envelopes(spark: SparkSession, folder: str, dedup: bool = True) -> DataFrame:
     """Distinct ``shipper`` records with the envelope fields and ``event_ts``.
 
-    The JSON is parsed once into a struct column and the fields are read
-    from it; ``event_ts`` is the ``@timestamp`` field as a UTC instant.
+    ``event_ts`` is the ``@timestamp`` field as a UTC instant.
     """
-    lines = topic_lines(spark, folder, "shipper", dedup=dedup).withColumn("_env", L.envelope_struct("line"))
+    lines = L.add_once(topic_lines(spark, folder, "shipper", dedup=dedup), _env=L.envelope_struct("line"))
     cols = L.envelope_fields(F.col("_env"))
     env = lines.select(*SRC, "record_ts", "line", *[c.alias(n) for n, c in cols.items()])
     return L.add_instant(env, "event_ts", F.col("@timestamp"), L.ISO_TIME)

@@ -64,11 +64,11 @@ def _stage_parse(d: DataFrame) -> DataFrame:
         "tagged": line.rlike(L.TAGGED_RE),
         "fwlogs": line.rlike(L.FIREWALL_RE),
     })
-    return d.select(
-        "*",
-        F.coalesce(m, F.lit(False)).alias("_m"),
-        F.when(topic == "shipper", L.envelope_struct(line)).alias("_env"),
-        F.when((topic == "pipes") & line.isNotNull(), L.pipe_fields(line)).alias("_pipes"),
+    return L.add_once(
+        d,
+        _m=F.coalesce(m, F.lit(False)),
+        _env=F.when(topic == "shipper", L.envelope_struct(line)),
+        _pipes=F.when((topic == "pipes") & line.isNotNull(), L.pipe_fields(line)),
     )
 
 
@@ -77,7 +77,7 @@ def _extract(regex: str, group: int) -> Column:
 
 
 def _env_ok() -> Column:
-    return F.col("_env").isNotNull() & F.col("_env._corrupt").isNull()
+    return F.col("_env").isNotNull()
 
 
 def _time_text(topic: Column) -> Column:

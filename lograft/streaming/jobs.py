@@ -323,7 +323,7 @@ def start_normalize_envelopes(
     bad record never stops the stream.
     """
     env = lines(distinct_stream(read_topic(spark, source, "shipper")))
-    env = env.withColumn("_env", L.envelope_struct("line"))
+    env = L.add_once(env, _env=L.envelope_struct("line"))
     fields = L.envelope_fields(F.col("_env"))
     parsed = env.select(*SRC, "record_ts", "line", *[c.alias(n) for n, c in fields.items()])
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lograft.functions import layouts as L
-from lograft.functions.text import is_json_object
+from lograft.functions.text import json_object
 from lograft.operators.devices import classify_changes
 
 # All texts here are made up for the tests.
@@ -17,7 +17,7 @@ NOT_ONE_OBJECT = [
 @pytest.mark.parametrize("text", NOT_ONE_OBJECT)
 def test_only_one_json_object_passes(spark, text):
     row = spark.createDataFrame([(text,)], "line string").select(
-        is_json_object("line").alias("one"), L.envelope_columns("line")["corrupt"].alias("corrupt")
+        json_object("line").isNotNull().alias("one"), L.envelope_columns("line")["corrupt"].alias("corrupt")
     ).first()
     assert (row.one, row.corrupt) == (False, True)
 
