@@ -6,8 +6,8 @@ key.  The latest change per key wins.
 
 Aggregations here use ``max_by``, which Spark computes partially before the
 shuffle, so a key with many changes costs one row per map task.  Joins to
-the table broadcast it only after a bounded row count proves it small, and
-fall back to a shuffle join (which AQE can split for a hot device) otherwise.
+the current table carry no hint: adaptive execution broadcasts it by its
+measured size or splits a hot device in a shuffle join.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from pyspark.sql.window import Window
 
 from lograft.functions.layouts import add_once
 from lograft.functions.text import decode_utf8, json_object
+from lograft.functions.timeparts import MICROS_PER_HOUR
+from lograft.operators.ordered import running
+from lograft.session import stored
 
 NULL_KEY, BAD_JSON, BAD_FAMILLY = "null_key", "bad_json", "bad_familly"
 
@@ -138,31 +141,34 @@ def enrich(
     return joined.withColumn(out, filled).drop("_dev_key", "_dev_val")
 
 
+AS_OF_HOURS = 1
+
+
 def enrich_as_of(
     df: DataFrame,
-    history: DataFrame,
+    changes: DataFrame,
     time_col: str = "event_time",
     left_on: str = "device_ip",
     out: str = "device_type",
     missing: str = "?",
 ) -> DataFrame:
-    """Label rows with the device type valid at ``time_col`` (an as-of join).
+    """Label each row with the type its device had at ``time_col``, as :func:`accepted_changes` tell it.
+
+    That is the change with the highest offset among those made until then, in
+    whatever order their times are.  Rows without a time, and devices that
+    were unknown or deleted then, get ``missing``.
 
-    Version intervals of one key do not overlap, so each row joins at most
-    one version: an equi-join on the address with a range condition, no
-    per-row search.
+    Rows and changes are merged into one stream in order of time, which carries
+    the last change forward.  Each hour of a device is a stream of its own that
+    opens with what was known before, so a busy device is many tasks.  ``df`` is
+    written to the scratch folder first, because it is read twice: pass only
+    the columns that are needed.
     """
-    h = history.select(
-        F.col("ipsource").alias("_h_key"),
-        F.col("familly").alias("_h_val"),
-        F.col("valid_from").alias("_h_from"),
-        F.col("valid_to").alias("_h_to"),
-    )
-    t = F.col(time_col)
-    cond: Column = (
-        (F.col(left_on) == F.col("_h_key"))
-        & (F.col("_h_from") <= t)
-        & (F.col("_h_to").isNull() | (t < F.col("_h_to")))
-    )
-    joined = df.join(h, cond, "left")
-    return joined.withColumn(out, F.coalesce(F.col("_h_val"), F.lit(missing))).drop("_h_key", "_h_val", "_h_from", "_h_to")
+    rows = stored(df.select(F.struct("*").alias("_row"), F.col(left_on).alias("_key"), F.unix_micros(time_col).alias("_at")))
+    timed = F.col("_key").isNotNull() & F.col("_at").isNotNull()
+    known = F.struct("offset", "partition", F.when(~F.col("is_delete"), F.col("familly")).alias("type"))
+    made = changes.select(F.col("ipsource").alias("_key"), F.unix_micros("timestamp").alias("_at"), known.alias("_known"))
+    stream = rows.where(timed).unionByName(made, allowMissingColumns=True).withColumn("_asks", F.col("_row").isNotNull())
+    told = running(stream, ["_key"], "_at", "_asks", AS_OF_HOURS * MICROS_PER_HOUR, _known=F.max).where("_asks")
+    both = told.select("_row", F.col("_known.type").alias("_type")).unionByName(rows.where(~timed).select("_row"), allowMissingColumns=True)
+    return both.select("_row.*", F.coalesce("_type", F.lit(missing)).alias(out))

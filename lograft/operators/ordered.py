@@ -64,6 +64,25 @@ def _joined(spans: DataFrame, keys: Sequence[str], gap: int, sums: Sequence[str]
     ).drop("_run")
 
 
+def running(df: DataFrame, keys: Sequence[str], order: str, tie: str, width: int, **values) -> DataFrame:
+    """Turn columns into running aggregates over the key's rows in order.
+
+    ``values`` maps a column to the function that aggregates it, which must
+    combine with itself as ``F.sum`` and ``F.max`` do.  A row's new value covers
+    all rows of its key up to and including its own, by ``order`` (an integer)
+    and then ``tie``.  Each bucket of ``width`` opens with what came before it,
+    so a key is as many tasks as it has buckets.  ``df`` is read twice, so
+    store it first if it is costly.
+    """
+    rows = df.withColumn("_bucket", _bucket(F.col(order), width)).withColumn("_opens", F.lit(False))
+    totals = rows.groupBy(*keys, "_bucket").agg(*[f(c).alias(c) for c, f in values.items()])
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    openings = totals.select(*keys, "_bucket", *[f(c).over(earlier).alias(c) for c, f in values.items()], F.lit(True).alias("_opens"))
+    so_far = Window.partitionBy(*keys, "_bucket").orderBy(F.desc("_opens"), order, tie).rowsBetween(Window.unboundedPreceding, 0)
+    columns = [values[c](c).over(so_far).alias(c) if c in values else c for c in df.columns]
+    return rows.unionByName(openings, allowMissingColumns=True).select(*columns, "_opens").where(~F.col("_opens")).drop("_opens")
+
+
 def top_k_per_group(
     df: DataFrame,
     group: Sequence[str],

@@ -44,15 +44,16 @@ def attribute_facts(df: DataFrame, *carry: str | Column) -> DataFrame:
     Taking the attributes out of the map lets copies of a record be removed
     on these few strings rather than on the whole payload.
     """
-    return df.select(*SRC, *carry, "date", "device_ip", *[attr(a).alias(c) for c, a in RECORD_ATTRIBUTES.items()])
+    host = "logsource" if "logsource" in df.columns else F.lit(None).cast("string").alias("logsource")
+    return df.select(*SRC, *carry, "date", "device_ip", host, *[attr(a).alias(c) for c, a in RECORD_ATTRIBUTES.items()])
 
 
 def ten_fields(df: DataFrame, fill_known: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """The ten output fields from :func:`attribute_facts` columns and ``device_type``.
 
     By default technology, host and ports are ``?``; ``fill_known`` takes
-    them from the attributes ``product``, ``s_port`` and ``service`` where
-    present.
+    them from the attributes ``product``, ``s_port`` and ``service`` and from
+    an envelope's ``logsource`` where present.
     """
     def a(c):
         return F.coalesce(F.col(c), F.lit(MISSING))
@@ -65,7 +66,7 @@ def ten_fields(df: DataFrame, fill_known: bool = False, carry: tuple[str, ...] =
         "device_type",
         (a("_product") if fill_known else q).alias("technology"),
         "device_ip",
-        q.alias("device_host"),
+        (a("logsource") if fill_known else q).alias("device_host"),
         a("_src").alias("src_ip"),
         a("_dst").alias("dst_ip"),
         (a("_s_port") if fill_known else q).alias("src_port"),
@@ -77,8 +78,7 @@ def ten_fields(df: DataFrame, fill_known: bool = False, carry: tuple[str, ...] =
 def normalize_firewall(spark: SparkSession, folder: str, fill_known: bool = False) -> DataFrame:
     """Matched firewall lines as ten-field records enriched with the device type.
 
-    Lines are parsed map-side and copies removed on the extracted fields;
-    the device table is broadcast when its size check allows.
+    Lines are parsed map-side and copies removed on the extracted fields.
     """
     fw = attribute_facts(common.matched_firewall(spark, folder, dedup=False)).distinct()
     enriched = dev.enrich(fw, device_table(spark, folder), "device_ip", "ipsource", "familly", "device_type", MISSING)
@@ -98,6 +98,7 @@ def relayed_lines(env: DataFrame) -> DataFrame:
         "record_ts",
         F.col("timestamp").alias("date"),
         F.col("host").alias("device_ip"),
+        "logsource",
         L.attributes_of(F.coalesce(F.col("message"), F.lit(""))).alias("attrs"),
     )
 
@@ -107,11 +108,18 @@ def envelope_firewall_facts(env: DataFrame) -> DataFrame:
     return attribute_facts(relayed_lines(env))
 
 
-def normalize_firewall_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+def normalize_firewall_envelopes(spark: SparkSession, folder: str, fill_known: bool = False) -> DataFrame:
     """Firewall attributes carried by ``fw-relay`` shipper envelopes, normalised."""
     fw = envelope_firewall_facts(common.envelopes(spark, folder, dedup=False)).distinct()
     enriched = dev.enrich(fw, device_table(spark, folder), "device_ip", "ipsource", "familly", "device_type", MISSING)
-    return ten_fields(enriched)
+    return ten_fields(enriched, fill_known)
+
+
+def firewall_full_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every firewall decision, from raw lines and envelopes alike, with all fields filled that the logs know."""
+    direct = normalize_firewall(spark, folder, fill_known=True).select(F.lit("fwlogs").alias("topic"), "*")
+    relayed = normalize_firewall_envelopes(spark, folder, fill_known=True).select(F.lit("shipper").alias("topic"), "*")
+    return direct.unionByName(relayed)
 
 
 def restate_firewall_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,7 +131,7 @@ def restate_firewall_lines(spark: SparkSession, folder: str) -> DataFrame:
     direct = attribute_facts(common.matched_firewall(spark, folder, dedup=False), F.lit("fwlogs").alias("topic"), "record_ts")
     relayed = attribute_facts(relayed_lines(common.envelopes(spark, folder, dedup=False)), F.lit("shipper").alias("topic"), "record_ts")
     changes = tables.device_changes(spark, folder)
-    sent = dev.enrich_as_of(direct.unionByName(relayed).distinct(), dev.table_history(changes), "record_ts", "device_ip", "old_type", MISSING)
+    sent = dev.enrich_as_of(direct.unionByName(relayed).distinct(), dev.accepted_changes(changes), "record_ts", "device_ip", "old_type", MISSING)
     now = dev.enrich(sent, dev.latest_table(changes), "device_ip", "ipsource", "familly", "device_type", MISSING)
     lines = ten_fields(now.where(F.col("old_type") != F.col("device_type")), carry=("topic", "old_type"))
     old = lines.withColumnRenamed("line", "new_line").withColumn("device_type", F.col("old_type"))
@@ -201,8 +209,8 @@ def device_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_as_of_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Each matched firewall line with the device type valid when it was logged."""
     fw = common.distinct_facts(common.matched_firewall(spark, folder, dedup=False), "device_ip", "event_time")
-    history = dev.table_history(tables.device_changes(spark, folder))
-    return dev.enrich_as_of(fw, history, "event_time", "device_ip", "device_type", MISSING)
+    changes = dev.accepted_changes(tables.device_changes(spark, folder))
+    return dev.enrich_as_of(fw, changes, "event_time", "device_ip", "device_type", MISSING)
 
 
 def firewall_action_summary(spark: SparkSession, folder: str) -> DataFrame:

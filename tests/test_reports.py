@@ -433,6 +433,28 @@ def test_restated_lines(spark, folder):
     assert rows_of(firewall.restate_firewall_lines(spark, folder)) == norm(exp)
 
 
+def test_full_report(spark, folder):
+    table = live_table(folder)
+    lines = [("fwlogs", r, date, dev, "?", a) for r, (date, dev, a), _ in firewall_rows(folder)]
+    lines += [("shipper", r, e.get("timestamp"), e.get("host"), e.get("logsource"), a) for r, e, a in relayed_rows(folder)]
+    exp = []
+    for topic, r, date, dev, host, a in lines:
+        kind = table[dev]["familly"] if dev in table else "?"
+        fields = (date, kind, a.get("product"), dev, host, a.get("src"), a.get("dst"), a.get("s_port"), a.get("service"), a.get("Action"))
+        exp.append((topic, r["partition"], r["offset"], " | ".join("?" if x is None else x for x in fields)))
+    got = firewall.firewall_full_report(spark, folder).select("topic", "src_partition", "src_offset", "line")
+    assert rows_of(got) == norm(exp)
+
+
+def test_types_as_of_event_time(spark, folder):
+    versions, exp = device_versions(folder), []
+    for r, (_, dev, _), et in firewall_rows(folder):
+        known = [v for v in versions.get(dev, []) if et is not None and v["timestamp"] <= et]
+        exp.append((r["partition"], r["offset"], dev, et, known[-1]["familly"] if known and known[-1]["value"] is not None else "?"))
+    got = [(*r[:3], aware(r[3]), r[4]) for r in firewall.enrich_as_of_event_time(spark, folder).collect()]
+    assert norm(got) == norm(exp)
+
+
 def test_address_activity(spark, folder):
     seen = defaultdict(lambda: [0, 0, 0, 0, []])
     for _, (_, _, a), et in firewall_rows(folder):
