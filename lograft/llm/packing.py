@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from lograft.llm.tokens import word_tokenizer
 
 POOL = 512
+AT_ONCE = 1 << 20  # bytes of text tokenised together
+EMITTED = 1 << 20  # ids given out at once
 
 
 @dataclass
@@ -109,6 +112,14 @@ def in_powers_of_two(pieces: list[Piece]) -> Iterator[list[Piece]]:
         yield out
 
 
+def _by_size(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``AT_ONCE`` bytes of text, and one row at least."""
+    size = sum(pc.fill_null(pc.binary_length(batch[c]), 0).to_numpy().astype(np.int64) for c in ("prompt", "text"))
+    cuts = np.flatnonzero(np.diff(np.cumsum(size) // AT_ONCE)) + 1
+    for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows], strict=True):
+        yield batch.slice(a, b - a)
+
+
 def pack_examples(
     docs: DataFrame,
     tokenizer: str,
@@ -141,14 +152,15 @@ def pack_examples(
 
     def pack(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_tokenizer(tokenizer).encode
-        end = np.array([end_id], dtype="<u4").tobytes()
+        end = np.array([end_id], dtype="<u4")
         packer = Packer(max_tokens, max_segments, max_loss_tokens)
-        base, made = TaskContext.get().partitionId() << 40, 0
+        base, made, held = TaskContext.get().partitionId() << 40, 0, 0
         rows: list[tuple] = []
 
         def emit(pieces: list[Piece]) -> None:
-            nonlocal made
+            nonlocal made, held
             n = sum(len(p.ids) for p in pieces)
+            held += n
             for seq in [pieces] if n == max_tokens else in_powers_of_two(pieces):
                 at = 0
                 for p in seq:
@@ -157,18 +169,19 @@ def pack_examples(
                 made += 1
 
         def ready(doc_type: pa.DataType) -> pa.RecordBatch:
+            nonlocal held
             values = list(zip(*rows, strict=True)) or [()] * 8
             rows.clear()
+            held = 0
             types = [doc_type, pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 4]
             return pa.record_batch([pa.array(v, t) for v, t in zip(values, types, strict=True)], names=names)
 
         doc_type = pa.null()
-        for part in parts:
+        for part in (some for batch in parts for some in _by_size(batch)):
             doc_type = part["doc_id"].type
-            for doc, prompt, text in zip(*(part[c].to_pylist() for c in ("doc_id", "prompt", "text")), strict=True):
-                quiet = encode(prompt or "")
-                ids = np.frombuffer(quiet + encode(text or "") + end, dtype="<u4")
-                piece = Piece(doc, 0, ids, len(ids), len(quiet) // 4)
+            for doc, quiet, text in zip(part["doc_id"].to_pylist(), encode(part["prompt"]), encode(part["text"]), strict=True):
+                ids = np.concatenate([quiet, text, end])
+                piece = Piece(doc, 0, ids, len(ids), len(quiet))
                 while len(piece.ids) >= max_tokens and piece.loss(max_tokens) <= max_loss_tokens:
                     whole, piece = piece.split(max_tokens)
                     emit([whole])
@@ -176,10 +189,12 @@ def pack_examples(
                     packer.add(piece)
                 while len(packer.pool) >= POOL:
                     emit(packer.fill())
-                if len(rows) >= 5000:
+                if held >= EMITTED:
                     yield ready(doc_type)
         while packer.pool:
             emit(packer.fill())
+            if held >= EMITTED:
+                yield ready(doc_type)
         if rows:
             yield ready(doc_type)
 

@@ -3,58 +3,112 @@
 from __future__ import annotations
 
 import os
+import struct
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 150_000
 CACHED_LENGTH = 64
 TOGETHER = 200
+#: Marks that often end a word and are always a piece of their own there.
+CLOSING = frozenset(".,;:!?")
+#: Letters below this one have a single form each, so the tokenizer changes nothing but their case.
+SIMPLE = "ƀ"
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter by which byte-level vocabularies write each byte: itself if printable, else one after U+0100."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
 class WordTokenizer:
     """Encodes texts as the tokenizer does, but each repeated word only once.
 
     The tokenizer never joins characters across white space, so a text's ids
-    are those of its words in a row.  ``encode`` returns them as little-endian
-    unsigned 32-bit bytes.
+    are those of its words in a row.  Words of simple letters are one piece
+    each and go straight to its merge table; the other steps would leave them
+    as they are.  Words are kept in two generations: a full one becomes the old
+    one, whose words move over when they are met again.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        self.letters = byte_letters()
         self.known: dict[bytes, bytes] = {}
+        self.old: dict[bytes, bytes] = {}
+        self.closing = {"": b"", **{c: self._plain(c) for c in CLOSING}}
+        self.direct = all(self._piece(w.lower()) + self.closing["."] == self._plain(f"{w}.") for w in ("Words", "ÉTÉ", "straße"))
+
+    def _piece(self, word: str) -> bytes:
+        """The ids of a lower-case word of simple letters."""
+        text = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+        ids = [t.id for t in self.model.tokenize(text)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _by_offset(self, words: list[str]) -> list[bytes]:
+        """The ids of any words, told apart by where their characters lie."""
+        e = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids, ends = np.array(e.ids, dtype="<u4"), np.cumsum([len(w) + 1 for w in words])
+        cuts = np.searchsorted([o[0] for o in e.offsets], ends).tolist()
+        return [ids[a:b].tobytes() for a, b in zip([0, *cuts[:-1]], cuts, strict=True)]
+
+    def _learn(self, fresh: list[bytes]) -> None:
+        """Add words to the known ones; those that differ in case or a last mark alone share one encoding."""
+        known, others = self.known, []
+        for word in fresh:
+            text = word.decode("utf-8", "replace")
+            last = text[-1] if text[-1] in CLOSING else ""
+            stem = text[:-1] if last else text
+            small = stem.lower()
+            if not (self.direct and stem.isalpha() and (stem.isascii() or max(small) < SIMPLE and len(small) == len(stem))):
+                others.append(word)
+                continue
+            key = small.encode()
+            ids = known.get(key) or self.old.get(key)
+            if ids is None:
+                ids = known[key] = self._piece(small)
+            known[word] = ids + self.closing[last]
+        for i in range(0, len(others), TOGETHER):
+            some = others[i : i + TOGETHER]
+            known.update(zip(some, self._by_offset([w.decode("utf-8", "replace") for w in some]), strict=True))
+
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        """The ids of different words."""
+        if len(self.known) > CACHED_WORDS:
+            self.known, self.old = {}, self.known
+        fresh = [w for w in words if w not in self.known]
+        if self.old:
+            self.known.update((w, self.old[w]) for w in fresh if w in self.old)
+            fresh = [w for w in fresh if w not in self.old]
+        self._learn(fresh)
+        out = [self.known[w] for w in words]
+        for word in fresh:
+            if len(word) > CACHED_LENGTH:
+                del self.known[word]
+        return out
 
-    def _learn(self, words: list[bytes]) -> None:
-        if len(self.known) + len(words) > CACHED_WORDS:
-            self.known = {}
-        for at in range(0, len(words), TOGETHER):
-            some = [w.decode("utf-8", "replace") for w in words[at : at + TOGETHER]]
-            e = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            ends = np.cumsum([len(w) + 1 for w in some])
-            ids = np.array(e.ids, dtype="<u4")
-            cuts = np.searchsorted([o[0] for o in e.offsets], ends)
-            start = 0
-            for word, cut in zip(words[at : at + TOGETHER], cuts, strict=True):
-                self.known[word] = ids[start:cut].tobytes()
-                start = cut
-
-    def encode(self, text: str) -> bytes:
-        words = text.encode("utf-8", "replace").split()
-        fresh = [w for w in set(words).difference(self.known) if len(w) <= CACHED_LENGTH]
-        if len(fresh) > CACHED_WORDS // 2:  # one text with that many different words
-            return self._plain(text)
-        if fresh:
-            before = len(self.known)
-            self._learn(fresh)
-            if len(self.known) < before:  # the cache began anew
-                self._learn([w for w in set(words).difference(self.known) if len(w) <= CACHED_LENGTH])
-        get = self.known.get
-        parts = [get(w) for w in words]
-        if None in parts:
-            parts = [self._plain(w.decode("utf-8", "replace")) if p is None else p for w, p in zip(words, parts, strict=True)]
-        return b"".join(parts)
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text as little-endian unsigned 32-bit numbers; none for NULL and empty texts."""
+        parts = pc.ascii_split_whitespace(texts)
+        words, text = pc.list_flatten(parts), pc.list_parent_indices(parts)
+        real = pc.not_equal(words, "")
+        coded = words.filter(real).dictionary_encode()
+        ids = self._ids(coded.dictionary.cast(pa.binary()).to_pylist())
+        size = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+        word = coded.indices.to_numpy()
+        n = size[word]
+        # Each occurrence of a word is a range of the joined ids of all different ones.
+        shift = (np.cumsum(size) - size)[word] - (np.cumsum(n) - n)
+        flat = np.frombuffer(b"".join(ids), dtype="<u4")[np.repeat(shift, n) + np.arange(n.sum())]
+        ends = np.cumsum(np.bincount(text.filter(real).to_numpy(), weights=n, minlength=len(texts))).astype(np.int64)
+        return np.split(flat, ends[:-1]) if len(texts) else []
 
     def _plain(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
