@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lograft.functions.text import decode_utf8
+from lograft.functions.timeparts import utc_date
 from lograft.operators import devices as dev
 from lograft.session import scratch_dir
 from lograft.sinks.topics import with_source, write_keyed
@@ -63,3 +65,18 @@ def silent_devices(spark: SparkSession, folder: str, hours: int = SILENT_HOURS)
         return j.select("ipsource", "familly", "last_seen")
     cutoff = F.timestamp_micros(F.lit(newest - hours * 3_600_000_000))
     return j.where(F.col("last_seen").isNull() | (F.col("last_seen") < cutoff)).select("ipsource", "familly", "last_seen")
+
+
+def device_table_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed in the device table each UTC day: entries inserted, deleted or given another type.
+
+    A device has one row a day at most before its days are put in order.
+    """
+    made = dev.accepted_changes(tables.device_changes(spark, folder))
+    state = F.struct("offset", "partition", F.when(~F.col("is_delete"), F.col("familly")).alias("familly"))
+    days = made.groupBy("ipsource", utc_date("timestamp").alias("day")).agg(F.max(state).alias("state"))
+    in_order = Window.partitionBy("ipsource").orderBy("day")
+    now = days.select("ipsource", "day", F.max("state").over(in_order)["familly"].alias("familly"))
+    both = now.withColumn("old_familly", F.lag("familly").over(in_order))
+    change = F.when(F.col("old_familly").isNull(), "insert").when(F.col("familly").isNull(), "delete").otherwise("update")
+    return both.where(~F.col("familly").eqNullSafe(F.col("old_familly"))).select("day", "ipsource", change.alias("change"), "old_familly", "familly")

@@ -11,7 +11,7 @@ No job sets a watermark, so no record is lost for arriving late.  In return
 the state grows: by one position per record read, and by one row per counted
 window.  Set ``spark.sql.streaming.stateStore.providerClass`` to RocksDB, which
 keeps it on disk, and start a job on a new checkpoint when a topic is replaced.
-The device table is kept as versioned Parquet snapshots, not in the driver.
+The device table is kept in Parquet as a base and its changes, not in the driver.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from lograft.plans.common import SRC
 from lograft.plans.records import rekeyed
 from lograft.sinks.topics import write_files, write_keyed, write_partition
 from lograft.sources.tables import POSITION
+from lograft.streaming.keyed_table import read_last_changes, write_changes
 from lograft.sources.topics import read_topic
 
 
@@ -184,50 +185,36 @@ def _newest(spark: SparkSession, table_dir: str, below: int | None = None) -> Da
 
 
 def read_device_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest device-table snapshot written by :func:`start_device_table`."""
-    t = _newest(spark, table_dir)
-    if t is None:
+    """The device table as :func:`start_device_table` has left it."""
+    last = read_last_changes(spark, table_dir, "ipsource", "src_offset")
+    if last is None:
         return spark.createDataFrame([], "ipsource string, familly string, updated_at timestamp, src_offset bigint")
-    return t
+    return last.where(~F.col("is_delete")).select("ipsource", "familly", "updated_at", "src_offset")
 
 
 def start_device_table(
     spark: SparkSession, source, table_dir: str, checkpoint: str, available_now: bool = False,
     rejects_dir: str | None = None,
 ) -> StreamingQuery:
-    """Keep the device table current from topic ``mapping``.
+    """Keep the device table current from topic ``mapping``; read it with :func:`read_device_table`.
 
     Changes the table skips are written to ``rejects_dir/batch=<id>`` with
-    their reason, when a folder is given.
-
-    Each micro-batch merges its accepted changes into the previous snapshot
-    (latest offset per key wins, deletes remove the key) and writes snapshot
-    ``v=<batch id>``.  Rewriting a batch after a restart rewrites the same
-    folder, so changes are applied exactly once.
+    their reason, when a folder is given.  Each micro-batch writes only the
+    devices it changed (see :mod:`lograft.streaming.keyed_table`), and the
+    change with the highest offset counts.  A table that was written as one
+    snapshot a batch is not read: start with a new folder and checkpoint.
     """
     changes = read_topic(spark, source, "mapping")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         if rejects_dir is not None:
             dev.rejected_changes(batch).write.mode("overwrite").parquet(os.path.join(rejects_dir, f"batch={batch_id}"))
-        acc = dev.accepted_changes(batch).select(
-            "ipsource", "familly", "is_delete", F.col("timestamp").alias("updated_at"), F.col("offset").alias("src_offset"),
-            F.col("offset"), F.col("partition"),
+        accepted = dev.accepted_changes(batch).select(
+            "ipsource", "familly", "is_delete", F.col("timestamp").alias("updated_at"), F.col("offset").alias("src_offset")
         )
-        prev = _newest(spark, table_dir, below=batch_id)
-        if prev is not None:
-            prev = prev.select(
-                "ipsource", "familly", F.lit(False).alias("is_delete"), "updated_at", "src_offset",
-                F.col("src_offset").alias("offset"), F.lit(-1).alias("partition"),
-            )
-            acc = prev.unionByName(acc)
-        last = acc.groupBy("ipsource").agg(
-            F.max_by(F.struct("familly", "is_delete", "updated_at", "src_offset"), F.struct("offset", "partition")).alias("w")
-        )
-        table = last.where(~F.col("w.is_delete")).select("ipsource", "w.familly", "w.updated_at", "w.src_offset")
-        table.write.mode("overwrite").parquet(os.path.join(table_dir, f"v={batch_id}"))
+        write_changes(accepted, table_dir, batch_id, "ipsource", "src_offset")
 
-    w = changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    w = changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)
     return w.start()

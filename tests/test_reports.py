@@ -433,6 +433,20 @@ def test_restated_lines(spark, folder):
     assert rows_of(firewall.restate_firewall_lines(spark, folder)) == norm(exp)
 
 
+def test_device_table_updates(spark, folder):
+    exp = []
+    for key, changes in device_versions(folder).items():
+        before = None
+        for day in sorted({utc_day(aware(c["timestamp"])) for c in changes}):
+            known = [c for c in changes if utc_day(aware(c["timestamp"])) <= day]
+            now = known[-1]["familly"]
+            if now != before:
+                exp.append((day, key, "insert" if before is None else "delete" if now is None else "update", before, now))
+            before = now
+    assert len({e[2] for e in exp}) > 1
+    assert rows_of(devices.device_table_updates(spark, folder)) == norm(exp)
+
+
 def test_full_report(spark, folder):
     table = live_table(folder)
     lines = [("fwlogs", r, date, dev, "?", a) for r, (date, dev, a), _ in firewall_rows(folder)]

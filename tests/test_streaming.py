@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from lograft.plans import applog, devices, firewall, records, windowed
 from lograft.sources.tables import RECORD_SCHEMA
-from lograft.streaming import jobs
+from lograft.streaming import jobs, keyed_table
 
 
 @pytest.fixture()
@@ -148,16 +149,35 @@ def test_level_counts_ignore_a_clock_years_ahead(spark, work):
 
 
 def test_unreadable_device_table_stops_the_stream(spark, folder, work):
-    table = os.path.join(work, "table", "v=0")
+    table = os.path.join(work, "table", "changes", "slot=0")
     os.makedirs(table)
     with open(os.path.join(table, "part-0.parquet"), "w") as f:
         f.write("deliberately corrupted for the test")
-    changes = os.path.join(work, "chg")
-    feed(split_table(os.path.join(folder, "device_changes.parquet"), changes, 1, "offset"), 1)
-    q = jobs.start_device_table(spark, changes, os.path.join(work, "table"), os.path.join(work, "ck"), available_now=True)
+    src, out = os.path.join(work, "in"), os.path.join(work, "out")
+    feed(split_table(os.path.join(folder, "log_records.parquet"), src, 1), 1)
+    q = jobs.start_normalize_firewall(spark, src, os.path.join(work, "table"), out, os.path.join(work, "ck"), available_now=True)
     with pytest.raises(StreamingQueryException):
         q.awaitTermination()
-    assert os.listdir(os.path.join(work, "table")) == ["v=0"]
+    assert not os.path.exists(out)
+
+
+def test_keyed_table_is_bounded_and_survives_repeated_batches(spark, work, monkeypatch):
+    """Random changes and deletions in eleven batches, with a new base every second one."""
+    monkeypatch.setattr(keyed_table, "HALF", 2)
+    monkeypatch.setattr(keyed_table, "KEEP", 4)
+    rng, path, expected, offset = random.Random(7), os.path.join(work, "table"), {}, 0
+    read = lambda: {r.k: (r.v1, r.at) for r in keyed_table.read_last_changes(spark, path, "k", "at").collect()}
+    for batch in range(11):
+        rows = []
+        for _ in range(6):
+            offset += 1
+            rows.append((f"k{rng.randrange(9)}", rng.choice(["a", "b", None]), offset))
+            expected[rows[-1][0]] = rows[-1][1:]
+        changes = spark.createDataFrame(rows, "k string, v1 string, at long")
+        for _ in range(1 + batch % 2):  # every second batch runs again after a stop
+            keyed_table.write_changes(changes, path, batch, "k", "at")
+        assert read() == expected
+    assert len(os.listdir(os.path.join(path, "changes"))) == 4 and len(os.listdir(os.path.join(path, "base"))) == 2
 
 
 def test_dedup_stream_writes_each_record_once(spark, folder, work):
