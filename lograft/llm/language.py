@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -12,9 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lograft.session import stored
+
 DIMS = 4096
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+#: A text of this many n-grams reaches about 0.7 of the cosine that a long one does.
+HALF_LENGTH = 300
 #: ASCII letters stay, every other ASCII character becomes a space.
 ONLY_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 BLOCK = 1 << 20
@@ -41,10 +43,22 @@ class LanguageModel:
     idf: np.ndarray  # one weight per n-gram slot
     centroids: np.ndarray  # unit rows
     languages: list[str]  # the language of each centroid
-    floor: np.ndarray  # smallest cosine accepted, by centroid
+    floor: float = 0.0  # smallest closeness accepted
+
+    def compare(self, counts: np.ndarray) -> np.ndarray:
+        """The cosine of a text's n-gram counts with every centroid."""
+        return self.centroids @ _unit(np.sqrt(counts) * self.idf)
+
+
+def closeness(cosine: float, ngrams: float) -> float:
+    """A cosine made comparable between short and long texts: short ones hold few of a centroid's n-grams."""
+    return cosine * (1 + HALF_LENGTH / max(ngrams, 1)) ** 0.5
+
 
-    def vector(self, text: str) -> np.ndarray:
-        return _unit(np.sqrt(ngram_counts(text)) * self.idf)
+def _between(foreign: np.ndarray, known: np.ndarray) -> float:
+    """A floor above nearly all texts of unlearned languages and below nearly all of learned ones."""
+    low = np.quantile(known, 0.002)
+    return float(np.clip(np.sqrt(max(0.0, np.quantile(foreign, 0.95)) * low), low / 2, low))
 
 
 def _cluster(x: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
@@ -67,10 +81,13 @@ def fit_languages(
     N-gram weights (inverse document frequencies) come from every row with a
     text.  Centroids come from a bounded sample of about ``sample_rows``
     labelled texts, the same number for each language, picked by a hash of
-    the text.  The cosine below which a text is rejected is, per centroid,
-    a seventh of what the weakest hundredth of its sample reaches: low enough
-    to keep texts of a few words.  Rows with a
-    NULL language or a text without letters teach no centroid.
+    the text.  Rows with a NULL language or a text without letters teach no
+    centroid.
+
+    The floor below which texts are rejected is learned by leaving languages
+    out: each text of the sample is compared once with all centroids and once
+    with those of the other languages alone, as if its own were unknown.  The
+    floor lies between the two and never rejects more than 0.2% of the sample.
     """
     t, lang = F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")
     rows = docs.select(t, lang).where(F.col("text").isNotNull())
@@ -106,19 +123,36 @@ def fit_languages(
         own = rows.sort_by("pick")["x"]  # one language's share of the sample
         x = _unit(np.array([np.frombuffer(b.as_buffer(), dtype=np.float16) for b in own]).astype(np.float32) * weights)
         c = _cluster(x, clusters)
-        floor = np.quantile((x @ c.T).max(axis=1), 0.01) / 7
         return pa.table({
             "lang": rows["lang"][:1].to_pylist() * len(c),
             "part": np.arange(len(c), dtype=np.int32),
             "centroid": pa.array([row.astype(np.float32).tobytes() for row in c], pa.binary()),
-            "floor": np.full(len(c), floor, dtype=np.float64),
         })
 
-    sample = picked.withColumn("pick", F.xxhash64("text")).mapInArrow(vectors, "lang string, pick long, x binary")
-    found = sample.groupBy("lang").applyInArrow(centroids_of, "lang string, part int, centroid binary, floor double").toArrow()
+    sample = stored(picked.withColumn("pick", F.xxhash64("text")).mapInArrow(vectors, "lang string, pick long, x binary"))
+    found = sample.groupBy("lang").applyInArrow(centroids_of, "lang string, part int, centroid binary").toArrow()
     found = found.sort_by([("lang", "ascending"), ("part", "ascending")])  # a few rows per language
     centroids = np.array([np.frombuffer(b, dtype=np.float32) for b in found["centroid"].to_pylist()], dtype=np.float32)
-    return LanguageModel(idf, centroids.reshape(-1, DIMS), found["lang"].to_pylist(), np.array(found["floor"].to_pylist()))
+    model = LanguageModel(idf, centroids.reshape(-1, DIMS), found["lang"].to_pylist())
+    if not model.languages:
+        return model
+
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    names = np.array(model.languages)
+
+    def distances(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            known, foreign = [], []
+            for lang, x in zip(part["lang"].to_pylist(), part["x"].to_pylist(), strict=True):
+                counts = np.frombuffer(x, dtype=np.float16).astype(np.float32) ** 2
+                cos, n = shared.value.compare(counts), counts.sum()
+                known.append(closeness(cos.max(), n))
+                foreign.append(closeness(cos[names != lang].max(initial=0.0), n))
+            yield pa.record_batch({"known": pa.array(known, pa.float64()), "foreign": pa.array(foreign, pa.float64())})
+
+    seen = sample.mapInArrow(distances, "known double, foreign double").toPandas()  # two numbers per text of the bounded sample
+    model.floor = _between(seen["foreign"].to_numpy(), seen["known"].to_numpy())
+    return model
 
 
 def identify_languages(
@@ -140,14 +174,15 @@ def identify_languages(
         for part in parts:
             names, scores, far = [], [], []
             for text in part["text"].to_pylist():
-                if text is None or not m.languages or not LETTER.search(text):
+                if text is None or not m.languages or not any(map(str.isalpha, text)):
                     names.append(UNKNOWN), scores.append(0.0), far.append(True)
                     continue
-                cos = m.centroids @ m.vector(text)
+                counts = ngram_counts(text)
+                cos = m.compare(counts)
                 best = int(cos.argmax())
                 names.append(m.languages[best])
                 scores.append(float(min(1.0, max(0.0, cos[best]))))
-                far.append(bool(cos[best] < m.floor[best]))
+                far.append(bool(closeness(cos[best], counts.sum()) < m.floor))
             yield pa.record_batch({
                 "doc_id": part["doc_id"],
                 "lang_pred": pa.array(names, pa.string()),
