@@ -8,8 +8,9 @@ output (file sinks and ``foreachBatch`` writes keyed by batch id are
 exactly once; Kafka sinks at least once).
 
 No job sets a watermark, so no record is lost for arriving late.  In return
-the state grows: by one position per record read, and by one row per counted
-window.  Set ``spark.sql.streaming.stateStore.providerClass`` to RocksDB, which
+the state grows: by one range of offsets per gap in a topic partition
+(:mod:`lograft.streaming.deliveries`), and by one row per counted window.  Jobs
+that count also keep one position per record read.  Set ``spark.sql.streaming.stateStore.providerClass`` to RocksDB, which
 keeps it on disk, and start a job on a new checkpoint when a topic is replaced.
 The device table is kept in Parquet as a base and its changes, not in the driver.
 """
@@ -31,6 +32,7 @@ from lograft.plans.common import SRC
 from lograft.plans.records import rekeyed
 from lograft.sinks.topics import write_files, write_keyed, write_partition
 from lograft.sources.tables import POSITION
+from lograft.streaming.deliveries import first_deliveries
 from lograft.streaming.keyed_table import read_last_changes, write_changes
 from lograft.sources.topics import read_topic
 
@@ -40,7 +42,9 @@ def distinct_stream(records: DataFrame) -> DataFrame:
 
     There is no watermark: a partition that lags behind the others, or a
     backfill of old records, would fall behind it and be lost.  The state
-    keeps one position per record read.
+    keeps one position per record read: for streams that are aggregated
+    afterwards and written in update or complete mode, where
+    :func:`~lograft.streaming.deliveries.first_deliveries` cannot be used.
     """
     return records.dropDuplicates(list(POSITION))
 
@@ -55,8 +59,9 @@ def lines(records: DataFrame) -> DataFrame:
 
 
 def app_log_stream(records: DataFrame) -> DataFrame:
+    """The parsed application log of records from which copies have been dropped."""
     cols = L.app_log_columns("line")
-    return lines(distinct_stream(records)).select(*SRC, "record_ts", "line", *[c.alias(n) for n, c in cols.items()])
+    return lines(records).select(*SRC, "record_ts", "line", *[c.alias(n) for n, c in cols.items()])
 
 
 def observe_progress(records: DataFrame, partitions: int, name: str = "progress") -> DataFrame:
@@ -85,7 +90,7 @@ def start_forward(
     last offset read of each of the topic's ``partitions`` is reported per batch.
     """
     records = observe_progress(read_topic(spark, source, "events"), partitions)
-    out = applog.forward_records(app_log_stream(records))
+    out = applog.forward_records(app_log_stream(first_deliveries(records)))
     return write_partition(out, sink, "error", 0, "value", checkpoint, _trigger(available_now))
 
 
@@ -93,7 +98,7 @@ def start_keyed_publish(
     spark: SparkSession, source, sink, topic: str, checkpoint: str, n: int = 12, available_now: bool = False
 ) -> StreamingQuery:
     """Publish shipper records with their keys to ``topic``, spread evenly over its ``n`` partitions."""
-    out = rekeyed(distinct_stream(read_topic(spark, source, "shipper")), n)
+    out = rekeyed(first_deliveries(read_topic(spark, source, "shipper")), n)
     return write_keyed(out, sink, topic, checkpoint=checkpoint, trigger=_trigger(available_now))
 
 
@@ -145,13 +150,13 @@ def _all_topics(spark: SparkSession, source) -> DataFrame:
 
 def start_archive(spark: SparkSession, source, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Archive matched application-log rows as Parquet by arrival day, exactly once."""
-    rows = applog.archive_rows(app_log_stream(read_topic(spark, source, "events")))
+    rows = applog.archive_rows(app_log_stream(first_deliveries(read_topic(spark, source, "events"))))
     return write_files(rows, path, "parquet", ("record_date",), checkpoint, _trigger(available_now))
 
 
 def start_dedup(spark: SparkSession, source, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Write each delivered record once, partitioned by topic."""
-    clean = distinct_stream(_all_topics(spark, source))
+    clean = first_deliveries(_all_topics(spark, source))
     return write_files(clean, path, "parquet", ("topic",), checkpoint, _trigger(available_now))
 
 
@@ -233,7 +238,7 @@ def start_normalize_firewall(
     Rewriting a batch id overwrites the same folders, so output is exactly
     once across restarts.
     """
-    fw = lines(distinct_stream(read_topic(spark, source, "fwlogs")))
+    fw = lines(first_deliveries(read_topic(spark, source, "fwlogs")))
     cols = L.firewall_columns("line")
     parsed = fw.select(*SRC, "line", *[c.alias(n) for n, c in cols.items()])
 
@@ -284,7 +289,7 @@ def start_level_counts(
     Nothing else is: no clock that runs ahead and no lagging partition closes
     a window.  :func:`read_level_counts` gives the current counts.
     """
-    parsed = app_log_stream(read_topic(spark, source, "events"))
+    parsed = app_log_stream(distinct_stream(read_topic(spark, source, "events")))
     return _start_updates(windowed.window_counts(windowed.level_events(parsed)), path, checkpoint, available_now)
 
 
@@ -295,7 +300,7 @@ def read_level_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_app_rejects(spark: SparkSession, source, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Write non-empty ``events`` lines the pattern does not match to their own folder."""
-    parsed = app_log_stream(read_topic(spark, source, "events"))
+    parsed = app_log_stream(first_deliveries(read_topic(spark, source, "events")))
     rej = parsed.where(~F.col("matched") & (F.length("line") > 0)).select(*SRC, "line")
     return write_files(rej, path, "parquet", (), checkpoint, _trigger(available_now))
 
@@ -309,7 +314,7 @@ def start_normalize_envelopes(
     records that are not valid envelopes to ``quarantine/batch=<id>``, so a
     bad record never stops the stream.
     """
-    env = lines(distinct_stream(read_topic(spark, source, "shipper")))
+    env = lines(first_deliveries(read_topic(spark, source, "shipper")))
     env = L.add_once(env, _env=L.envelope_struct("line"))
     fields = L.envelope_fields(F.col("_env"))
     parsed = env.select(*SRC, "record_ts", "line", *[c.alias(n) for n, c in fields.items()])

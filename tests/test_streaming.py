@@ -5,13 +5,14 @@ import os
 import random
 import tempfile
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lograft.plans import applog, devices, firewall, records, windowed
 from lograft.sources.tables import RECORD_SCHEMA
-from lograft.streaming import jobs, keyed_table
+from lograft.streaming import deliveries, jobs, keyed_table
 
 
 @pytest.fixture()
@@ -193,6 +194,45 @@ def test_dedup_stream_writes_each_record_once(spark, folder, work):
     assert got.count() == records.dedup_records(spark, folder).count()
 
 
+def test_ranges_of_seen_numbers_equal_a_set():
+    rng = random.Random(3)
+    for _ in range(200):
+        ranges, seen = np.empty((0, 2), dtype=np.int64), set()
+        for _ in range(5):
+            values = [rng.randrange(-5, 30) for _ in range(rng.randrange(12))]
+            expected = [i for i, v in enumerate(values) if v not in seen and v not in values[:i]]
+            ranges, new = deliveries.add_to_ranges(ranges, np.array(values, dtype=np.int64))
+            seen.update(values)
+            assert new.tolist() == expected
+            assert [v for a, b in ranges.tolist() for v in range(a, b + 1)] == sorted(seen)
+            assert all(b + 1 < a for (_, b), (a, _) in zip(ranges[:-1].tolist(), ranges[1:].tolist()))
+
+
+def test_copies_are_dropped_across_restarts_with_one_range_a_lane(spark, work):
+    """Offsets made up for the test: a second run repeats some and fills the gap that the first one left."""
+    src, out, ck = (os.path.join(work, d) for d in ("in", "out", "ck"))
+    at = dt.datetime(2025, 10, 26, 1, 30, 0, 123456)
+
+    def put(name, offsets):
+        rows = [(None, f"{name} {o}".encode(), "events", 0, o, at) for o in offsets]
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(os.path.join(src, name))
+
+    def copy():
+        records = deliveries.first_deliveries(spark.readStream.schema(RECORD_SCHEMA).parquet(os.path.join(src, "*")), lanes=2)
+        q = records.writeStream.format("parquet").option("checkpointLocation", ck).trigger(availableNow=True).start(out)
+        run(q)
+        return [p["stateOperators"][0]["numRowsTotal"] for p in q.recentProgress if p["stateOperators"]][-1]
+
+    put("k=1", [*range(100), *range(90), *range(200, 300)])
+    assert copy() == 2
+    put("k=2", [*range(50, 250), None, None])
+    assert copy() == 3  # two lanes, and the records without an offset
+    got = spark.read.parquet(out).collect()
+    assert sorted(r.offset for r in got if r.offset is not None) == list(range(300)) and len(got) == 302
+    assert {r.timestamp for r in got} == {at}
+    assert {bytes(r.value).decode() for r in got if r.offset in (0, 99, 250)} == {"k=1 0", "k=1 99", "k=1 250"}
+
+
 def test_progress_stream_table(spark, folder, work):
     src = os.path.join(work, "in")
     files = split_table(os.path.join(folder, "log_records.parquet"), src)
