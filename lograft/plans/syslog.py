@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from lograft.functions import layouts as L
 from lograft.functions.grok import compile_pattern
 from lograft.functions.timeparts import seconds_between, utc_date
+from lograft.operators.undated import date_syslog_lines
 from lograft.plans import common
 from lograft.plans.common import SRC
 
@@ -18,6 +19,20 @@ def parse_syslog(spark: SparkSession, folder: str) -> DataFrame:
     return common.syslog(spark, folder).select(*SRC, "matched", "timestamp", "host", "program", "pid", "message")
 
 
+def date_syslog_by_order(spark: SparkSession, folder: str, part: int = 1_000_000) -> DataFrame:
+    """Syslog lines with the year that their order implies, for logs whose single arrival times mean nothing.
+
+    Each partition is taken as one log: ``src_partition, line_number, line,
+    event_time``.  Only its last arrival is used, to date its end.  After a log has been
+    copied from elsewhere, all its records carry about the time of the copy.
+    """
+    lines = common.topic_lines(spark, folder, "syslog").select(
+        F.col("src_partition").alias("file_path"), F.col("record_ts").alias("file_time"),
+        F.floor(F.col("src_offset") / part).alias("part"), F.col("src_offset").alias("place"), "line",
+    )
+    return date_syslog_lines(lines).withColumnRenamed("file_path", "src_partition")
+
+
 def parse_tagged_syslog(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct tagged-syslog record split into its six columns."""
     return common.tagged(spark, folder).select(*SRC, "matched", *L.TAGGED_FIELDS)
