@@ -86,14 +86,13 @@ def dedup_records(spark: SparkSession, folder: str) -> DataFrame:
 def producer_retries(spark: SparkSession, folder: str, within_seconds: int = 5) -> DataFrame:
     """Records sent again: same topic, key and payload within a few seconds.
 
-    The window groups by the exact payload, so a group is one message and
-    its resends; NULL keys group together.
+    A group is one message and its resends; NULL keys group together.
+    Payloads are compared by their SHA-256, so that no shuffle moves them.
     """
-    
     rec = (
         tables.log_records(spark, folder)
         .where(F.col("value").isNotNull() & (byte_length("value") > 0))
-        .select("topic", "key", "value", "partition", "offset", "timestamp")
+        .select("topic", "key", F.unhex(F.sha2("value", 256)).alias("value"), "partition", "offset", "timestamp")
         .distinct()
     )
     # The first record of each payload comes from a partial aggregate, so a
