@@ -15,7 +15,7 @@ from lograft.session import stored
 
 DIMS = 4096
 UNKNOWN = "und"
-#: A text of this many n-grams reaches about 0.7 of the cosine that a long one does.
+#: A text of this many different n-grams reaches about 0.7 of the cosine that a long one does.
 HALF_LENGTH = 300
 #: ASCII letters stay, every other ASCII character becomes a space.
 ONLY_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
@@ -51,14 +51,14 @@ class LanguageModel:
 
 
 def closeness(cosine: float, ngrams: float) -> float:
-    """A cosine made comparable between short and long texts: short ones hold few of a centroid's n-grams."""
+    """A cosine made comparable between short and long texts: short or repetitive ones hold few of a centroid's n-grams."""
     return cosine * (1 + HALF_LENGTH / max(ngrams, 1)) ** 0.5
 
 
 def _between(foreign: np.ndarray, known: np.ndarray) -> float:
-    """A floor above nearly all texts of unlearned languages and below nearly all of learned ones."""
+    """A floor above 95% of texts in unlearned languages, unless that rejects more than 0.2% of those in learned ones."""
     low = np.quantile(known, 0.002)
-    return float(np.clip(np.sqrt(max(0.0, np.quantile(foreign, 0.95)) * low), low / 2, low))
+    return float(np.clip(np.quantile(foreign, 0.95), low / 2, low))
 
 
 def _cluster(x: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
@@ -87,7 +87,7 @@ def fit_languages(
     The floor below which texts are rejected is learned by leaving languages
     out: each text of the sample is compared once with all centroids and once
     with those of the other languages alone, as if its own were unknown.  The
-    floor lies between the two and never rejects more than 0.2% of the sample.
+    floor rejects 95% of the latter, but never more than 0.2% of the sample as it is.
     """
     t, lang = F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")
     rows = docs.select(t, lang).where(F.col("text").isNotNull())
@@ -145,7 +145,7 @@ def fit_languages(
             known, foreign = [], []
             for lang, x in zip(part["lang"].to_pylist(), part["x"].to_pylist(), strict=True):
                 counts = np.frombuffer(x, dtype=np.float16).astype(np.float32) ** 2
-                cos, n = shared.value.compare(counts), counts.sum()
+                cos, n = shared.value.compare(counts), np.count_nonzero(counts)
                 known.append(closeness(cos.max(), n))
                 foreign.append(closeness(cos[names != lang].max(initial=0.0), n))
             yield pa.record_batch({"known": pa.array(known, pa.float64()), "foreign": pa.array(foreign, pa.float64())})
@@ -182,7 +182,7 @@ def identify_languages(
                 best = int(cos.argmax())
                 names.append(m.languages[best])
                 scores.append(float(min(1.0, max(0.0, cos[best]))))
-                far.append(bool(closeness(cos[best], counts.sum()) < m.floor))
+                far.append(bool(closeness(cos[best], np.count_nonzero(counts)) < m.floor))
             yield pa.record_batch({
                 "doc_id": part["doc_id"],
                 "lang_pred": pa.array(names, pa.string()),
