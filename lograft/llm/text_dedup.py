@@ -7,10 +7,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lograft.llm.words import U64, in_batches, mix, run_hashes, split_words
+from lograft.llm.words import BASE, U64, in_batches, mix, run_hashes, split_words
 from lograft.operators.graph import connected_components
 from lograft.session import stored
 
@@ -19,6 +20,8 @@ BANDS, ROWS = 30, 6
 SIZE = BANDS * ROWS
 #: Rows after each one in a bucket that it is compared with, where a bucket holds several groups.
 NEAR = 4
+#: Characters on each side of a comparison of all texts with all, and columns of its tables of shingles.
+SIDE, WIDE = 1 << 20, 1 << 12
 
 
 def shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -171,6 +174,59 @@ def _mixed(members: DataFrame, groups: DataFrame) -> DataFrame:
     return placed.join(several.select("key"), "key")
 
 
+def _cells(mixed: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Deal each mixed bucket into cells in which its texts of different groups meet.
+
+    Of two texts in different groups, one at least lies outside the largest
+    group.  So those outside are the left side of a bucket and all its texts are
+    the right one; both are cut into parts of about ``SIDE`` characters, and each
+    left part meets each right part in a cell.  Of buckets with the same
+    documents, one is enough.
+    """
+    sized = mixed.select("key", "doc", "group").join(sizes, "doc")
+    parts = sized.groupBy("key", "group").agg(
+        F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"), *[F.bit_xor(F.xxhash64("doc", F.lit(i))).alias(f"mark{i}") for i in (0, 1)]
+    )
+    buckets = parts.groupBy("key").agg(
+        F.max(F.struct("size", "group")).alias("main"), F.sum("size").alias("size"), F.sum("n").alias("n"), *[F.bit_xor(f"mark{i}").alias(f"mark{i}") for i in (0, 1)]
+    )
+    cuts = lambda size: F.floor(size / SIDE).cast("int") + 1
+    one = buckets.groupBy("n", "mark0", "mark1").agg(F.min("key").alias("key"), F.first("main").alias("main"), F.first("size").alias("size")).select(
+        "key", F.col("main.group").alias("main"), cuts(F.col("size") - F.col("main.size")).alias("lefts"), cuts(F.col("size")).alias("rights")
+    )
+    rows = sized.join(one, "key")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = lambda n: F.pmod(F.hash("doc"), F.col(n))
+    left = rows.where("group <> main").select("key", "doc", "group", F.lit(True).alias("is_left"), own("lefts").alias("i"), every("rights").alias("j"))
+    right = rows.select("key", "doc", "group", F.lit(False).alias("is_left"), every("lefts").alias("i"), own("rights").alias("j"))
+    return left.unionByName(right)
+
+
+def all_similarities(left: list[str], right: list[str]) -> np.ndarray:
+    """The weighted Jaccard similarity of the shingles of each text on the left with each on the right."""
+    text, item, count = shingles([*left, *right])
+    total = np.bincount(text, weights=count, minlength=len(left) + len(right))
+    # The second, third ... occurrence of a shingle in a text count as shingles of their own, so overlaps are products of 0 and 1.
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    text, item = np.repeat(text, count), mix(np.repeat(item, count) + nth.astype(U64) * U64(BASE))
+    order = np.argsort(item, kind="stable")
+    text, item = text[order], item[order]
+    column = np.cumsum(np.concatenate([[False], item[1:] != item[:-1]])) if len(item) else np.zeros(0, dtype=int)
+    on_left = text < len(left)
+    both = (np.bincount(column, on_left) > 0) & (np.bincount(column, ~on_left) > 0)
+    keep = both[column]
+    text, column, on_left = text[keep], (np.cumsum(both) - 1)[column[keep]], on_left[keep]
+    shared = np.zeros((len(left), len(right)))
+    for at in range(0, int(both.sum()), WIDE):
+        lo, hi = np.searchsorted(column, [at, at + WIDE])
+        t, c, first = text[lo:hi], column[lo:hi] - at, on_left[lo:hi]
+        a, b = np.zeros((len(left), c[-1] + 1), dtype=np.float32), np.zeros((len(right), c[-1] + 1), dtype=np.float32)
+        a[t[first], c[first]] = 1
+        b[t[~first] - len(left), c[~first]] = 1
+        shared += a @ b.T
+    return shared / np.maximum(total[: len(left), None] + total[None, len(left) :] - shared, 1)
+
+
 def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose bags of five-word shingles overlap by ``least`` or more.
 
@@ -181,9 +237,10 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id",
     document.  Buckets that still hold several groups are then sorted by further
     signature entries, a different choice for every band, so that the most alike
     stand together, and each document is compared with the few of other groups
-    before it.  That repeats until no groups are joined any more.  So the work
-    grows with the documents, never with the square of a bucket.  Pairs are
-    verified on their whole texts, and verified links are joined into groups.
+    before it.  That repeats until no groups are joined any more.  In buckets that
+    hold several groups even then, all texts are compared with all those of other
+    groups, so no link between two texts of a bucket is lost.  Every comparison
+    is of whole texts, and links are joined into groups.
 
     Returns ``doc_id, class_id, copy_of, kept``, one row per input row:
     ``class_id`` is the smallest id of the group, ``copy_of`` the smallest id
@@ -241,6 +298,20 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id",
             break
         links, tried = links.unionByName(more), tried.unionByName(fresh)
         groups = stored(connected_components(links, "a", "b").withColumnRenamed("node", "doc"))
+
+    def compare(cell: pa.Table) -> pa.Table:
+        sides = [cell.filter(pc.equal(cell["is_left"], is_left)) for is_left in (True, False)]
+        (a, b), (x, y) = zip(*[(t["doc"].to_numpy(), t["group"].to_numpy()) for t in sides], strict=True)
+        near = all_similarities(*[t["text"].to_pylist() for t in sides]) >= least
+        i, j = np.nonzero(near & (x[:, None] != y[None, :]))
+        return pa.table({"a": a[i], "b": b[j]})
+
+    cells = _cells(mixed, chosen.select("doc", F.length("text").cast("long").alias("size")))
+    rest = stored(
+        cells.hint("merge").join(chosen, "doc").groupBy("key", "i", "j").applyInArrow(compare, "a long, b long")
+    )
+    if not rest.isEmpty():
+        groups = stored(connected_components(links.unionByName(rest), "a", "b").withColumnRenamed("node", "doc"))
     classes = texts.select("content", "doc").join(groups, "doc", "left")
     found = signed.select("doc_id", "content", F.col("keys").isNotNull().alias("worded")).join(classes, "content", "left")
     alone = ~F.col("worded") | F.col("doc_id").isNull()

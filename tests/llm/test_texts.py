@@ -70,6 +70,28 @@ def test_links_in_a_large_family_of_similar_texts_are_found(spark):
     assert [got[i] for i in range(len(picks))] == root
 
 
+def hidden_pairs(spark):
+    """Texts 0.72 alike that each have one partner at 0.83, so partners seldom stand together in a bucket."""
+    rng = random.Random(8)
+    part = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    common = part(124)
+    pairs = [part(10) for _ in range(300)]
+    rows = [(i, f"{common} {pairs[i % 300]} {part(13)}") for i in range(600)]
+    return spark.createDataFrame(rows, "doc_id long, text string")
+
+
+def test_every_pair_hidden_in_a_large_bucket_is_found(spark):
+    got = {r.doc_id: r.class_id for r in text_dedup.near_duplicates(hidden_pairs(spark)).collect()}
+    assert got == {i: i % 300 for i in range(600)}
+
+
+def test_all_similarities_equal_those_of_pairs(rows):
+    texts = [t for i, t in rows if i is not None and t and t.strip()]
+    left, right = texts[::3], texts[1::2]
+    pairs = text_dedup.bag_similarity([a for a in left for _ in right], right * len(left))
+    assert (text_dedup.all_similarities(left, right).ravel() == pairs).all() and (pairs > 0.5).any()
+
+
 def test_repeated_passages_equal_brute_force(spark, rows):
     got = passages.remove_repeated_passages(table(spark, rows)).collect()
     first = {}
