@@ -85,6 +85,11 @@ def test_every_pair_hidden_in_a_large_bucket_is_found(spark):
     assert got == {i: i % 300 for i in range(600)}
 
 
+def test_the_pipeline_keeps_one_text_of_every_hidden_pair(spark):
+    kept = corpus_pipeline.without_duplicates(spark, hidden_pairs(spark), "").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(300))
+
+
 def test_all_similarities_equal_those_of_pairs(rows):
     texts = [t for i, t in rows if i is not None and t and t.strip()]
     left, right = texts[::3], texts[1::2]
