@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -125,6 +126,22 @@ def test_shards_are_contiguous_and_even(spark, rows):
     assert sharding.balanced_shards(table(spark, rows).limit(0)).count() == 0
 
 
+def test_words_that_differ_in_case_or_a_last_mark_are_tokenised_once():
+    ours = tokens.WordTokenizer(tokens.default_tokenizer())
+    ours.encode(pa.array(["Garden garden. GARDEN, (garden) été Été! ÉTÉ"]))
+    assert set(ours.known) == {b"garden", b"(garden)", "été".encode()}
+
+
+def test_ids_equal_those_of_the_tokenizer():
+    ours = tokens.WordTokenizer(tokens.default_tokenizer())
+    letters = " ".join(f"{chr(c)}a. b{chr(c)}, {chr(c)}" for c in range(0xA1, 0x250) if c != 0xAD)
+    texts = [letters, letters.upper(), None, "", " \n", "Ωmega. ΣΑΣ ΟΔΟΣ, e\u0301te\u0301! x.. . .a It's don't. \u212aelvin a1b2", letters]
+    got = ours.encode(pa.array(texts))
+    assert [g.tolist() for g in got] == [ours.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    broken = pa.array([b"ab\x80 \xc3. ab\xff. fine."]).view(pa.string())  # made up: bytes that are no UTF-8
+    assert len(ours.encode(broken)[0]) > 4 and len(ours.encode(broken.slice(0, 0))) == 0
+
+
 @pytest.mark.parametrize("limits", [{}, {"max_tokens": 64, "max_segments": 3, "max_loss_tokens": 40}])
 def test_packing_places_every_id_once(spark, rows, limits):
     special = ["x<|endoftext|>y <|startoftext|> z", "İ. Straße, ÉTÉ! don't 日本語。 12ab3 ...", "q" * 5000 + " end."]
