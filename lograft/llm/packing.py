@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lograft.llm.tokens import word_tokenizer
 
 POOL = 512
-AT_ONCE = 1 << 20  # bytes of text tokenised together
+AT_ONCE = 1 << 22  # bytes of text tokenised together: a word that repeats in them is looked up once
 EMITTED = 1 << 20  # ids given out at once
 
 

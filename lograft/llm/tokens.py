@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 150_000
+CACHED_WORDS = 300_000
 CACHED_LENGTH = 64
 TOGETHER = 200
 #: Marks that often end a word and are always a piece of their own there.

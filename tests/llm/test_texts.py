@@ -132,6 +132,17 @@ def test_words_that_differ_in_case_or_a_last_mark_are_tokenised_once():
     assert set(ours.known) == {b"garden", b"(garden)", "été".encode()}
 
 
+def test_a_large_vocabulary_is_tokenised_once(monkeypatch):
+    ours, learned = tokens.WordTokenizer(tokens.default_tokenizer()), []
+    learn = ours._learn
+    monkeypatch.setattr(ours, "_learn", lambda fresh, simple: (learned.append(len(fresh)), learn(fresh, simple)))
+    letter = "abcdefghijklmnopqrstuvwxyz"
+    texts = [" ".join(a + b + c + d for b in letter for c in letter for d in letter) for a in letter[:14]]
+    for text in [*texts, *texts]:
+        ours.encode(pa.array([text]))
+    assert sum(learned) == 14 * 26**3
+
+
 def test_ids_equal_those_of_the_tokenizer():
     ours = tokens.WordTokenizer(tokens.default_tokenizer())
     letters = " ".join(f"{chr(c)}a. b{chr(c)}, {chr(c)}" for c in range(0xA1, 0x250) if c != 0xAD)
