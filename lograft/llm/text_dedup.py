@@ -174,8 +174,8 @@ def _mixed(members: DataFrame, groups: DataFrame) -> DataFrame:
     return placed.join(several.select("key"), "key")
 
 
-def _cells(mixed: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Deal each mixed bucket into cells in which its texts of different groups meet.
+def _cells(sized: DataFrame) -> DataFrame:
+    """Deal each mixed bucket (``key, doc, group, size``) into cells in which its texts of different groups meet.
 
     Of two texts in different groups, one at least lies outside the largest
     group.  So those outside are the left side of a bucket and all its texts are
@@ -183,7 +183,6 @@ def _cells(mixed: DataFrame, sizes: DataFrame) -> DataFrame:
     left part meets each right part in a cell.  Of buckets with the same
     documents, one is enough.
     """
-    sized = mixed.select("key", "doc", "group").join(sizes, "doc")
     parts = sized.groupBy("key", "group").agg(
         F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"), *[F.bit_xor(F.xxhash64("doc", F.lit(i))).alias(f"mark{i}") for i in (0, 1)]
     )
@@ -268,7 +267,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id",
     pairs = stored(pairs)
     asked = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
     # Texts always move in merge joins, so the plan is the same for small and large tables.
-    chosen = stored(asked.hint("merge").join(rows.withColumnRenamed("doc_id", "doc"), "doc").groupBy("doc").agg(F.min("text").alias("text")))
+    chosen = stored(asked.hint("merge").join(rows.withColumnRenamed("doc_id", "doc"), "doc").groupBy("doc").agg(F.min("text").alias("text")).withColumn("size", F.length("text").cast("long")))
 
     def verify(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -306,9 +305,10 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id",
         i, j = np.nonzero(near & (x[:, None] != y[None, :]))
         return pa.table({"a": a[i], "b": b[j]})
 
-    cells = _cells(mixed, chosen.select("doc", F.length("text").cast("long").alias("size")))
+    # Written once: the cells are made of three passes over these rows.
+    sized = stored(mixed.select("key", "doc", "group").join(chosen.select("doc", "size"), "doc"))
     rest = stored(
-        cells.hint("merge").join(chosen, "doc").groupBy("key", "i", "j").applyInArrow(compare, "a long, b long")
+        _cells(sized).hint("merge").join(chosen.select("doc", "text"), "doc").groupBy("key", "i", "j").applyInArrow(compare, "a long, b long")
     )
     if not rest.isEmpty():
         groups = stored(connected_components(links.unionByName(rest), "a", "b").withColumnRenamed("node", "doc"))

@@ -91,6 +91,20 @@ def test_the_pipeline_keeps_one_text_of_every_hidden_pair(spark):
     assert sorted(r.doc_id for r in kept) == list(range(300))
 
 
+def test_all_texts_of_different_groups_meet_in_cells(spark):
+    group = dict(enumerate([0] * 6 + [6, 7, 7, 9])) | {k + 100: g + 100 for k, g in enumerate([0] * 6 + [6, 7, 7, 9])}
+    size = lambda doc: 100 if doc < 100 else text_dedup.SIDE // 3
+    rows = [(key, doc, g, size(doc)) for key, first in ((1, 0), (2, 100), (3, 0)) for doc, g in group.items() if first <= doc < first + 10]
+    cells = text_dedup._cells(spark.createDataFrame(rows, "key long, doc long, group long, size long")).collect()
+    sides = {(r.key, r.i, r.j): ([], []) for r in cells}
+    for r in cells:
+        sides[r.key, r.i, r.j][r.is_left].append(r.doc)
+    met = {frozenset((a, b)) for right, left in sides.values() for a in left for b in right if group[a] != group[b]}
+    assert met == {frozenset((a, b)) for a in group for b in group if group[a] != group[b] and size(a) == size(b)}
+    # Two buckets hold the same short texts; one of them is a single cell with each text once a side.
+    assert sum(r.doc < 100 for r in cells) == 10 + 4
+
+
 def test_all_similarities_equal_those_of_pairs(rows):
     texts = [t for i, t in rows if i is not None and t and t.strip()]
     left, right = texts[::3], texts[1::2]
